@@ -1,9 +1,9 @@
 """Mini-batch training of dense models on a feature column, one Spark job per step.
 
 The training rows and their batch assignment for every epoch are written once to
-the shared folder, partitioned by epoch. A step reads one batch (partition pruning
-on the epoch, a pushed filter on the batch), the executors sum the batch's
-gradients, and the driver, which holds only parameters, applies the update.
+the shared folder, partitioned by epoch, and kept in memory while training. A step
+reads one batch, the executors sum the batch's gradients, and the driver, which
+holds only parameters, applies the update.
 Evaluation after an epoch is one aggregation over the test rows.
 """
 
@@ -14,6 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,14 +92,17 @@ def stage_batches(spark: SparkSession, train: DataFrame, epochs: int, seed: int,
     assign = shuffled_batches(train.select("id"), epochs, seed, batch_size)
     (assign.join(train, "id").repartition("epoch").sortWithinPartitions("epoch", "batch_id")
      .write.partitionBy("epoch").parquet(location))
-    return spark.read.parquet(location)
+    # Steps read their batch from memory; a lost cache block is re-read from the stored table.
+    return spark.read.parquet(location).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def evaluate(test: DataFrame, layers: list[Layer], batch_size: int = 100,
              batches: DataFrame | None = None) -> tuple[float | None, float | None]:
     """Test loss (mean over id-ordered batches of batch-mean loss) and accuracy in percent."""
-    batches = batches if batches is not None else ordered_batches(test.select("id"), batch_size)
-    scored = score(test.join(batches, "id"), layers)
+    if "batch_id" not in test.columns:
+        batches = batches if batches is not None else ordered_batches(test.select("id"), batch_size)
+        test = test.join(batches, "id")
+    scored = score(test, layers)
     per_batch = scored.groupBy("batch_id").agg(
         F.avg(softmax_loss(F.col("logits"), F.col("label"))).alias("loss"),
         F.count_if(F.coalesce(predicted_class(F.col("logits")) == F.col("label"), F.lit(False))).alias("right"),
@@ -121,12 +125,13 @@ def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs:
     step), the test loss and accuracy when ``test`` is given, and the parameters.
     """
     layers = copy.deepcopy(layers)
+    own_staged = staged is None
     staged = staged if staged is not None else stage_batches(spark, train, epochs, seed, batch_size)
     n_batches = {r["epoch"]: r["b"] for r in staged.groupBy("epoch").agg(
         (F.max("batch_id") + 1).alias("b")).collect()}
     test_batches = None
     if test is not None:
-        test_batches = ordered_batches(test.select("id"), test_batch_size).persist()
+        test_batches = test.join(ordered_batches(test.select("id"), test_batch_size), "id").persist()
     try:
         for epoch in range(epochs):
             losses = []
@@ -145,10 +150,12 @@ def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs:
             train_loss = float(np.mean(losses)) if losses else None
             test_loss = test_acc = None
             if test is not None and on_epoch is not None:
-                test_loss, test_acc = evaluate(test, layers, test_batch_size, test_batches)
+                test_loss, test_acc = evaluate(test_batches, layers)
             if on_epoch is not None:
                 on_epoch(EpochResult(epoch, train_loss, test_loss, test_acc, copy.deepcopy(layers)))
     finally:
         if test_batches is not None:
             test_batches.unpersist()
+        if own_staged:
+            staged.unpersist()
     return layers

@@ -140,6 +140,7 @@ def experiment_grid(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-
                          test=test, update_frozen=all_layers, staged=staged, on_epoch=record)
     finally:
         test.unpersist()
+        staged.unpersist()
     return spark.read.parquet(f"{location}/history")
 
 
