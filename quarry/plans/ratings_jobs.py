@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import index as idx
 from quarry.operators import ratings as R
-from quarry.operators import upsert
+from quarry.operators import sketches, upsert
 from quarry.sources import dat
 from quarry.sources.tables import read_table
 from quarry.storage import new_location
@@ -275,3 +275,23 @@ def ratings_report(spark: SparkSession, data_dir: str, genre: str = "Comedy",
     return spark.createDataFrame(
         [row], "movie_lines_n BIGINT, user_lines_n BIGINT, comedy_movies BIGINT, top_title STRING, "
                "top_score BIGINT, users_all_given BIGINT")
+
+
+# ------------------------------------------------------------------ sketches
+
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct raters of every rated movie, in bounded memory per movie."""
+    est = sketches.approx_distinct(_ratings(spark, data_dir), "movie_id", "user_id")
+    return est.select("movie_id", F.col("est").cast("bigint").alias("est_raters"))
+
+
+def approx_top_movies(spark: SparkSession, data_dir: str, k: int = 10, eps: float = 0.0005) -> DataFrame:
+    """The k most-rated movies by estimated count, from one bounded-memory pass.
+
+    Estimates are at most ``eps`` of all ratings below the exact counts.
+    """
+    est = sketches.frequent_items(_ratings(spark, data_dir), "movie_id", int(1 / eps) + 1)
+    order = [F.desc("est_n"), F.asc("movie_id")]
+    top = est.select(F.col("item").alias("movie_id"), "est_n").orderBy(*order).limit(k)
+    return R.with_place(top, order).select("place", "movie_id", "est_n")
