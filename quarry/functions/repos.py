@@ -31,7 +31,8 @@ def _repo_from_url(rest: Column, marker: str) -> Column:
     stripped = F.regexp_replace(cut, "/+\\z", "")
     pieces = F.split(stripped, "/")
     return (
-        F.when(~cut.contains("/"), cut)
+        F.when(cut.isNull(), F.lit(None).cast("string"))
+        .when(~cut.contains("/"), cut)
         .when(stripped == "", F.lit(None).cast("string"))
         .when(F.size(pieces) == 1, stripped)
         .otherwise(F.concat_ws("/", F.get(pieces, 0), F.get(pieces, 1)))
