@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import quote_regex
@@ -62,6 +62,42 @@ def repo_name(rest: Column, marker: str = DEFAULT_MARKER, first_word_fallback: b
     ).otherwise(_repo_after_word(rest, first_word_fallback))
 
 
+def with_repo_name(df: DataFrame, rest: str = "rest", out: str = "repo", marker: str = DEFAULT_MARKER,
+                   first_word_fallback: bool = True) -> DataFrame:
+    """``df`` plus ``out``, the repository named by column ``rest`` (see :func:`repo_name`).
+
+    The same rule as :func:`repo_name`, computed in successive projections so that
+    each intermediate text is evaluated once per row rather than once per use.
+    """
+    r = F.col(rest)
+    parts = F.split(r, quote_regex(marker))
+    staged = df.withColumns({
+        "_has": r.contains(marker),
+        "_parts": parts,
+        "_words": F.split(F.regexp_replace(r, " +\\z", ""), " "),
+    })
+    later = F.slice("_parts", 2, F.greatest(F.size("_parts") - 1, F.lit(1)))
+    staged = staged.withColumn("_after", F.when(F.col("_has") & F.exists(later, lambda p: p != ""),
+                                                F.get("_parts", 1)))
+    after = F.col("_after")
+    staged = staged.withColumn("_cut", F.when(after == "", F.lit(""))
+                               .when(F.regexp_replace(after, r"\?", "") == "", F.lit(None).cast("string"))
+                               .otherwise(F.substring_index(after, "?", 1)))
+    staged = staged.withColumn("_stripped", F.regexp_replace("_cut", "/+\\z", ""))
+    staged = staged.withColumn("_pieces", F.split("_stripped", "/"))
+    cut, stripped, pieces = F.col("_cut"), F.col("_stripped"), F.col("_pieces")
+    from_url = (F.when(cut.isNull(), F.lit(None).cast("string"))
+                .when(~cut.contains("/"), cut)
+                .when(stripped == "", F.lit(None).cast("string"))
+                .when(F.size(pieces) == 1, stripped)
+                .otherwise(F.concat_ws("/", F.get(pieces, 0), F.get(pieces, 1))))
+    pos = F.array_position("_words", "Repo")
+    named = F.get("_words", pos.cast("int"))
+    from_word = named if first_word_fallback else F.when(pos > 0, named)
+    return (staged.withColumn(out, F.when(F.col("_has"), from_url).otherwise(from_word))
+            .drop("_has", "_parts", "_words", "_after", "_cut", "_stripped", "_pieces"))
+
+
 def repo_positional(rest: Column) -> Column:
     """Zero-based `/` pieces 4 and 5 of a message joined by `/`, cut at the first `?`.
 

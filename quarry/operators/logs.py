@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.repos import DEFAULT_MARKER, mentions_repository, repo_name, repo_positional
+from quarry.functions.repos import DEFAULT_MARKER, mentions_repository, repo_positional, with_repo_name
 
 
 def repo_mentions(entries: DataFrame, marker: str = DEFAULT_MARKER, first_word_fallback: bool = True) -> DataFrame:
     """Repository-related entries with the repository they name (``repo``, possibly NULL)."""
-    return (entries.filter(F.col("rest").isNotNull() & mentions_repository(F.col("rest")))
-            .select("file_name", "line_no", "download_id", "timestamp",
-                    repo_name(F.col("rest"), marker, first_word_fallback).alias("repo")))
+    rows = (entries.filter(F.col("rest").isNotNull() & mentions_repository(F.col("rest")))
+            .select("file_name", "line_no", "download_id", "timestamp", "rest"))
+    return with_repo_name(rows, "rest", "repo", marker, first_word_fallback).drop("rest")
 
 
 def positional_repos(entries: DataFrame) -> DataFrame:

@@ -154,7 +154,8 @@ def gradient_sums(df: DataFrame, layers: list[Layer], features: str = "features"
             flat = np.concatenate([np.concatenate([gw.ravel(), gb]) for gw, gb in reversed(grads)])
             total += flat
             rows += len(y)
-        yield pa.RecordBatch.from_pydict({"g": [total.tolist()], "loss": [loss], "n": [rows]})
+        if rows:
+            yield pa.RecordBatch.from_pydict({"g": [total.tolist()], "loss": [loss], "n": [rows]})
 
     parts = df.select(features, label).mapInArrow(run, "g ARRAY<DOUBLE>, loss DOUBLE, n BIGINT").collect()
     total = np.zeros(n_params)
@@ -173,3 +174,46 @@ def gradient_sums(df: DataFrame, layers: list[Layer], features: str = "features"
         at += layer.bias.size
         grads.append((w, b))
     return grads, loss, rows
+
+
+def batch_loss_sums(df: DataFrame, layers: list[Layer], features: str = "features", label: str = "label",
+                    batch: str = "batch_id") -> dict[int, tuple[float, int, int]]:
+    """Per batch: summed loss, rows whose first largest logit is the label, and rows.
+
+    One pass over ``df``; each task returns one row per batch it holds, so the
+    driver receives about one row per batch.
+    """
+    width = layers[0].weights.shape[1]
+    bc = df.sparkSession.sparkContext.broadcast(layers)
+
+    def run(batches):
+        model = bc.value
+        acc: dict[int, list] = {}
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = _matrix(b.column(features), width)
+            y = b.column(label).to_numpy(zero_copy_only=False).astype(np.int64)
+            ids = b.column(batch).to_numpy(zero_copy_only=False).astype(np.int64)
+            with np.errstate(all="ignore"):
+                z, _ = forward(model, x)
+                m = z.max(axis=1, keepdims=True)
+                loss = m[:, 0] + np.log(np.exp(z - m).sum(axis=1)) - z[np.arange(len(y)), y]
+            right = (~np.isnan(z).any(axis=1)) & (np.argmax(z, axis=1) == y)
+            for k in np.unique(ids):
+                sel = ids == k
+                cur = acc.setdefault(int(k), [0.0, 0, 0])
+                cur[0] += float(loss[sel].sum())
+                cur[1] += int(right[sel].sum())
+                cur[2] += int(sel.sum())
+        keys = list(acc)
+        yield pa.RecordBatch.from_pydict({"b": keys, "loss": [acc[k][0] for k in keys],
+                                          "right": [acc[k][1] for k in keys], "n": [acc[k][2] for k in keys]})
+
+    out: dict[int, list] = {}
+    for r in df.select(features, label, batch).mapInArrow(run, "b BIGINT, loss DOUBLE, right BIGINT, n BIGINT").collect():
+        cur = out.setdefault(r["b"], [0.0, 0, 0])
+        cur[0] += r["loss"]
+        cur[1] += r["right"]
+        cur[2] += r["n"]
+    return {k: tuple(v) for k, v in out.items()}

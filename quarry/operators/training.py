@@ -1,9 +1,9 @@
 """Mini-batch training of dense models on a feature column, one Spark job per step.
 
 The training rows and their batch assignment for every epoch are written once to
-the shared folder, partitioned by epoch, and kept in memory while training. A step
-reads one batch, the executors sum the batch's gradients, and the driver, which
-holds only parameters, applies the update.
+the shared folder, partitioned by epoch. During an epoch its rows are kept in
+memory; a step reads one batch, the executors sum the batch's gradients, and the
+driver, which holds only parameters, applies the update.
 Evaluation after an epoch is one aggregation over the test rows.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.batching import ordered_batches, shuffled_batches
-from quarry.operators.model import Layer, has_features, predicted_class, score, softmax_loss, gradient_sums
+from quarry.operators.model import Layer, batch_loss_sums, gradient_sums, has_features
 from quarry.storage import new_location
 
 
@@ -85,6 +85,17 @@ class EpochResult:
     layers: list[Layer] = field(repr=False, default_factory=list)
 
 
+# Rows of 512 features held per cached partition while training (about 200 MB).
+ROWS_PER_PARTITION = 100_000
+
+
+def _compact(df: DataFrame, rows: int, order: list[str]) -> DataFrame:
+    """``df`` range-partitioned on ``order`` into as few partitions as its size needs, kept in memory."""
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    spread = df.coalesce(1) if parts == 1 else df.repartitionByRange(parts, *order)
+    return spread.sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def stage_batches(spark: SparkSession, train: DataFrame, epochs: int, seed: int, batch_size: int,
                   location: str | None = None) -> DataFrame:
     """Writes every epoch's batches with their rows, partitioned by epoch; returns the stored table."""
@@ -92,8 +103,20 @@ def stage_batches(spark: SparkSession, train: DataFrame, epochs: int, seed: int,
     assign = shuffled_batches(train.select("id"), epochs, seed, batch_size)
     (assign.join(train, "id").repartition("epoch").sortWithinPartitions("epoch", "batch_id")
      .write.partitionBy("epoch").parquet(location))
-    # Steps read their batch from memory; a lost cache block is re-read from the stored table.
-    return spark.read.parquet(location).persist(StorageLevel.MEMORY_AND_DISK)
+    return spark.read.parquet(location)
+
+
+def _batch_rows(epoch_rows: DataFrame, batch: int, rows_in_epoch: int) -> DataFrame:
+    """The rows of one batch of a cached epoch.
+
+    In a large epoch an equality lets the cached blocks' statistics skip every
+    other batch. In a small one scanning is cheap and compiling is not: an array
+    literal is passed to the generated code by reference, so one compiled
+    predicate serves every step.
+    """
+    if rows_in_epoch > ROWS_PER_PARTITION:
+        return epoch_rows.filter(F.col("batch_id") == batch)
+    return epoch_rows.filter(F.array_contains(F.array(F.lit(batch)), F.col("batch_id")))
 
 
 def evaluate(test: DataFrame, layers: list[Layer], batch_size: int = 100,
@@ -102,15 +125,12 @@ def evaluate(test: DataFrame, layers: list[Layer], batch_size: int = 100,
     if "batch_id" not in test.columns:
         batches = batches if batches is not None else ordered_batches(test.select("id"), batch_size)
         test = test.join(batches, "id")
-    scored = score(test, layers)
-    per_batch = scored.groupBy("batch_id").agg(
-        F.avg(softmax_loss(F.col("logits"), F.col("label"))).alias("loss"),
-        F.count_if(F.coalesce(predicted_class(F.col("logits")) == F.col("label"), F.lit(False))).alias("right"),
-        F.count(F.lit(1)).alias("rows"))
-    row = per_batch.agg(F.avg("loss").alias("loss"), F.sum("right").alias("right"), F.sum("rows").alias("rows")).first()
-    if not row["rows"]:
+    sums = batch_loss_sums(test, layers)
+    rows = sum(v[2] for v in sums.values())
+    if not rows:
         return None, None
-    return row["loss"], 100.0 * row["right"] / row["rows"]
+    loss = float(np.mean([v[0] / v[2] for v in sums.values()]))
+    return loss, 100.0 * sum(v[1] for v in sums.values()) / rows
 
 
 def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs: int = 50, seed: int = 123,
@@ -125,28 +145,34 @@ def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs:
     step), the test loss and accuracy when ``test`` is given, and the parameters.
     """
     layers = copy.deepcopy(layers)
-    own_staged = staged is None
     staged = staged if staged is not None else stage_batches(spark, train, epochs, seed, batch_size)
-    n_batches = {r["epoch"]: r["b"] for r in staged.groupBy("epoch").agg(
-        (F.max("batch_id") + 1).alias("b")).collect()}
+    sizes = {r["epoch"]: (r["b"], r["n"]) for r in staged.groupBy("epoch").agg(
+        (F.max("batch_id") + 1).alias("b"), F.count(F.lit(1)).alias("n")).collect()}
     test_batches = None
     if test is not None:
-        test_batches = test.join(ordered_batches(test.select("id"), test_batch_size), "id").persist()
+        joined = test.join(ordered_batches(test.select("id"), test_batch_size), "id")
+        test_batches = _compact(joined, joined.count(), ["batch_id"])
     try:
         for epoch in range(epochs):
+            n_batches, rows_in_epoch = sizes.get(epoch, (0, 0))
+            # The epoch folder is pruned by a predicate that compiles once for all epochs.
+            this_epoch = F.array_contains(F.array(F.lit(epoch)), F.col("epoch"))
+            epoch_rows = _compact(staged.filter(this_epoch), rows_in_epoch, ["batch_id"])
             losses = []
-            for b in range(n_batches.get(epoch, 0)):
-                rows = staged.filter((F.col("epoch") == epoch) & (F.col("batch_id") == b))
-                grads, loss, n = gradient_sums(rows, layers)
-                if n == 0:
-                    continue
-                losses.append(loss / n)
-                params, gs = [], []
-                for layer, (gw, gb) in zip(layers, grads):
-                    if update_frozen or layer.trainable:
-                        params += [layer.weights, layer.bias]
-                        gs += [gw / n, gb / n]
-                opt.step(params, gs)
+            try:
+                for b in range(n_batches):
+                    grads, loss, n = gradient_sums(_batch_rows(epoch_rows, b, rows_in_epoch), layers)
+                    if n == 0:
+                        continue
+                    losses.append(loss / n)
+                    params, gs = [], []
+                    for layer, (gw, gb) in zip(layers, grads):
+                        if update_frozen or layer.trainable:
+                            params += [layer.weights, layer.bias]
+                            gs += [gw / n, gb / n]
+                    opt.step(params, gs)
+            finally:
+                epoch_rows.unpersist()
             train_loss = float(np.mean(losses)) if losses else None
             test_loss = test_acc = None
             if test is not None and on_epoch is not None:
@@ -156,6 +182,27 @@ def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs:
     finally:
         if test_batches is not None:
             test_batches.unpersist()
-        if own_staged:
-            staged.unpersist()
     return layers
+
+
+class BackgroundAppends:
+    """Appends small result rows to a table from a worker thread, in submission order.
+
+    Training goes on while a finished epoch's row is written; :meth:`close` waits
+    for every append and re-raises the first failure.
+    """
+
+    def __init__(self):
+        from concurrent.futures import ThreadPoolExecutor
+        self._pool = ThreadPoolExecutor(max_workers=1)
+        self._pending = []
+
+    def append(self, df: DataFrame, path: str) -> None:
+        self._pending.append(self._pool.submit(lambda: df.coalesce(1).write.mode("append").parquet(path)))
+
+    def close(self) -> None:
+        try:
+            for f in self._pending:
+                f.result()
+        finally:
+            self._pool.shutdown()

@@ -72,11 +72,15 @@ def fit_history(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-zero
                 epochs: int = 50, seed: int = 123, batch_size: int = 128, location: str | None = None) -> DataFrame:
     """Train and evaluate after every epoch; each epoch's row is appended to the history table as it ends."""
     location = location or new_location(spark, "fit_history")
+    writer = training.BackgroundAppends()
 
     def record(r: training.EpochResult):
-        spark.createDataFrame([(r.epoch, r.train_loss, r.test_loss, r.test_accuracy)], HISTORY_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(location)
-    _train(spark, data_dir, checkpoint, optimizer, epochs, seed, batch_size, on_epoch=record, with_test=True)
+        writer.append(spark.createDataFrame([(r.epoch, r.train_loss, r.test_loss, r.test_accuracy)],
+                                            HISTORY_SCHEMA), location)
+    try:
+        _train(spark, data_dir, checkpoint, optimizer, epochs, seed, batch_size, on_epoch=record, with_test=True)
+    finally:
+        writer.close()
     return spark.read.parquet(location)
 
 
@@ -130,17 +134,17 @@ def experiment_grid(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-
     train = training.training_rows(feats)
     test = training.training_rows(feats, "test").persist()
     staged = training.stage_batches(spark, train, epochs, seed, batch_size, f"{location}/batches")
+    writer = training.BackgroundAppends()
     try:
         for run, opt_name, all_layers in GRID:
             def record(r: training.EpochResult, run=run):
-                spark.createDataFrame([(run, r.epoch, r.train_loss, r.test_loss, r.test_accuracy)],
-                                      "run STRING, " + HISTORY_SCHEMA).coalesce(1) \
-                    .write.mode("append").parquet(f"{location}/history")
+                writer.append(spark.createDataFrame([(run, r.epoch, r.train_loss, r.test_loss, r.test_accuracy)],
+                                                    "run STRING, " + HISTORY_SCHEMA), f"{location}/history")
             training.fit(spark, train, layers, training.optimizer(opt_name), epochs, seed, batch_size,
                          test=test, update_frozen=all_layers, staged=staged, on_epoch=record)
     finally:
+        writer.close()
         test.unpersist()
-        staged.unpersist()
     return spark.read.parquet(f"{location}/history")
 
 
