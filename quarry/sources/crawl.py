@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.text import log_pieces, parse_log_timestamp
+from quarry.functions.staging import compute_once
+from quarry.functions.text import LOG_STAGE_SEPARATOR, log_head_parts, parse_log_timestamp
 
 LOG_LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -47,13 +48,28 @@ def read_log_files(spark, path: str) -> DataFrame:
     return lines.select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "value")
 
 
+def with_pieces(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus ``_p``, the pieces of each line's ``value`` (see :func:`log_pieces`).
+
+    The head split and the split of its fourth part are computed in two stages, so
+    each runs once per line.
+    """
+    head = compute_once(lines, keep, {"_h": log_head_parts(F.col("value"))})
+    h = F.col("_h")
+    tail = F.split(F.get(h, 3), LOG_STAGE_SEPARATOR, 2)
+    return compute_once(head, keep, {"_p": F.when(F.size(h) == 4, F.concat(F.slice(h, 1, 3), tail)).otherwise(h)})
+
+
+def with_timestamp(pieces: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus ``_p`` and ``_ts``, the parsed instant of the second piece."""
+    return compute_once(pieces, [*keep, "_p"], {"_ts": parse_log_timestamp(F.get("_p", 1))})
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """Non-empty lines with their five raw pieces and how many were found (1 to 5)."""
-    p = log_pieces(F.col("value"))
+    staged = with_pieces(lines.filter(F.col("value") != ""), ["file_name", "line_no"])
     return (
-        lines.filter(F.col("value") != "")
-        .select("file_name", "line_no", p.alias("_p"))
-        .select("file_name", "line_no",
+        staged.select("file_name", "line_no",
                 *[F.get("_p", i).alias(n) for i, n in
                   enumerate(("f_level", "f_time", "f_client", "f_stage", "f_rest"))],
                 F.size("_p").alias("n_fields"))
@@ -67,10 +83,8 @@ def parse_entries(lines: DataFrame) -> DataFrame:
     ``yyyy-MM-ddTHH:mm:ss`` instant with a UTC offset. Such rows are kept so that
     they can be counted; ``file_name`` and ``line_no`` are always copied.
     """
-    p = log_pieces(F.col("value"))
-    staged = lines.filter(F.col("value") != "").select("file_name", "line_no", p.alias("_p"))
-    ts = parse_log_timestamp(F.get("_p", 1))
-    staged = staged.select("file_name", "line_no", "_p", ts.alias("_ts"))
+    keep = ["file_name", "line_no"]
+    staged = with_timestamp(with_pieces(lines.filter(F.col("value") != ""), keep), keep)
     ok = (F.size("_p") == 5) & F.col("_ts").isNotNull()
     return staged.select(
         "file_name", "line_no",
@@ -84,22 +98,17 @@ def parse_entries(lines: DataFrame) -> DataFrame:
 
 def malformed_flag(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, value, empty, malformed`` for every line."""
-    p = log_pieces(F.col("value"))
-    ts = parse_log_timestamp(F.get(p, 1))
-    return lines.select(
-        "file_name", "line_no", "value",
-        (F.col("value") == "").alias("empty"),
-        ((F.col("value") != "") & ~((F.size(p) == 5) & ts.isNotNull())).alias("malformed"),
-    )
+    keep = ["file_name", "line_no", "value"]
+    staged = with_timestamp(with_pieces(lines, keep), keep)
+    return staged.select(*keep, (F.col("value") == "").alias("empty"),
+                         ((F.col("value") != "") & ~((F.size("_p") == 5) & F.col("_ts").isNotNull())).alias("malformed"))
 
 
 def strict_entries(lines: DataFrame) -> DataFrame:
     """Five-field DEBUG, INFO and WARN lines with the timestamp kept as unchecked text."""
-    p = log_pieces(F.col("value"))
+    staged = with_pieces(lines.filter(F.col("value") != ""), ["file_name", "line_no"])
     return (
-        lines.filter(F.col("value") != "")
-        .select("file_name", "line_no", p.alias("_p"))
-        .filter((F.size("_p") == 5) & F.get("_p", 0).isin(*STRICT_LEVELS))
+        staged.filter((F.size("_p") == 5) & F.get("_p", 0).isin(*STRICT_LEVELS))
         .select("file_name", "line_no", *[F.get("_p", i).alias(n) for i, n in enumerate(ENTRY_FIELDS)])
     )
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.staging import compute_once
 from quarry.functions.text import dat_fields, decimal_int, epoch_seconds_ts, field
 
 
@@ -23,8 +24,13 @@ def read_lines(spark, path: str) -> DataFrame:
 # ---------------------------------------------------------------- ratings
 
 
-def _rating_columns(value: Column) -> dict[str, Column]:
-    parts = dat_fields(value)
+def _with_parts(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus ``_parts``, the `::` fields of ``value``, split once per line."""
+    return compute_once(lines, keep, {"_parts": dat_fields(F.col("value"))})
+
+
+def _rating_columns(value: Column, parts: Column | None = None) -> dict[str, Column]:
+    parts = dat_fields(value) if parts is None else parts
     return {
         "n_fields": F.size(parts),
         "user_id": decimal_int(field(parts, 0)),
@@ -54,12 +60,12 @@ def parse_ratings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     rating from 1 to 5. ``rated_at`` is the fourth field read as epoch seconds when it
     is an integer, else NULL. Repeated lines are kept.
     """
-    c = _rating_columns(F.col("value"))
+    c = _rating_columns(F.col("value"), F.col("_parts"))
+    staged = compute_once(_with_parts(lines, list(keep)), list(keep), {"_n": c["n_fields"], "user_id": c["user_id"],
+                                              "movie_id": c["movie_id"], "_r": c["rating_raw"],
+                                              "rated_at": c["rated_at"]})
     return (
-        lines.select(*keep, c["n_fields"].alias("_n"), c["user_id"].alias("user_id"),
-                     c["movie_id"].alias("movie_id"), c["rating_raw"].alias("_r"),
-                     c["rated_at"].alias("rated_at"))
-        .filter((F.col("_n") >= 3) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+        staged.filter((F.col("_n") >= 3) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
                 & F.col("_r").between(1, 5))
         .select(*keep, "user_id", "movie_id", F.col("_r").cast("int").alias("rating"), "rated_at")
     )
@@ -88,11 +94,11 @@ def parse_movies(lines: DataFrame) -> DataFrame:
     Needs at least three fields and an integer id. Repeated lines are kept; callers
     that count movies deduplicate.
     """
-    parts = dat_fields(F.col("value"))
+    parts = F.col("_parts")
+    staged = compute_once(_with_parts(lines, []), [], {"_n": F.size(parts), "movie_id": decimal_int(field(parts, 0)),
+                                      "title": field(parts, 1), "genres": field(parts, 2)})
     return (
-        lines.select(F.size(parts).alias("_n"), decimal_int(field(parts, 0)).alias("movie_id"),
-                     field(parts, 1).alias("title"), field(parts, 2).alias("genres"))
-        .filter((F.col("_n") >= 3) & F.col("movie_id").isNotNull())
+        staged.filter((F.col("_n") >= 3) & F.col("movie_id").isNotNull())
         .drop("_n")
     )
 
@@ -115,13 +121,13 @@ def user_reject_reason(value: Column) -> Column:
 
 def parse_users(lines: DataFrame) -> DataFrame:
     """Typed users ``user_id, gender, age, occupation, zip``; missing fields are NULL."""
-    parts = dat_fields(F.col("value"))
+    parts = F.col("_parts")
+    staged = compute_once(_with_parts(lines, []), [], {"user_id": decimal_int(field(parts, 0)), "gender": field(parts, 1),
+                                      "age": decimal_int(field(parts, 2)).cast("int"),
+                                      "occupation": decimal_int(field(parts, 3)).cast("int"),
+                                      "zip": field(parts, 4)})
     return (
-        lines.select(decimal_int(field(parts, 0)).alias("user_id"), field(parts, 1).alias("gender"),
-                     decimal_int(field(parts, 2)).cast("int").alias("age"),
-                     decimal_int(field(parts, 3)).cast("int").alias("occupation"),
-                     field(parts, 4).alias("zip"))
-        .filter(F.col("user_id").isNotNull())
+        staged.filter(F.col("user_id").isNotNull())
     )
 
 
