@@ -103,3 +103,24 @@ def malformed_line_summary(flags: DataFrame) -> DataFrame:
         F.sum("copies").cast("bigint").alias("lines"), F.sum("empty").cast("bigint").alias("empty"),
         F.sum("malformed").cast("bigint").alias("malformed"),
         F.sum(F.col("copies") - 1).cast("bigint").alias("repeated"))
+
+
+# Request durations written in messages, e.g. `Total: 250 ms` or `Time: 236 ms`.
+DURATION = r"(?:Total|Time): ([0-9]+) ms"
+
+
+def stage_latency_stats(entries: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per stage: lines that report a duration, and the mean, median, 90th and 99th percentile and maximum.
+
+    Percentiles are approximate (``percentile_approx``, relative rank error about
+    ``1 / accuracy``); counts, means and maxima are exact.
+    """
+    ms = F.regexp_extract("rest", DURATION, 1)
+    timed = (entries.filter(F.col("retrieval_stage").isNotNull() & F.col("rest").rlike(DURATION))
+             .select("retrieval_stage", ms.cast("bigint").alias("ms")))
+    q = F.percentile_approx("ms", [0.5, 0.9, 0.99], accuracy)
+    return (timed.groupBy("retrieval_stage")
+            .agg(F.count(F.lit(1)).alias("timed_lines"), F.avg("ms").alias("mean_ms"), q.alias("q"),
+                 F.max("ms").alias("max_ms"))
+            .select("retrieval_stage", "timed_lines", "mean_ms", F.col("q")[0].alias("p50_ms"),
+                    F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"), "max_ms"))

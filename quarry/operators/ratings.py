@@ -272,3 +272,23 @@ def user_activity_summary(ratings: DataFrame) -> DataFrame:
         active.alias("a"), star.alias("s"),
     ).select("ratings_n", "movies_rated", F.col("a.u").alias("active_user"), F.col("a.n").alias("active_n"),
              F.col("s.u").alias("star_user"), F.col("s.s").alias("star_n"), F.col("s.t").alias("star_total"))
+
+
+def genre_top_titles(ratings: DataFrame, movies: DataFrame, k: int = 3) -> DataFrame:
+    """``genre, place, title, score``: the k titles with the largest rating sum in every genre.
+
+    A movie counts under each genre of its list; titles shared by several ids are
+    merged. Ratings are totalled per movie before the join, and the ranking window
+    is per genre over one row per title.
+    """
+    per_title = (movie_genres(movies).join(genre_movies_titles(movies), "movie_id")
+                 .join(_per_movie(ratings), "movie_id")
+                 .groupBy("genre", "title").agg(F.sum("score").cast("bigint").alias("score")))
+    w = Window.partitionBy("genre").orderBy(F.desc("score"), F.asc("title"))
+    return (per_title.withColumn("place", F.row_number().over(w).cast("int")).filter(F.col("place") <= k)
+            .select("genre", "place", "title", "score"))
+
+
+def genre_movies_titles(movies: DataFrame) -> DataFrame:
+    """Distinct ``movie_id, title`` pairs."""
+    return movies.select("movie_id", "title").distinct()

@@ -220,3 +220,8 @@ def strict_log_report(spark: SparkSession, data_dir: str, client: str = DEFAULT_
     pos = (strict.filter(F.col("download_id") == client)
            .select(repo_positional(F.col("rest")).alias("repo_pos")))
     return L.repo_groups(pos)
+
+
+def stage_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request durations reported by each retrieval stage: count, mean, percentiles, maximum."""
+    return L.stage_latency_stats(_entries(spark, data_dir))

@@ -295,3 +295,8 @@ def approx_top_movies(spark: SparkSession, data_dir: str, k: int = 10, eps: floa
     order = [F.desc("est_n"), F.asc("movie_id")]
     top = est.select(F.col("item").alias("movie_id"), "est_n").orderBy(*order).limit(k)
     return R.with_place(top, order).select("place", "movie_id", "est_n")
+
+
+def genre_top_titles(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k titles with the largest rating sum in every genre."""
+    return R.genre_top_titles(_ratings(spark, data_dir), _movies(spark, data_dir), k)

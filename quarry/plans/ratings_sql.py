@@ -194,3 +194,15 @@ SELECT (SELECT count(*) FROM movie_lines) AS movie_lines_n, (SELECT count(*) FRO
        (SELECT count(*) FROM (SELECT user_id FROM ratings WHERE movie_id IN (2858, 356, 2329)
                               GROUP BY user_id HAVING count(DISTINCT movie_id) = 3)) AS users_all_given
 """
+
+GENRE_TOP_TITLES_SQL = f"""
+WITH {VALID_RATINGS}, {DISTINCT_MOVIES},
+mg AS (SELECT DISTINCT movie_id, g AS genre FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS g
+                                                  FROM movies) WHERE g <> ''),
+mt AS (SELECT DISTINCT movie_id, title FROM movies),
+pm AS (SELECT movie_id, sum(rating) AS s FROM ratings GROUP BY movie_id),
+gt AS (SELECT genre, title, CAST(sum(pm.s) AS BIGINT) AS score FROM mg JOIN mt USING (movie_id) JOIN pm USING (movie_id)
+       GROUP BY genre, title),
+r AS (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY score DESC, title) AS place FROM gt)
+SELECT genre, CAST(place AS INTEGER) AS place, title, score FROM r WHERE place <= 3
+"""

@@ -152,3 +152,18 @@ def test_heavy_hitters_bounds(spark):
     assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[k] >= 0.005 * n for k in got)
     assert all(abs(got[k] - exact[k]) <= 0.001 * n for k in got)
+
+
+def test_stage_latency_counts_and_percentiles(spark):
+    # Made-up messages carrying request durations.
+    rows = [("f", i, "INFO", dt.datetime(2030, 1, 1), "c", "api.rb" if i % 2 else "db.rb",
+             f"Success. Total: {i * 10} ms" if i % 3 else f"Done. Time: {i} ms") for i in range(1, 301)]
+    rows.append(("f", 999, "INFO", dt.datetime(2030, 1, 1), "c", "api.rb", "no duration here"))
+    df = spark.createDataFrame(rows, crawl.ENTRY_SCHEMA)
+    got = {r.retrieval_stage: r for r in L.stage_latency_stats(df).collect()}
+    for stage in ("api.rb", "db.rb"):
+        values = sorted(i * 10 if i % 3 else i for i in range(1, 301) if (stage == "api.rb") == bool(i % 2))
+        r = got[stage]
+        assert r.timed_lines == len(values) and r.max_ms == values[-1]
+        assert abs(r.mean_ms - sum(values) / len(values)) < 1e-9
+        assert values[int(0.5 * len(values)) - 1] <= r.p50_ms <= values[int(0.5 * len(values)) + 1]
