@@ -219,3 +219,16 @@ def append_history(spark: SparkSession, location: str, rows: DataFrame, keys: li
     finally:
         rows.unpersist()
     return n
+
+
+def label_names(spark: SparkSession, data_dir: str, checkpoint: str = DEFAULT_CHECKPOINT) -> DataFrame:
+    """Predictions of a saved model with the names of the true and the predicted class.
+
+    The class table is small and fixed in size (one row per class), so it is broadcast.
+    """
+    names = F.broadcast(read_table(spark, data_dir, "classes").dropDuplicates(["label"]))
+    preds = predict_class(spark, data_dir, checkpoint)
+    return (preds.join(names.select("label", F.col("name").alias("label_name")), "label", "left")
+            .join(names.select(F.col("label").alias("prediction"), F.col("name").alias("prediction_name")),
+                  "prediction", "left")
+            .select("id", "split", "label", "prediction", "label_name", "prediction_name"))

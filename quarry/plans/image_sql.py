@@ -232,3 +232,9 @@ SELECT e.run_id, CAST(e.epoch AS INTEGER) AS epoch, lower(c.optimizer) AS optimi
        c.full_finetune, e.train_loss, e.test_loss, e.test_accuracy
 FROM e JOIN run_configs c USING (run_id)
 """
+
+LABEL_NAMES_SQL = f"""
+WITH {LOGITS}, c AS (SELECT DISTINCT ON (label) label, name FROM classes)
+SELECT p.id, p.split, p.label, p.prediction, a.name AS label_name, b.name AS prediction_name
+FROM p LEFT JOIN c a ON a.label = p.label LEFT JOIN c b ON b.label = p.prediction
+"""

@@ -225,3 +225,8 @@ def strict_log_report(spark: SparkSession, data_dir: str, client: str = DEFAULT_
 def stage_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request durations reported by each retrieval stage: count, mean, percentiles, maximum."""
     return L.stage_latency_stats(_entries(spark, data_dir))
+
+
+def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed log entries, computed on read without storing them."""
+    return _entries(spark, data_dir)

@@ -208,3 +208,5 @@ SELECT repo, min(timestamp) AS first_seen, arg_min(download_id, (timestamp, down
        count(*) AS mentions
 FROM r GROUP BY repo
 """
+
+LOG_SCAN_SQL = CRAWL_LOG_INGEST_SQL

@@ -300,3 +300,19 @@ def approx_top_movies(spark: SparkSession, data_dir: str, k: int = 10, eps: floa
 def genre_top_titles(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k titles with the largest rating sum in every genre."""
     return R.genre_top_titles(_ratings(spark, data_dir), _movies(spark, data_dir), k)
+
+
+def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ratings ``user_id, movie_id, rating, rated_at`` read from the rating lines, without storing them."""
+    return dat.parse_ratings(rating_lines(spark, data_dir))
+
+
+def users_rated_all_intersect(spark: SparkSession, data_dir: str,
+                              movies: Sequence[int] = DEFAULT_MOVIES) -> DataFrame:
+    """Users who rated every listed movie, as the intersection of each movie's set of raters."""
+    return R.users_rated_all_intersect(_ratings(spark, data_dir), movies)
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ``user_id, movie_id`` pairs of the valid ratings."""
+    return _ratings(spark, data_dir).select("user_id", "movie_id").distinct()

@@ -206,3 +206,9 @@ gt AS (SELECT genre, title, CAST(sum(pm.s) AS BIGINT) AS score FROM mg JOIN mt U
 r AS (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY score DESC, title) AS place FROM gt)
 SELECT genre, CAST(place AS INTEGER) AS place, title, score FROM r WHERE place <= 3
 """
+
+DELIMITED_SCAN_SQL = DAT_INGEST_SQL
+
+USERS_RATED_ALL_INTERSECT_SQL = USERS_RATED_ALL_SQL
+
+DISTINCT_ROWS_SQL = f"WITH {VALID_RATINGS} SELECT DISTINCT user_id, movie_id FROM ratings"

@@ -42,7 +42,7 @@ def read_log_files(spark, path: str) -> DataFrame:
     Line numbers come from the file's own order: each file is read whole by one
     task (``wholetext``), which keeps numbering exact without a global sort.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value")
     lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("i", "value"))
     return lines.select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "value")

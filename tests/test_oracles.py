@@ -16,7 +16,7 @@ CASES = [
         "most_active_user", "top_five_star_user", "join_movie_ratings", "users_rated_all",
         "users_rated_at_least", "movie_pair_overlap", "movie_rating_stats", "genre_rating_stats",
         "user_activity_report", "posting_index", "index_lookup", "index_preview", "ratings_upsert",
-        "ratings_report", "genre_top_titles")],
+        "ratings_report", "genre_top_titles", "delimited_scan", "users_rated_all_intersect", "distinct_rows")],
     (ratings_jobs.users_rated_all_indexed, ratings_sql.USERS_RATED_ALL_SQL),
     (ratings_jobs.posting_index_append, ratings_sql.POSTING_INDEX_SQL),
     (rating_streams.rating_stream_counts, ratings_sql.RATING_STREAM_COUNTS_SQL),
@@ -25,7 +25,7 @@ CASES = [
         "extract_repo_names", "extract_repo_positional", "normalize_log_fields", "malformed_line_summary",
         "log_line_dedup", "client_repo_count", "client_repo_count_indexed", "client_repo_report",
         "repos_per_client", "client_repo_groups", "strict_log_report", "level_counts_by_client",
-        "stage_error_share", "client_sessions", "record_index", "record_index_lookup")],
+        "stage_error_share", "client_sessions", "record_index", "record_index_lookup", "log_scan")],
     *[(getattr(log_streams, n), getattr(log_sql, n.upper() + "_SQL")) for n in (
         "crawl_log_stream_ingest", "log_window_counts", "repo_first_seen")],
     *[(getattr(image_jobs, n), getattr(image_sql, n.upper() + "_SQL")) for n in (
@@ -33,7 +33,7 @@ CASES = [
         "prepare_images", "shuffled_batches", "ordered_batches", "score_logits", "predict_class",
         "cross_entropy", "accuracy", "example_predictions", "confusion_counts", "confusion_matrix",
         "per_class_accuracy", "parameter_histograms", "epoch_loss", "progress_log", "best_epoch",
-        "run_summary", "run_history_build")],
+        "run_summary", "run_history_build", "label_names")],
 ]
 
 
