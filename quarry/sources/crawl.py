@@ -37,15 +37,20 @@ STRICT_LEVELS = ("DEBUG", "INFO", "WARN")
 
 
 def read_log_files(spark, path: str) -> DataFrame:
-    """Raw log files as ``file_name, line_no, value``.
+    """Raw log files as ``file_name, line_no, value``, with 1-based line numbers per file.
 
-    Line numbers come from the file's own order: each file is read whole by one
-    task (``wholetext``), which keeps numbering exact without a global sort.
+    Files are read in splits like any text input, so a large file is spread over
+    many tasks. A line's number is its place within its split plus the line
+    counts of the file's earlier splits (:func:`quarry.operators.batching.number_rows`).
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("i", "value"))
-    return lines.select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "value")
+    from quarry.operators.batching import number_rows
+
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_order"))
+    numbered = number_rows(lines, ["file_name"], F.col("_block"), ["_order"])
+    return numbered.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
 
 
 def with_pieces(lines: DataFrame, keep: list[str]) -> DataFrame:

@@ -24,3 +24,18 @@ def test_log_files_keep_their_line_numbers(spark, tmp_path):
                                                        ("crawl-2.log", 3)]
     entries = {(r.file_name, r.line_no): r.debug_level for r in crawl.parse_entries(lines).collect()}
     assert entries[("crawl-1.log", 2)] is None and entries[("crawl-2.log", 3)] == "ERROR"
+
+
+def test_line_numbers_hold_across_file_splits(spark, tmp_path):
+    # Made-up log file large enough to be read in several splits.
+    lines = [f"INFO, 2030-01-01T00:00:00Z, fetcher-1 -- a.rb: line {i} " + "x" * 50 for i in range(20000)]
+    (tmp_path / "big.log").write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        df = crawl.read_log_files(spark, str(tmp_path / "big.log"))
+        assert spark.read.text(str(tmp_path / "big.log")).rdd.getNumPartitions() > 1
+        got = {r.line_no: r.value for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {i + 1: v for i, v in enumerate(lines)}
