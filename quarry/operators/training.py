@@ -1,8 +1,8 @@
 """Mini-batch training of dense models on a feature column, one Spark job per step.
 
-The training rows and their batch assignment for every epoch are written once to
-the shared folder, partitioned by epoch. During an epoch its rows are kept in
-memory; a step reads one batch, the executors sum the batch's gradients, and the
+The batch assignment of every epoch is written once to the shared folder,
+partitioned by epoch. When an epoch starts, its assignment is joined to the
+training rows and kept in memory for the epoch; a step reads one batch, the executors sum the batch's gradients, and the
 driver, which holds only parameters, applies the update.
 Evaluation after an epoch is one aggregation over the test rows.
 """
@@ -98,25 +98,30 @@ def _compact(df: DataFrame, rows: int, order: list[str]) -> DataFrame:
 
 def stage_batches(spark: SparkSession, train: DataFrame, epochs: int, seed: int, batch_size: int,
                   location: str | None = None) -> DataFrame:
-    """Writes every epoch's batches with their rows, partitioned by epoch; returns the stored table."""
+    """Writes every epoch's batch assignment ``epoch, id, batch_id``, partitioned by epoch.
+
+    Only ids and batch numbers are stored; the feature rows are joined to one
+    epoch's assignment when that epoch starts, so features are never copied once
+    per epoch. Returns the stored table.
+    """
     location = location or new_location(spark, "training_batches")
-    assign = shuffled_batches(train.select("id"), epochs, seed, batch_size)
-    (assign.join(train, "id").repartition("epoch").sortWithinPartitions("epoch", "batch_id")
-     .write.partitionBy("epoch").parquet(location))
+    assign = shuffled_batches(train.select("id"), epochs, seed, batch_size).select("epoch", "id", "batch_id")
+    assign.repartition("epoch").write.partitionBy("epoch").parquet(location)
     return spark.read.parquet(location)
 
 
-def _batch_rows(epoch_rows: DataFrame, batch: int, rows_in_epoch: int) -> DataFrame:
-    """The rows of one batch of a cached epoch.
+def _batch_rows(epoch_rows: DataFrame, epoch: int, batch: int, cached_rows: int) -> DataFrame:
+    """The rows of one batch of the cached epoch.
 
-    In a large epoch an equality lets the cached blocks' statistics skip every
-    other batch. In a small one scanning is cheap and compiling is not: an array
-    literal is passed to the generated code by reference, so one compiled
-    predicate serves every step.
+    With many cached rows, equalities let the cached blocks' statistics skip other
+    batches. With few, scanning is cheap and compiling is not: array literals are
+    passed to the generated code by reference, so one compiled predicate serves
+    every step.
     """
-    if rows_in_epoch > ROWS_PER_PARTITION:
-        return epoch_rows.filter(F.col("batch_id") == batch)
-    return epoch_rows.filter(F.array_contains(F.array(F.lit(batch)), F.col("batch_id")))
+    if cached_rows > ROWS_PER_PARTITION:
+        return epoch_rows.filter((F.col("epoch") == epoch) & (F.col("batch_id") == batch))
+    return epoch_rows.filter(F.array_contains(F.array(F.lit(epoch)), F.col("epoch"))
+                             & F.array_contains(F.array(F.lit(batch)), F.col("batch_id")))
 
 
 def evaluate(test: DataFrame, layers: list[Layer], batch_size: int = 100,
@@ -145,6 +150,9 @@ def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs:
     step), the test loss and accuracy when ``test`` is given, and the parameters.
     """
     layers = copy.deepcopy(layers)
+    own_train = not train.is_cached
+    if own_train:
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
     staged = staged if staged is not None else stage_batches(spark, train, epochs, seed, batch_size)
     sizes = {r["epoch"]: (r["b"], r["n"]) for r in staged.groupBy("epoch").agg(
         (F.max("batch_id") + 1).alias("b"), F.count(F.lit(1)).alias("n")).collect()}
@@ -152,27 +160,28 @@ def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs:
     if test is not None:
         joined = test.join(ordered_batches(test.select("id"), test_batch_size), "id")
         test_batches = _compact(joined, joined.count(), ["batch_id"])
+    cached = None
     try:
         for epoch in range(epochs):
-            n_batches, rows_in_epoch = sizes.get(epoch, (0, 0))
-            # The epoch folder is pruned by a predicate that compiles once for all epochs.
+            n_batches, cached_rows = sizes.get(epoch, (0, 0))
+            if cached is not None:
+                cached.unpersist()
+            # The epoch's assignment joined to the training rows, kept in memory for its steps;
+            # the epoch folder is pruned by a predicate that compiles once for all epochs.
             this_epoch = F.array_contains(F.array(F.lit(epoch)), F.col("epoch"))
-            epoch_rows = _compact(staged.filter(this_epoch), rows_in_epoch, ["batch_id"])
+            cached = _compact(staged.filter(this_epoch).join(train, "id"), cached_rows, ["epoch", "batch_id"])
             losses = []
-            try:
-                for b in range(n_batches):
-                    grads, loss, n = gradient_sums(_batch_rows(epoch_rows, b, rows_in_epoch), layers)
-                    if n == 0:
-                        continue
-                    losses.append(loss / n)
-                    params, gs = [], []
-                    for layer, (gw, gb) in zip(layers, grads):
-                        if update_frozen or layer.trainable:
-                            params += [layer.weights, layer.bias]
-                            gs += [gw / n, gb / n]
-                    opt.step(params, gs)
-            finally:
-                epoch_rows.unpersist()
+            for b in range(n_batches):
+                grads, loss, n = gradient_sums(_batch_rows(cached, epoch, b, cached_rows), layers)
+                if n == 0:
+                    continue
+                losses.append(loss / n)
+                params, gs = [], []
+                for layer, (gw, gb) in zip(layers, grads):
+                    if update_frozen or layer.trainable:
+                        params += [layer.weights, layer.bias]
+                        gs += [gw / n, gb / n]
+                opt.step(params, gs)
             train_loss = float(np.mean(losses)) if losses else None
             test_loss = test_acc = None
             if test is not None and on_epoch is not None:
@@ -180,8 +189,12 @@ def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs:
             if on_epoch is not None:
                 on_epoch(EpochResult(epoch, train_loss, test_loss, test_acc, copy.deepcopy(layers)))
     finally:
+        if cached is not None:
+            cached.unpersist()
         if test_batches is not None:
             test_batches.unpersist()
+        if own_train:
+            train.unpersist()
     return layers
 
 

@@ -123,15 +123,15 @@ def experiment_grid(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-
                     seed: int = 123, batch_size: int = 128, location: str | None = None) -> DataFrame:
     """Run the four set-ups from one saved model and return their per-epoch histories.
 
-    The training rows and every epoch's batches are staged once and shared by the
-    four runs; each run's history rows are appended to the history table.
+    The training rows are kept in memory and every epoch's batches staged once,
+    shared by the four runs; each run's history rows are appended to the history table.
     """
     location = location or new_location(spark, "experiment_grid")
     layers = saved_model(spark, data_dir, checkpoint)
     for layer in layers[:-1]:
         layer.trainable = False
     feats = _features(spark, data_dir)
-    train = training.training_rows(feats)
+    train = training.training_rows(feats).persist()
     test = training.training_rows(feats, "test").persist()
     staged = training.stage_batches(spark, train, epochs, seed, batch_size, f"{location}/batches")
     writer = training.BackgroundAppends()
@@ -144,6 +144,7 @@ def experiment_grid(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-
                          test=test, update_frozen=all_layers, staged=staged, on_epoch=record)
     finally:
         writer.close()
+        train.unpersist()
         test.unpersist()
     return spark.read.parquet(f"{location}/history")
 
