@@ -217,3 +217,31 @@ def batch_loss_sums(df: DataFrame, layers: list[Layer], features: str = "feature
         cur[1] += r["right"]
         cur[2] += r["n"]
     return {k: tuple(v) for k, v in out.items()}
+
+
+def apply_layers(df: DataFrame, layers: list[Layer], features: str = "features") -> DataFrame:
+    """``df`` with ``features`` replaced by the output of ``layers``, each followed by ``max(0, .)``.
+
+    Used to push rows once through layers that training keeps fixed.
+    """
+    width = layers[0].weights.shape[1]
+    keep = [c for c in df.columns if c != features]
+    out_schema = T.StructType([*[f for f in df.schema.fields if f.name != features],
+                               T.StructField(features, T.ArrayType(T.DoubleType()))])
+    bc = df.sparkSession.sparkContext.broadcast(layers)
+
+    def run(batches):
+        fixed = bc.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            h = _matrix(batch.column(features), width)
+            with np.errstate(all="ignore"):
+                for layer in fixed:
+                    h = np.maximum(h @ layer.weights.T + layer.bias, 0.0)
+            out = pa.ListArray.from_arrays(
+                pa.array(np.arange(0, h.size + 1, h.shape[1], dtype=np.int32)), pa.array(h.ravel()))
+            cols = [batch.column(c) for c in keep] + [out]
+            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(
+                [batch.schema.field(c) for c in keep] + [pa.field(features, pa.list_(pa.float64()))]))
+    return df.mapInArrow(run, out_schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.batching import ordered_batches, shuffled_batches
-from quarry.operators.model import Layer, batch_loss_sums, gradient_sums, has_features
+from quarry.operators.model import Layer, apply_layers, batch_loss_sums, gradient_sums, has_features
 from quarry.storage import new_location
 
 
@@ -150,6 +150,20 @@ def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs:
     step), the test loss and accuracy when ``test`` is given, and the parameters.
     """
     layers = copy.deepcopy(layers)
+    frozen = 0
+    while not update_frozen and frozen < len(layers) - 1 and not layers[frozen].trainable:
+        frozen += 1
+    if frozen:
+        # Leading layers stay fixed: push the rows through them once and train the rest.
+        prefix = layers[:frozen]
+        on_tail = None
+        if on_epoch is not None:
+            def on_tail(r: EpochResult):
+                on_epoch(EpochResult(r.epoch, r.train_loss, r.test_loss, r.test_accuracy, prefix + r.layers))
+        tail = fit(spark, apply_layers(train, prefix), layers[frozen:], opt, epochs, seed, batch_size,
+                   apply_layers(test, prefix) if test is not None else None, test_batch_size,
+                   True, staged, on_tail)
+        return prefix + tail
     own_train = not train.is_cached
     if own_train:
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
