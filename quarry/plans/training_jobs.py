@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +91,9 @@ def checkpoint_sink(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-
                     location: str | None = None) -> DataFrame:
     """Train, keeping the best model (first strictly better test accuracy, from 0) and the last one.
 
-    Both are written to the model table partitioned by ``run_id``; only this run's
-    partition is replaced.
+    Both are appended to the model table at ``location`` (partitioned by
+    ``run_id``) as one new version; readers see the latest version of each run,
+    so a save replaces only this run's rows and never deletes files.
     """
     location = location or new_location(spark, "models")
     kept = {}
@@ -109,9 +112,17 @@ def checkpoint_sink(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    (out.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(location))
-    return (spark.read.parquet(location).filter(F.col("run_id") == run_id)
+    version = time.time_ns()
+    (out.withColumn("version", F.lit(version)).withColumn("run_id", F.lit(run_id))
+     .coalesce(1).write.mode("append").partitionBy("run_id").parquet(location))
+    return saved_models(spark, location).filter(F.col("run_id") == run_id)
+
+
+def saved_models(spark: SparkSession, location: str) -> DataFrame:
+    """``run_id, kind, epoch, layer, out_idx, weights, bias`` of the latest saved version of every run."""
+    rows = spark.read.parquet(location)
+    latest = rows.groupBy("run_id").agg(F.max("version").alias("version"))
+    return (rows.join(latest, ["run_id", "version"])
             .select("run_id", "kind", "epoch", "layer", "out_idx", "weights", "bias"))
 
 

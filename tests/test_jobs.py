@@ -82,3 +82,15 @@ def test_reports_agree_internally(spark, sf001):
     c = log_jobs.client_repo_report(spark, sf001).first()
     assert c.repos_by_scan == c.repos_by_index
     assert image_jobs.label_counts(spark, sf001).count() == 20
+
+
+def test_second_save_of_a_run_replaces_its_rows(spark, sf001):
+    from quarry.storage import new_location
+    location = new_location(spark, "test_models")
+    training_jobs.checkpoint_sink(spark, sf001, epochs=1, run_id="a", location=location)
+    training_jobs.checkpoint_sink(spark, sf001, epochs=1, run_id="b", location=location)
+    again = training_jobs.checkpoint_sink(spark, sf001, epochs=2, run_id="a", location=location)
+    assert {r.epoch for r in again.filter("kind = 'last'").collect()} == {1}
+    models = training_jobs.saved_models(spark, location)
+    assert models.filter("run_id = 'a'").count() == again.count()
+    assert models.filter("run_id = 'b'").count() > 0
