@@ -292,3 +292,19 @@ def genre_top_titles(ratings: DataFrame, movies: DataFrame, k: int = 3) -> DataF
 def genre_movies_titles(movies: DataFrame) -> DataFrame:
     """Distinct ``movie_id, title`` pairs."""
     return movies.select("movie_id", "title").distinct()
+
+
+def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``user_id, genre, n, share``: each user's ratings per genre and their share of all the user's ratings.
+
+    A rating counts under every genre of its movie; ratings of movies without a
+    movie line count only in the user's total. Ratings are first counted per user
+    and movie, so the join with genres sees one row per pair, and the per-user
+    totals are a separate map-side-combined aggregate.
+    """
+    pairs = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("k"))
+    per_genre = (pairs.join(movie_genres(movies), "movie_id")
+                 .groupBy("user_id", "genre").agg(F.sum("k").cast("bigint").alias("n")))
+    totals = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
+    return (per_genre.join(totals, "user_id")
+            .select("user_id", "genre", "n", (F.col("n") / F.col("total")).alias("share")))

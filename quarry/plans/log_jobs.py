@@ -51,8 +51,10 @@ def crawl_log_ingest(spark: SparkSession, data_dir: str, location: str | None =
     location = location or new_location(spark, "crawl_log")
     lines = log_lines(spark, data_dir).select(*[F.col(f.name).cast(f.dataType) for f in crawl.LOG_LINE_SCHEMA])
     crawl.parse_entries(lines).write.parquet(f"{location}/entries")
-    (crawl.malformed_flag(lines).groupBy("file_name")
-     .agg(F.count_if("malformed").alias("malformed"), F.count(F.lit(1)).alias("lines"))
+    # Malformed lines are the stored all-NULL rows; counting them reads two columns, not the log again.
+    stored = spark.read.schema(crawl.ENTRY_SCHEMA).parquet(f"{location}/entries")
+    (stored.groupBy("file_name")
+     .agg(F.count_if(F.col("debug_level").isNull()).alias("malformed"), F.count(F.lit(1)).alias("entries"))
      .coalesce(1).write.parquet(f"{location}/malformed_per_file"))
     return spark.read.schema(crawl.ENTRY_SCHEMA).parquet(f"{location}/entries")
 

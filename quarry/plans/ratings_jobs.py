@@ -316,3 +316,8 @@ def users_rated_all_intersect(spark: SparkSession, data_dir: str,
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ``user_id, movie_id`` pairs of the valid ratings."""
     return _ratings(spark, data_dir).select("user_id", "movie_id").distinct()
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's number and share of ratings per genre."""
+    return R.user_genre_affinity(_ratings(spark, data_dir), dat.parse_movies(movie_lines(spark, data_dir)))

@@ -212,3 +212,12 @@ DELIMITED_SCAN_SQL = DAT_INGEST_SQL
 USERS_RATED_ALL_INTERSECT_SQL = USERS_RATED_ALL_SQL
 
 DISTINCT_ROWS_SQL = f"WITH {VALID_RATINGS} SELECT DISTINCT user_id, movie_id FROM ratings"
+
+USER_GENRE_AFFINITY_SQL = f"""
+WITH {VALID_RATINGS}, {ALL_MOVIES},
+mg AS (SELECT DISTINCT movie_id, g AS genre FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS g
+                                                  FROM all_movies) WHERE g <> ''),
+t AS (SELECT user_id, count(*) AS total FROM ratings GROUP BY user_id),
+n AS (SELECT r.user_id, mg.genre, count(*) AS n FROM ratings r JOIN mg USING (movie_id) GROUP BY r.user_id, mg.genre)
+SELECT n.user_id, n.genre, n.n, n.n / t.total AS share FROM n JOIN t USING (user_id)
+"""

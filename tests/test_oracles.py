@@ -16,7 +16,8 @@ CASES = [
         "most_active_user", "top_five_star_user", "join_movie_ratings", "users_rated_all",
         "users_rated_at_least", "movie_pair_overlap", "movie_rating_stats", "genre_rating_stats",
         "user_activity_report", "posting_index", "index_lookup", "index_preview", "ratings_upsert",
-        "ratings_report", "genre_top_titles", "delimited_scan", "users_rated_all_intersect", "distinct_rows")],
+        "ratings_report", "genre_top_titles", "delimited_scan", "users_rated_all_intersect", "distinct_rows",
+        "user_genre_affinity")],
     (ratings_jobs.users_rated_all_indexed, ratings_sql.USERS_RATED_ALL_SQL),
     (ratings_jobs.posting_index_append, ratings_sql.POSTING_INDEX_SQL),
     (rating_streams.rating_stream_counts, ratings_sql.RATING_STREAM_COUNTS_SQL),
