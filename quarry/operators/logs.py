@@ -124,3 +124,22 @@ def stage_latency_stats(entries: DataFrame, accuracy: int = 10000) -> DataFrame:
                  F.max("ms").alias("max_ms"))
             .select("retrieval_stage", "timed_lines", "mean_ms", F.col("q")[0].alias("p50_ms"),
                     F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"), "max_ms"))
+
+
+def client_error_bursts(entries: DataFrame, minutes: int = 10, factor: float = 3.0, min_errors: int = 3) -> DataFrame:
+    """Windows in which a client's share of ERROR lines is at least ``factor`` times its overall share.
+
+    Lines are counted per client and tumbling event-time window (map-side
+    combined); a client's overall share is summed from its windows, so the raw
+    lines are aggregated once. Windows need at least ``min_errors`` errors.
+    """
+    per_window = (entries.filter(F.col("download_id").isNotNull() & F.col("timestamp").isNotNull())
+                  .groupBy(F.col("download_id").alias("client"), F.window("timestamp", f"{minutes} minutes").alias("w"))
+                  .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("debug_level") == "ERROR").alias("errors")))
+    per_client = per_window.groupBy("client").agg(
+        (F.sum("errors") / F.sum("lines")).alias("client_share"))
+    return (per_window.join(per_client, "client")
+            .withColumn("share", F.col("errors") / F.col("lines"))
+            .filter((F.col("errors") >= min_errors) & (F.col("share") >= F.lit(factor) * F.col("client_share")))
+            .select("client", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "lines", "errors", "share", "client_share"))

@@ -210,3 +210,14 @@ FROM r GROUP BY repo
 """
 
 LOG_SCAN_SQL = CRAWL_LOG_INGEST_SQL
+
+CLIENT_ERROR_BURSTS_SQL = f"""
+WITH {ENTRIES},
+w AS (SELECT download_id AS client, time_bucket(INTERVAL 10 MINUTE, timestamp, TIMESTAMP '1970-01-01') AS window_start,
+             count(*) AS lines, count(*) FILTER (WHERE debug_level = 'ERROR') AS errors
+      FROM entries WHERE download_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL),
+c AS (SELECT client, sum(errors) / sum(lines) AS client_share FROM w GROUP BY client)
+SELECT w.client, w.window_start, w.window_start + INTERVAL 10 MINUTE AS window_end, w.lines, w.errors,
+       w.errors / w.lines AS share, c.client_share
+FROM w JOIN c USING (client) WHERE w.errors >= 3 AND w.errors / w.lines >= 3.0 * c.client_share
+"""

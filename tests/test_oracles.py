@@ -26,7 +26,8 @@ CASES = [
         "extract_repo_names", "extract_repo_positional", "normalize_log_fields", "malformed_line_summary",
         "log_line_dedup", "client_repo_count", "client_repo_count_indexed", "client_repo_report",
         "repos_per_client", "client_repo_groups", "strict_log_report", "level_counts_by_client",
-        "stage_error_share", "client_sessions", "record_index", "record_index_lookup", "log_scan")],
+        "stage_error_share", "client_sessions", "record_index", "record_index_lookup", "log_scan",
+        "client_error_bursts")],
     *[(getattr(log_streams, n), getattr(log_sql, n.upper() + "_SQL")) for n in (
         "crawl_log_stream_ingest", "log_window_counts", "repo_first_seen")],
     *[(getattr(image_jobs, n), getattr(image_sql, n.upper() + "_SQL")) for n in (
