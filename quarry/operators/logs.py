@@ -126,7 +126,7 @@ def stage_latency_stats(entries: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"), "max_ms"))
 
 
-def client_error_bursts(entries: DataFrame, minutes: int = 10, factor: float = 3.0, min_errors: int = 3) -> DataFrame:
+def client_error_bursts(entries: DataFrame, minutes: int = 10, factor: float = 3.0, min_errors: int = 2) -> DataFrame:
     """Windows in which a client's share of ERROR lines is at least ``factor`` times its overall share.
 
     Lines are counted per client and tumbling event-time window (map-side

@@ -235,6 +235,6 @@ def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_error_bursts(spark: SparkSession, data_dir: str, minutes: int = 10, factor: float = 3.0,
-                        min_errors: int = 3) -> DataFrame:
+                        min_errors: int = 2) -> DataFrame:
     """Ten-minute windows where a client's share of ERROR lines is far above its own overall share."""
     return L.client_error_bursts(_entries(spark, data_dir), minutes, factor, min_errors)

@@ -219,5 +219,5 @@ w AS (SELECT download_id AS client, time_bucket(INTERVAL 10 MINUTE, timestamp, T
 c AS (SELECT client, sum(errors) / sum(lines) AS client_share FROM w GROUP BY client)
 SELECT w.client, w.window_start, w.window_start + INTERVAL 10 MINUTE AS window_end, w.lines, w.errors,
        w.errors / w.lines AS share, c.client_share
-FROM w JOIN c USING (client) WHERE w.errors >= 3 AND w.errors / w.lines >= 3.0 * c.client_share
+FROM w JOIN c USING (client) WHERE w.errors >= 2 AND w.errors / w.lines >= 3.0 * c.client_share
 """

@@ -167,3 +167,13 @@ def test_stage_latency_counts_and_percentiles(spark):
         assert r.timed_lines == len(values) and r.max_ms == values[-1]
         assert abs(r.mean_ms - sum(values) / len(values)) < 1e-9
         assert values[int(0.5 * len(values)) - 1] <= r.p50_ms <= values[int(0.5 * len(values)) + 1]
+
+
+def test_error_bursts_flag_only_hot_windows(spark):
+    # Made-up activity: client c1 logs steadily with rare errors, then a burst of errors.
+    base = dt.datetime(2030, 1, 1)
+    rows = [("f", i, "ERROR" if i % 40 == 0 else "INFO", base + dt.timedelta(minutes=i), "c1", "s.rb", "m")
+            for i in range(200)]
+    rows += [("f", 1000 + i, "ERROR", base + dt.timedelta(minutes=300, seconds=i), "c1", "s.rb", "m") for i in range(4)]
+    got = L.client_error_bursts(spark.createDataFrame(rows, crawl.ENTRY_SCHEMA)).collect()
+    assert [(str(r.window_start), r.lines, r.errors) for r in got] == [("2030-01-01 05:00:00", 4, 4)]
