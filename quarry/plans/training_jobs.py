@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import batching, model, training
-from quarry.plans.image_jobs import append_history, saved_model
+from quarry.plans.image_jobs import saved_model
 from quarry.sources.tables import read_table
 from quarry.storage import new_location
 
