@@ -34,13 +34,14 @@ def write_index(flat: DataFrame, key: str, location: str, n_buckets: int = DEFAU
     """Store ``flat`` as an index on ``key`` at ``location`` (a new folder); returns it.
 
     Rows are range-partitioned on ``(bucket, key, sort_cols)`` before writing, so a
-    bucket, and even a single hot key, is split over several write tasks.
+    bucket, and even a single hot key, is split over several write tasks; adaptive
+    execution picks the number of ranges from the data size.
     """
     spark = flat.sparkSession
     key_type = flat.schema[key].dataType.simpleString()
     with_bucket = flat.withColumn("bucket", _bucket(F.col(key), n_buckets))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (with_bucket.repartitionByRange(parts, "bucket", key, *sort_cols)
+    # No fixed partition count: adaptive execution sizes the range partitions from the data.
+    ordered = (with_bucket.repartitionByRange("bucket", key, *sort_cols)
                .sortWithinPartitions("bucket", key, *sort_cols))
     ordered.write.partitionBy("bucket").parquet(f"{location}/data")
     layout = {"key": key, "key_type": key_type, "n_buckets": n_buckets}
@@ -143,9 +144,8 @@ def append_postings(spark: SparkSession, location: str, ratings: DataFrame, batc
         seen = 0
     if seen:
         return False
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (flat.withColumn("bucket", _bucket(F.col("movie_id"), n))
-     .repartitionByRange(parts, "bucket", "movie_id", "user_id")
+     .repartitionByRange("bucket", "movie_id", "user_id")
      .sortWithinPartitions("bucket", "movie_id", "user_id")
      .write.mode("append").partitionBy("bucket").parquet(f"{location}/data"))
     spark.createDataFrame([(batch_name, fp)], "batch STRING, fingerprint STRING").coalesce(1) \
