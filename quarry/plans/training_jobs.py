@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -146,13 +147,19 @@ def experiment_grid(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-
     test = training.training_rows(feats, "test").persist()
     staged = training.stage_batches(spark, train, epochs, seed, batch_size, f"{location}/batches")
     writer = training.BackgroundAppends()
+
+    def run_one(run: str, opt_name: str, all_layers: bool) -> None:
+        def record(r: training.EpochResult):
+            writer.append(spark.createDataFrame([(run, r.epoch, r.train_loss, r.test_loss, r.test_accuracy)],
+                                                "run STRING, " + HISTORY_SCHEMA), f"{location}/history")
+        training.fit(spark, train, layers, training.optimizer(opt_name), epochs, seed, batch_size,
+                     test=test, update_frozen=all_layers, staged=staged, on_epoch=record)
+
     try:
-        for run, opt_name, all_layers in GRID:
-            def record(r: training.EpochResult, run=run):
-                writer.append(spark.createDataFrame([(run, r.epoch, r.train_loss, r.test_loss, r.test_accuracy)],
-                                                    "run STRING, " + HISTORY_SCHEMA), f"{location}/history")
-            training.fit(spark, train, layers, training.optimizer(opt_name), epochs, seed, batch_size,
-                         test=test, update_frozen=all_layers, staged=staged, on_epoch=record)
+        # The runs are independent and each step is a small job, so their jobs are interleaved.
+        with ThreadPoolExecutor(max_workers=len(GRID)) as pool:
+            for f in [pool.submit(run_one, *g) for g in GRID]:
+                f.result()
     finally:
         writer.close()
         train.unpersist()
