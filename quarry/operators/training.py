@@ -96,6 +96,10 @@ def _compact(df: DataFrame, rows: int, order: list[str]) -> DataFrame:
     return spread.sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# Largest epoch assignment (three integers per row) that is broadcast to the training rows.
+BROADCAST_ASSIGNMENT_ROWS = 1_000_000
+
+
 def stage_batches(spark: SparkSession, train: DataFrame, epochs: int, seed: int, batch_size: int,
                   location: str | None = None) -> DataFrame:
     """Writes every epoch's batch assignment ``epoch, id, batch_id``, partitioned by epoch.
@@ -183,7 +187,11 @@ def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs:
             # The epoch's assignment joined to the training rows, kept in memory for its steps;
             # the epoch folder is pruned by a predicate that compiles once for all epochs.
             this_epoch = F.array_contains(F.array(F.lit(epoch)), F.col("epoch"))
-            cached = _compact(staged.filter(this_epoch).join(train, "id"), cached_rows, ["epoch", "batch_id"])
+            assignment = staged.filter(this_epoch)
+            if cached_rows <= BROADCAST_ASSIGNMENT_ROWS:
+                # Counted above: the epoch's (epoch, id, batch) rows are small enough to broadcast.
+                assignment = F.broadcast(assignment)
+            cached = _compact(assignment.join(train, "id"), cached_rows, ["epoch", "batch_id"])
             losses = []
             for b in range(n_batches):
                 grads, loss, n = gradient_sums(_batch_rows(cached, epoch, b, cached_rows), layers)
