@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,20 +50,31 @@ def shuffled_batches(rows: DataFrame, epochs: int = 50, seed: int = 123, batch_s
                            (F.col("pos") % batch_size).cast("int").alias("pos_in_batch"))
 
 
-def ordered_positions(rows: DataFrame, key: str = "id", buckets: int = 64) -> DataFrame:
+# Rows per bucket aimed at when numbering rows in key order, and the most buckets used.
+ROWS_PER_BUCKET = 200_000
+MAX_BUCKETS = 4096
+
+
+def ordered_positions(rows: DataFrame, key: str = "id") -> DataFrame:
     """Adds ``pos``, the 0-based place of each row in ascending ``key`` order.
 
-    Bucket bounds are approximate quantiles of the key (``buckets - 1`` numbers on
-    the driver); the positions themselves are exact.
+    Bucket bounds are approximate quantiles of the key, as many as the row count
+    needs (at most ``MAX_BUCKETS - 1`` numbers reach the driver); rows find their
+    bucket by binary search. The positions themselves are exact.
     """
+    n = rows.count()
+    buckets = int(min(MAX_BUCKETS, max(1, -(-n // ROWS_PER_BUCKET))))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(rows.approxQuantile(key, probs, 0.001))) if buckets > 1 else []
+    bounds = sorted(set(rows.approxQuantile(key, probs, 1.0 / (4 * buckets)))) if probs else []
     if bounds:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b < F.col(key)))
+        splits = [float("-inf"), *bounds, float("inf")]
+        keyed = rows.withColumn("_k", F.col(key).cast("double"))
+        keyed = Bucketizer(splits=splits, inputCol="_k", outputCol="_g_b").transform(keyed).drop("_k")
+        bucket = F.col("_g_b")
     else:
-        bucket = F.lit(0)
-    return number_rows(rows.withColumn("_g", F.lit(0)), ["_g"], bucket, [key]).drop("_g")
+        keyed, bucket = rows, F.lit(0)
+    numbered = number_rows(keyed.withColumn("_g", F.lit(0)), ["_g"], bucket, [key])
+    return numbered.drop("_g", "_g_b")
 
 
 def ordered_batches(rows: DataFrame, batch_size: int = 100) -> DataFrame:

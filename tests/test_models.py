@@ -178,3 +178,10 @@ def test_histograms_cover_every_weight(spark, bins):
     df = spark.createDataFrame(rows, "run_id STRING, layer INT, out_idx INT, weights ARRAY<DOUBLE>, bias DOUBLE, trainable BOOLEAN")
     h = evaluation.parameter_histograms(df, bins).collect()
     assert len(h) == bins and sum(r.n for r in h) == 6 and h[-1].n >= 1
+
+
+def test_ordered_positions_with_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(batching, "ROWS_PER_BUCKET", 37)
+    ids = spark.range(0, 3000).selectExpr("id * 7 % 3001 AS id").repartition(9)
+    got = sorted((r.id, r.pos) for r in batching.ordered_positions(ids).collect())
+    assert [p for _, p in got] == list(range(3000))
