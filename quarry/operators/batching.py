@@ -8,6 +8,7 @@ offsets. A row's position is its bucket's offset plus its place in the bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.draws import draw
 
-SHUFFLE_BUCKET_BITS = 10
+# Rows per bucket aimed at when numbering rows, and the most buckets of an ordered numbering.
+ROWS_PER_BUCKET = 200_000
+MAX_BUCKETS = 4096
 
 
 def number_rows(df: DataFrame, groups: Sequence[str], bucket: Column, order: Sequence[str]) -> DataFrame:
@@ -39,22 +42,20 @@ def shuffled_batches(rows: DataFrame, epochs: int = 50, seed: int = 123, batch_s
     """``epoch, id, batch_id, pos_in_batch`` for every epoch and row.
 
     Each epoch orders the rows by the hashed draw of ``seed:epoch:shuffle:id``,
-    ties by id. The draws are uniform, so their top bits give evenly filled buckets.
+    ties by id. The draws are uniform, so their top bits give evenly filled buckets;
+    the number of bits grows with the row count.
     """
+    # Enough buckets per epoch for about ROWS_PER_BUCKET rows each (2^bits of them).
+    bits = min(16, max(0, math.ceil(math.log2(max(1.0, rows.count() / ROWS_PER_BUCKET)))))
     per_epoch = rows.select("id", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))
     keyed = per_epoch.withColumn("_key", draw(seed, F.col("epoch"), "shuffle", F.col("id")))
-    bucket = F.shiftright(F.col("_key"), 32 - SHUFFLE_BUCKET_BITS)
+    bucket = F.shiftright(F.col("_key"), 32 - bits)
     numbered = number_rows(keyed, ["epoch"], bucket, ["_key", "id"])
     return numbered.select(F.col("epoch").cast("int"), "id",
                            F.floor(F.col("pos") / batch_size).cast("int").alias("batch_id"),
                            (F.col("pos") % batch_size).cast("int").alias("pos_in_batch"))
 
 
-# Rows per bucket aimed at when numbering rows in key order, and the most buckets used.
-ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 4096
-
-
 def ordered_positions(rows: DataFrame, key: str = "id") -> DataFrame:
     """Adds ``pos``, the 0-based place of each row in ascending ``key`` order.
 

@@ -185,3 +185,12 @@ def test_ordered_positions_with_many_buckets(spark, monkeypatch):
     ids = spark.range(0, 3000).selectExpr("id * 7 % 3001 AS id").repartition(9)
     got = sorted((r.id, r.pos) for r in batching.ordered_positions(ids).collect())
     assert [p for _, p in got] == list(range(3000))
+
+
+def test_shuffled_batches_with_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(batching, "ROWS_PER_BUCKET", 50)
+    ids = spark.range(0, 2000)
+    a = sorted(batching.shuffled_batches(ids, 2, 123, 128).collect())
+    monkeypatch.setattr(batching, "ROWS_PER_BUCKET", 10_000_000)
+    b = sorted(batching.shuffled_batches(ids, 2, 123, 128).collect())
+    assert a == b
