@@ -12,7 +12,7 @@ from quarry.storage import new_location
 from quarry.streaming.common import current_result, run_to_end, start_update_stream
 
 
-def log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 100) -> DataFrame:
     """Raw log lines of the Parquet files named like ``pattern`` arriving in ``folder``."""
     return (spark.readStream.schema(crawl.LOG_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .option("pathGlobFilter", pattern).parquet(folder))

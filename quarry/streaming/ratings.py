@@ -21,7 +21,7 @@ def movie_totals(ratings: DataFrame) -> DataFrame:
 
 
 def rating_stream_counts(spark: SparkSession, data_dir: str, location: str | None = None,
-                         files_per_batch: int = 1, folder: str | None = None,
+                         files_per_batch: int = 100, folder: str | None = None,
                          pattern: str = "rating_lines.parquet") -> DataFrame:
     """Running per-movie totals of valid ratings as rating-line files arrive in ``folder``.
 
