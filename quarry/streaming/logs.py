@@ -55,20 +55,29 @@ def crawl_log_stream_ingest(spark: SparkSession, data_dir: str, location: str |
     return read_ingested(spark, location)
 
 
-def window_counts(entries: DataFrame, minutes: int = 10) -> DataFrame:
-    """Lines per event-time window, client and level; every row counts however late it is."""
+def window_counts(entries: DataFrame, minutes: int = 10, watermark: str | None = None) -> DataFrame:
+    """Lines per event-time window, client and level.
+
+    Without ``watermark`` every row counts however late it arrives, so every
+    window's count stays in the stream's state. With a watermark such as
+    ``"2 days"``, windows older than it are finalised and dropped from the state,
+    and rows arriving later than that are ignored.
+    """
     w = F.window("timestamp", f"{minutes} minutes")
+    if watermark is not None:
+        entries = entries.withWatermark("timestamp", watermark)
     return (entries.filter(F.col("timestamp").isNotNull())
             .groupBy(w.alias("w"), "download_id", "debug_level").agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "download_id", "debug_level", "n"))
 
 
-def log_window_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def log_window_counts(spark: SparkSession, data_dir: str, location: str | None = None,
+                      watermark: str | None = None) -> DataFrame:
     """Streaming count of log lines per client and level in ten-minute windows."""
     location = location or new_location(spark, "log_window_counts")
     entries = crawl.parse_entries(log_stream(spark, data_dir, "crawl_log.parquet"))
-    run_to_end(start_update_stream(window_counts(entries), location))
+    run_to_end(start_update_stream(window_counts(entries, watermark=watermark), location))
     return current_result(spark, location, ["window_start", "download_id", "debug_level"]).select(
         "window_start", "window_end", "download_id", "debug_level", "n")
 
