@@ -40,8 +40,9 @@ def _repo_from_url(rest: Column, marker: str) -> Column:
 
 
 def _repo_after_word(rest: Column, first_word_fallback: bool) -> Column:
-    # Words on single spaces, trailing empty words dropped.
-    words = F.split(F.regexp_replace(rest, " +\\z", ""), " ")
+    # Words on single spaces, trailing empty words dropped; a text of spaces has no words.
+    trimmed = F.regexp_replace(rest, " +\\z", "")
+    words = F.when(trimmed != "", F.split(trimmed, " "))
     pos = F.array_position(words, "Repo")
     # array_position is one-based, so it is the zero-based index of the next word;
     # 0 (absent) selects the first word.
@@ -74,7 +75,8 @@ def with_repo_name(df: DataFrame, rest: str = "rest", out: str = "repo", marker:
     staged = df.withColumns({
         "_has": r.contains(marker),
         "_parts": parts,
-        "_words": F.split(F.regexp_replace(r, " +\\z", ""), " "),
+        "_words": F.when(F.regexp_replace(r, " +\\z", "") != "",
+                         F.split(F.regexp_replace(r, " +\\z", ""), " ")),
     })
     later = F.slice("_parts", 2, F.greatest(F.size("_parts") - 1, F.lit(1)))
     staged = staged.withColumn("_after", F.when(F.col("_has") & F.exists(later, lambda p: p != ""),
