@@ -31,7 +31,9 @@ pieces AS (
 # Instant of `yyyy-MM-ddTHH:mm:ss` plus `Z`, `+HH:MM`, `+HHMM` or `+HH`; NULL when malformed.
 _TS = """CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)')
   AND (substr({t}, 20) = 'Z' OR (CAST(substr({t}, 21, 2) AS INT) <= 18
-       AND coalesce(TRY_CAST(right(replace(substr({t}, 23), ':', ''), 2) AS INT), 0) <= 59))
+       AND coalesce(TRY_CAST(right(replace(substr({t}, 23), ':', ''), 2) AS INT), 0) <= 59
+       AND CAST(substr({t}, 21, 2) AS INT) * 60
+           + coalesce(TRY_CAST(right(replace(substr({t}, 23), ':', ''), 2) AS INT), 0) <= 1080))
   THEN try_strptime(substr({t}, 1, 19), '%Y-%m-%dT%H:%M:%S')
        - (CASE WHEN substr({t}, 20) = 'Z' THEN 0
                ELSE (CASE WHEN substr({t}, 20, 1) = '-' THEN -1 ELSE 1 END)
