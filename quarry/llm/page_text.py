@@ -5,7 +5,8 @@ host each of them occurs. Subtrees that recur are the site's template and are de
 Elements that are never article text by their very kind or name (menus, footers, forms,
 adverts, reader comments, ...) go as well, so that a site with few pages comes out clean too.
 
-Paragraphs and headings of an article always stay, even when many articles share them.
+Where a page marks its article, the article's paragraphs and headings always stay, even when
+many articles share them.
 """
 
 from __future__ import annotations
