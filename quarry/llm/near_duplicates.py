@@ -34,6 +34,8 @@ BANDS, BAND_ROWS = 32, 4
 #: From this size on, one hash order gives all minima; below it, each minimum has an order of its own.
 LARGE = 512
 FRAGMENTS = 8
+#: Fine fragments for the bound on a pair's overlap.
+BINS = 64
 _ORDERS = mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -138,20 +140,32 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 
 
 def _across(texts: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ``texts`` (``id``, ``component``) of different components that may link, by the prefix rule."""
+    """Pairs of ``texts`` (``id``, ``component``) of different components that may link.
+
+    Found by the prefix rule, then held against a bound on their overlap: in each of ``BINS``
+    fine fragments they share at most the smaller of their numbers of shingles that other
+    texts have too.
+    """
     rows = segments.join(texts, "id").select("id", "component", "n", F.explode("hashes").alias("shingle"))
     by_component = rows.groupBy("shingle", "component").agg(F.count("*").alias("count"))
     shingles = by_component.groupBy("shingle").agg(F.sum("count").alias("texts"), F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("components"))
+    counted = rows.join(shingles, "shingle")
     place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle")) - 1
+    bins = counted.where("texts > 1").groupBy("id", F.pmod("shingle", F.lit(BINS)).cast("int").alias("bin")).agg(F.count("*").cast("int").alias("count"))
+    filled = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
+    shared = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda k: F.coalesce(F.try_element_at("filled", k), F.lit(0)))
+    profiles = bins.groupBy("id").agg(filled.alias("filled")).select("id", shared.alias("shared"))
     prefix = (
-        rows.join(shingles, "shingle")
-        .withColumn("left_over", F.col("n") - place)
+        counted.withColumn("left_over", F.col("n") - place)
         .where(F.expr(f"components > 1 and 100 * left_over >= {percent} * n"))
-        .select("shingle", "id", "component", "n", "left_over", F.col("most.component").alias("main"))
+        .join(profiles, "id")
+        .select("shingle", "id", "component", "n", "left_over", "shared", F.col("most.component").alias("main"))
     )
     # a list's largest component is met only by the list's other texts
     x, y = prefix.where("component <> main").alias("x"), prefix.alias("y")
-    enough = f"x.component <> y.component and {100 + percent} * least(x.left_over, y.left_over) >= {percent} * (x.n + y.n)"
+    needed = f"{percent} * (x.n + y.n)"
+    most = "aggregate(zip_with(x.shared, y.shared, (p, q) -> least(p, q)), 0L, (total, k) -> total + k)"
+    enough = f"x.component <> y.component and {100 + percent} * least(x.left_over, y.left_over) >= {needed} and {100 + percent} * {most} >= {needed}"
     return x.join(y, F.expr(f"x.shingle = y.shingle and {enough}")).select(F.expr("least(x.id, y.id) as a"), F.expr("greatest(x.id, y.id) as b")).distinct()
 
 
