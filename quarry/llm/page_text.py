@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import re
 from hashlib import blake2b
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import identified
+from quarry.llm.tables import identified, stored
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -44,53 +44,75 @@ CONTAINERS = BLOCKS - {"body", "html", "article", "main"}
 RUNNING_TEXT = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split())
 
 
-class _Page(HTMLParser):
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Elements whose content isn't markup.
+RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
+
+
+class _Page:
     """Text blocks of a page, each with the subtrees that hold it."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool, bool, int]] = []  # tag, place in parts, dropped, in an article, number
         self.parts: list[str] = []
         self.subtrees: dict[int, int] = {}  # element's number: hash
         self.blocks: list[tuple[list[str], tuple[int, ...], bool]] = []
         self.has_article = False
         self.fresh = True
-        self.count = 0
-        self.feed(html)
-        self.close()
+        self.count = at = 0
+        while found := TAG.search(html, at):
+            self._data(html[at : found.start()])
+            at = found.end()
+            if found[2]:
+                tag = found[2].lower()
+                if found[1]:
+                    self._close(tag)
+                else:
+                    self._start(tag, found[3])
+                    if tag in RAW:
+                        end = re.compile(f"</{tag}", re.I).search(html, at)
+                        at = end.start() if end else len(html)
+        self._data(html[at:])
         self._end(0)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] in CLOSES.get(tag, ()):
                 self._end(k)
                 break
-            if self.open[k][0] in CONTAINERS - {"p"}:
+            if self.open[k][0] in CONTAINERS and self.open[k][0] != "p":
                 break
         self.fresh |= tag in BLOCKS
         self.parts.append(f"<{tag}>")
         if tag in VOID:
             if tag == "br":
-                self.handle_data(" ")
+                self._data(" ")
             return
         dropped, inside = self.open[-1][2:4] if self.open else (False, False)
-        given = dict(attrs)
+        given = {name.lower(): "".join(values).lower() for name, *values in NAMES.findall(attributes)} if "=" in attributes else {}
         if tag not in ("html", "body"):
-            names = set(re.split("[^a-z]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower()))
+            names = set(re.split("[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}")) if given else frozenset()
             dropped |= tag in DROPPED or bool(names & DROPPED_NAMES) or not inside and (tag == "header" or bool(names & OUTER_NAMES))
         if (tag in ARTICLES or given.get("role") == "main") and not dropped:
             inside = self.has_article = True
         self.count += 1
         self.open.append((tag, len(self.parts) - 1, dropped, inside, self.count))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         self.fresh |= tag in BLOCKS
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 self._end(k)
                 break
 
-    def handle_data(self, data: str) -> None:
+    def _data(self, data: str) -> None:
+        if not data:
+            return
         self.parts.append(data)
         dropped, inside = self.open[-1][2:4] if self.open else (False, False)
         if dropped:
@@ -98,23 +120,25 @@ class _Page(HTMLParser):
         if self.fresh or not self.blocks:
             self.blocks.append(([], tuple(x[4] for x in self.open), inside))
             self.fresh = False
-        self.blocks[-1][0].append(data)
+        self.blocks[-1][0].append(unescape(data) if "&" in data else data)
 
     def _end(self, at: int) -> None:
         """Close the open elements from place ``at`` on."""
         for tag, start, _, inside, number in reversed(self.open[at:]):
             if tag in CONTAINERS and not (inside and tag in RUNNING_TEXT):
-                self.subtrees[number] = int.from_bytes(blake2b("".join(self.parts[start:]).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+                self.subtrees[number] = _hash("".join(self.parts[start:]))
             self.fresh |= tag in BLOCKS
         del self.open[at:]
 
-    def text(self, template: frozenset[int] = frozenset()) -> str:
-        """The article's blocks that no subtree in ``template`` holds, one per line; without an article, the page's."""
-        lines = []
+    def lines(self) -> list[tuple[str, list[int]]]:
+        """The article's blocks, without an article the page's, and the hashes of the subtrees that hold each."""
+        found = []
         for words, holders, inside in self.blocks:
-            if (inside or not self.has_article) and not any(self.subtrees.get(h) in template for h in holders):
-                lines.append(" ".join("".join(words).split()))
-        return "\n".join(filter(None, lines))
+            if inside or not self.has_article:
+                line = " ".join("".join(words).split())
+                if line:
+                    found.append((line, [self.subtrees[h] for h in holders if h in self.subtrees]))
+        return found
 
 
 def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", min_pages: int = 8) -> DataFrame:
@@ -126,30 +150,31 @@ def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
     without article text, or with a null html, has an empty text. Pages without a host share
     an empty one. Every row gives one row; other columns are left out.
     """
+    block = pa.struct([("text", pa.string()), ("holders", pa.list_(pa.int64()))])
+    parsed_type = pa.struct([("content", pa.int64()), ("subtrees", pa.list_(pa.int64())), ("blocks", pa.list_(block))])
 
-    @F.arrow_udf("struct<content: bigint, subtrees: array<bigint>>")
-    def hashed(pages: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<content: bigint, subtrees: array<bigint>, blocks: array<struct<text: string, holders: array<bigint>>>>")
+    def parsed(pages: pa.Array) -> pa.Array:
         found = []
-        for page in pages:
-            parsed = _Page(page.as_py() or "")
-            content = int.from_bytes(blake2b(parsed.text().encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-            found.append({"content": content, "subtrees": list(set(parsed.subtrees.values()))})
-        return pa.array(found, pa.struct([("content", pa.int64()), ("subtrees", pa.list_(pa.int64()))]))
+        for value in pages:
+            page = _Page(value.as_py() or "")
+            lines = page.lines()
+            content = _hash("\n".join(line for line, _ in lines))
+            found.append({"content": content, "subtrees": list(set(page.subtrees.values())), "blocks": [{"text": t, "holders": h} for t, h in lines]})
+        return pa.array(found, parsed_type)
 
-    @F.arrow_udf("string")
-    def cleaned(pages: pa.Array, templates: pa.Array) -> pa.Array:
-        return pa.array([_Page(p.as_py() or "").text(frozenset(t.as_py() or ())) for p, t in zip(pages, templates, strict=True)], pa.string())
-
-    source = identified(pages)
     host = F.lower(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
-    subtrees = source.select("_row", host.alias("host"), hashed(html).alias("h")).select("_row", "host", "h.content", F.explode("h.subtrees").alias("subtree"))
+    source = identified(pages).select("_row", F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), parsed(html).alias("p"))
+    read = stored(source.select("_row", "key", "url", "host", "p.*"), "pages")
+    subtrees = read.select("_row", "host", "content", F.explode("subtrees").alias("subtree"))
     template = (
         subtrees.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     )
+    # only pages with a subtree that holds text have to look up their templates
+    held = F.exists("blocks", lambda b: F.size(b["holders"]) > 0)
     own = subtrees.join(template, ["host", "subtree"]).groupBy("_row").agg(F.collect_list("subtree").alias("template"))
-    return (
-        source.select("_row", F.col(key), F.col(url), F.col(html).alias("_html"))
-        .join(own, "_row", "left")
-        .select(key, url, cleaned("_html", "template").alias("text"))
-        .withColumn("n_chars", F.length("text").cast("long"))
-    )
+    looked_up = read.where(held).join(own, "_row", "left").withColumn("template", F.coalesce("template", F.array().cast("array<bigint>")))
+    left = looked_up.withColumn("blocks", F.filter("blocks", lambda b: ~F.arrays_overlap(b["holders"], F.col("template"))))
+    texts = read.where(~held).select("key", "url", "blocks").unionByName(left.select("key", "url", "blocks"))
+    text = F.array_join(F.col("blocks.text"), "\n")
+    return texts.select(F.col("key").alias(key), F.col("url").alias(url), text.alias("text"), F.length(text).cast("long").alias("n_chars"))
