@@ -17,6 +17,9 @@ DECIMAL_INT = r"\A[ \t]*([+-]?[0-9]+)[ \t]*\z"
 # The separator of the `::` files, taken literally (it has no regex meaning).
 DAT_SEPARATOR = "::"
 
+# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 # Log grammar: `LEVEL, TIMESTAMP, CLIENT -- STAGE: MESSAGE`.
 LOG_HEAD_SEPARATOR = ", | -- "
 LOG_STAGE_SEPARATOR = ": "
@@ -42,8 +45,9 @@ def field(parts: Column, i: int) -> Column:
 
 
 def epoch_seconds_ts(c: Column) -> Column:
-    """Instant of an integer epoch-seconds text, NULL when it is not an integer."""
-    return F.timestamp_seconds(decimal_int(c))
+    """Instant of an integer epoch-seconds text, NULL when it is not an integer or outside years 1 to 9999."""
+    seconds = decimal_int(c)
+    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
 
 
 def log_head_parts(value: Column) -> Column:

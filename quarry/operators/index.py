@@ -17,18 +17,26 @@ INT and of a BIGINT differ.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 64
+MERGE_SCHEMA = "batch STRING, fingerprint STRING, merge_id STRING"
 
 
 def _bucket(key, n_buckets: int):
     return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
 
+def _tagged(flat: DataFrame, key: str, n_buckets: int, merge_id: str | None) -> DataFrame:
+    """Rows as they are stored: with the increment they came in (NULL: the first build) and their bucket."""
+    return flat.withColumn("merge_id", F.lit(merge_id).cast("string")).withColumn("bucket", _bucket(F.col(key), n_buckets))
+
+
 def write_index(flat: DataFrame, key: str, location: str, n_buckets: int = DEFAULT_BUCKETS,
                 sort_cols: Sequence[str] = ()) -> str:
     """Store ``flat`` as an index on ``key`` at ``location`` (a new folder); returns it.
@@ -39,12 +47,13 @@ def write_index(flat: DataFrame, key: str, location: str, n_buckets: int = DEFAU
     """
     spark = flat.sparkSession
     key_type = flat.schema[key].dataType.simpleString()
-    with_bucket = flat.withColumn("bucket", _bucket(F.col(key), n_buckets))
+    with_bucket = _tagged(flat, key, n_buckets, None)
     # No fixed partition count: adaptive execution sizes the range partitions from the data.
     ordered = (with_bucket.repartitionByRange("bucket", key, *sort_cols)
                .sortWithinPartitions("bucket", key, *sort_cols))
     ordered.write.partitionBy("bucket").parquet(f"{location}/data")
-    layout = {"key": key, "key_type": key_type, "n_buckets": n_buckets}
+    layout = {"key": key, "key_type": key_type, "n_buckets": n_buckets, "schema": with_bucket.schema.jsonValue()}
+    spark.createDataFrame([], MERGE_SCHEMA).write.json(f"{location}/merged")
     spark.createDataFrame([(json.dumps(layout),)], "layout STRING").coalesce(1).write.text(f"{location}/layout")
     return location
 
@@ -54,8 +63,20 @@ def read_layout(spark: SparkSession, location: str) -> dict:
 
 
 def read_index(spark: SparkSession, location: str) -> DataFrame:
-    """All flat rows of a stored index, with its ``bucket`` column."""
-    return spark.read.parquet(f"{location}/data")
+    """All flat rows of a stored index, with its ``bucket`` column.
+
+    Rows of an increment count only once its merge is recorded, so a merge that
+    broke off leaves nothing to see.
+    """
+    schema = T.StructType.fromJson(read_layout(spark, location)["schema"])
+    merges = [m["merge_id"] for m in _merges(spark, location).select("merge_id").collect()]
+    rows = spark.read.schema(schema).parquet(f"{location}/data")
+    return rows.filter(F.col("merge_id").isNull() | F.col("merge_id").isin(merges)).drop("merge_id")
+
+
+def _merges(spark: SparkSession, location: str) -> DataFrame:
+    """The index's merge log: one row per merged increment."""
+    return spark.read.schema(MERGE_SCHEMA).json(f"{location}/merged")
 
 
 def lookup(spark: SparkSession, location: str, keys: Sequence) -> DataFrame:
@@ -127,29 +148,23 @@ def append_postings(spark: SparkSession, location: str, ratings: DataFrame, batc
 
     New flat rows are appended to the bucket folders of the movies they name; no
     other bucket is touched. Each merged increment is recorded in the index's merge
-    log by name and content fingerprint, and merging one a second time does
-    nothing. Returns whether rows were added.
+    log by name and content fingerprint. Merging the same content under the same
+    name again does nothing; new content under a used name is merged, and so is
+    equal content under a new name. Returns whether rows were added.
     """
     layout = read_layout(spark, location)
     n = layout["n_buckets"]
     flat = ratings.select("movie_id", "user_id")
     fp = _fingerprint(flat)
-    log_path = f"{location}/merged"
-    try:
-        seen = spark.read.json(log_path).filter(
-            (F.col("batch") == batch_name) | (F.col("fingerprint") == fp)).limit(1).count()
-    except Exception as exc:  # no merge recorded yet
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        seen = 0
-    if seen:
+    if _merges(spark, location).filter((F.col("batch") == batch_name) & (F.col("fingerprint") == fp)).limit(1).count():
         return False
-    (flat.withColumn("bucket", _bucket(F.col("movie_id"), n))
+    merge_id = uuid.uuid4().hex
+    (_tagged(flat, "movie_id", n, merge_id)
      .repartitionByRange("bucket", "movie_id", "user_id")
      .sortWithinPartitions("bucket", "movie_id", "user_id")
      .write.mode("append").partitionBy("bucket").parquet(f"{location}/data"))
-    spark.createDataFrame([(batch_name, fp)], "batch STRING, fingerprint STRING").coalesce(1) \
-        .write.mode("append").json(log_path)
+    spark.createDataFrame([(batch_name, fp, merge_id)], MERGE_SCHEMA).coalesce(1) \
+        .write.mode("append").json(f"{location}/merged")
     return True
 
 

@@ -15,9 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lists of movie ids are encoded as bits of one BIGINT per user.
-MAX_MASK_MOVIES = 63
-
 
 def _ids(movie_ids: Sequence[int]) -> list[int]:
     ids = sorted({int(m) for m in movie_ids})
@@ -27,7 +24,7 @@ def _ids(movie_ids: Sequence[int]) -> list[int]:
 
 
 def genre_movies(movies: DataFrame, genre: str = "Comedy", match: str = "exact") -> DataFrame:
-    """Distinct ``movie_id, title`` of one genre.
+    """``movie_id, title`` of one genre, a row for each of ``movies``.
 
     ``match="exact"`` compares the whole genres field; ``match="any"`` looks for the
     genre among its ``|``-separated pieces. Case and blanks matter in both.
@@ -38,7 +35,7 @@ def genre_movies(movies: DataFrame, genre: str = "Comedy", match: str = "exact")
         cond = F.array_contains(F.split("genres", r"\|"), genre)
     else:
         raise ValueError(f"unknown match mode {match!r}")
-    return movies.filter(cond).select("movie_id", "title").distinct()
+    return movies.filter(cond).select("movie_id", "title")
 
 
 def genre_movie_count(movies: DataFrame, genre: str = "Comedy") -> DataFrame:
@@ -69,13 +66,13 @@ def _per_movie(ratings: DataFrame) -> DataFrame:
         F.sum("rating").alias("score"), F.count(F.lit(1)).alias("n"))
 
 
-def rating_sum_by_title(ratings: DataFrame, movies: DataFrame, genre: str = "Comedy") -> DataFrame:
+def rating_sum_by_title(ratings: DataFrame, movies: DataFrame, genre: str = "Comedy", match: str = "exact") -> DataFrame:
     """``title, score, n``: sum and number of ratings per title of a genre's movies.
 
     Movies sharing a title add into one row. Ratings are totalled per movie first,
     so the join with movies handles one row per movie instead of every rating.
     """
-    gm = genre_movies(movies, genre)
+    gm = genre_movies(movies, genre, match)
     return (
         _per_movie(ratings).join(gm, "movie_id")
         .groupBy("title").agg(F.sum("score").cast("bigint").alias("score"), F.sum("n").cast("bigint").alias("n"))
@@ -88,15 +85,17 @@ def with_place(top: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def top_title_in_genre(ratings: DataFrame, movies: DataFrame, genre: str = "Comedy",
-                       metric: str = "sum", k: int = 1) -> DataFrame:
+                       metric: str = "sum", k: int = 1, match: str = "exact") -> DataFrame:
     """``place, title, score``: the k titles of a genre with the largest score.
 
+    ``match`` is that of :func:`genre_movies`.
+
     ``metric="sum"`` scores a title by the sum of its rating values, ``"count"`` by
     the number of its ratings. Ties go to the smaller title by code points.
     """
     if metric not in ("sum", "count"):
         raise ValueError(f"unknown metric {metric!r}")
-    scored = rating_sum_by_title(ratings, movies, genre)
+    scored = rating_sum_by_title(ratings, movies, genre, match)
     scored = scored.select("title", F.col("score" if metric == "sum" else "n").alias("score"))
     order = [F.desc("score"), F.asc("title")]
     top = scored.orderBy(*order).limit(k)
@@ -139,24 +138,13 @@ def distinct_movie_count(ratings: DataFrame) -> DataFrame:
     return ratings.agg(F.count_distinct("movie_id").alias("movies"))
 
 
-def listed_movie_masks(ratings: DataFrame, movie_ids: Sequence[int]) -> DataFrame:
-    """``user_id, mask``: bit i is set when the user rated the i-th listed movie (ids sorted).
+def listed_movies_rated(ratings: DataFrame, movie_ids: Sequence[int]) -> DataFrame:
+    """``user_id, rated``: which of the listed movies each user rated, ascending.
 
-    One shuffle with map-side combining; the state per user is one BIGINT however
-    many times the user rated the listed movies.
+    One shuffle with map-side combining; a user's array is no longer than the list.
     """
-    ids = _ids(movie_ids)
-    if len(ids) > MAX_MASK_MOVIES:
-        raise ValueError(f"at most {MAX_MASK_MOVIES} movies can be listed")
-    pos = F.array_position(F.array(*[F.lit(i).cast("bigint") for i in ids]), F.col("movie_id"))
-    # Powers of two up to 2^62 are exact as doubles.
-    bit = F.pow(F.lit(2), pos - 1).cast("bigint")
-    return (ratings.filter(F.col("movie_id").isin(ids))
-            .groupBy("user_id").agg(F.bit_or(bit).alias("mask")))
-
-
-def _full_mask(n: int) -> int:
-    return (1 << n) - 1
+    return (ratings.filter(F.col("movie_id").isin(_ids(movie_ids)))
+            .groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("rated")))
 
 
 def users_rated_all(ratings: DataFrame, movie_ids: Sequence[int] = (2858, 356, 2329)) -> DataFrame:
@@ -164,13 +152,7 @@ def users_rated_all(ratings: DataFrame, movie_ids: Sequence[int] = (2858, 356, 2
 
     Several ratings of one movie count once; repeats in the list count once.
     """
-    ids = _ids(movie_ids)
-    if len(ids) <= MAX_MASK_MOVIES:
-        masks = listed_movie_masks(ratings, ids)
-        return masks.agg(F.count_if(F.col("mask") == F.lit(_full_mask(len(ids)))).alias("users"))
-    per_user = (ratings.filter(F.col("movie_id").isin(ids)).select("user_id", "movie_id").distinct()
-                .groupBy("user_id").count())
-    return per_user.agg(F.count_if(F.col("count") == len(ids)).alias("users"))
+    return listed_movies_rated(ratings, movie_ids).agg(F.count_if(F.size("rated") == len(_ids(movie_ids))).alias("users"))
 
 
 def users_rated_all_intersect(ratings: DataFrame, movie_ids: Sequence[int] = (2858, 356, 2329)) -> DataFrame:
@@ -187,34 +169,31 @@ def users_rated_at_least(ratings: DataFrame, movie_ids: Sequence[int] = (2858, 3
     ids = _ids(movie_ids)
     if not 1 <= m <= len(ids):
         raise ValueError("m must be between 1 and the number of listed movies")
-    masks = listed_movie_masks(ratings, ids)
-    return (masks.select("user_id", F.bit_count("mask").cast("bigint").alias("matched"))
+    return (listed_movies_rated(ratings, ids).select("user_id", F.size("rated").cast("bigint").alias("matched"))
             .filter(F.col("matched") >= m))
 
 
 def movie_pair_overlap(ratings: DataFrame, movie_ids: Sequence[int] = (2858, 356, 2329)) -> DataFrame:
     """``movie_a, movie_b, common, either, jaccard`` for each unordered pair of listed movies.
 
-    Users are reduced to a bit mask of the listed movies they rated, masks are
-    counted, and each pair's counts are read off the (at most 2^n) mask counts.
-    Nothing is emitted per pair and user.
+    Users are reduced to the set of listed movies they rated, and equal sets are
+    counted, so pairs are made once per set and not once per user.
     """
     ids = _ids(movie_ids)
-    masks = listed_movie_masks(ratings, ids).groupBy("mask").agg(F.count(F.lit(1)).alias("users"))
-    pairs = [(a, b) for ia, a in enumerate(ids) for ib, b in enumerate(ids) if ia < ib]
-    if not pairs:
-        return masks.sparkSession.createDataFrame(
-            [], "movie_a BIGINT, movie_b BIGINT, common BIGINT, either BIGINT, jaccard DOUBLE")
-    aggs = []
-    for a, b in pairs:
-        ba, bb = 1 << ids.index(a), 1 << ids.index(b)
-        both = (F.col("mask").bitwiseAND(F.lit(ba | bb)) == F.lit(ba | bb))
-        any_ = (F.col("mask").bitwiseAND(F.lit(ba | bb)) != F.lit(0))
-        aggs.append(F.struct(F.lit(a).cast("bigint").alias("movie_a"), F.lit(b).cast("bigint").alias("movie_b"),
-                             F.coalesce(F.sum(F.when(both, F.col("users"))), F.lit(0)).cast("bigint").alias("common"),
-                             F.coalesce(F.sum(F.when(any_, F.col("users"))), F.lit(0)).cast("bigint").alias("either")))
-    out = masks.agg(F.array(*aggs).alias("p")).select(F.inline("p"))
-    return out.withColumn("jaccard", F.when(F.col("either") > 0, F.col("common") / F.col("either")))
+    sets = listed_movies_rated(ratings, ids).groupBy("rated").agg(F.count(F.lit(1)).alias("users"))
+    movies = sets.sparkSession.createDataFrame([(i,) for i in ids], "movie_id BIGINT")
+    one = sets.select(F.explode("rated").alias("movie_id"), "users").groupBy("movie_id").agg(F.sum("users").alias("n"))
+    one = movies.join(one, "movie_id", "left").select("movie_id", F.coalesce("n", F.lit(0)).alias("n"))
+    both = (sets.select(F.explode("rated").alias("movie_a"), "rated", "users")
+            .select("movie_a", F.explode("rated").alias("movie_b"), "users").filter("movie_a < movie_b")
+            .groupBy("movie_a", "movie_b").agg(F.sum("users").alias("common")))
+    a = one.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("n_a"))
+    b = one.select(F.col("movie_id").alias("movie_b"), F.col("n").alias("n_b"))
+    out = (a.join(b, F.col("movie_a") < F.col("movie_b")).join(both, ["movie_a", "movie_b"], "left")
+           .withColumn("common", F.coalesce("common", F.lit(0)).cast("bigint"))
+           .withColumn("either", (F.col("n_a") + F.col("n_b") - F.col("common")).cast("bigint")))
+    return out.select("movie_a", "movie_b", "common", "either",
+                      F.when(F.col("either") > 0, F.col("common") / F.col("either")).alias("jaccard"))
 
 
 def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ Each job takes ``(spark, data_dir, ...parameters)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import batching, evaluation, images, model
 from quarry.sources.tables import read_table
@@ -96,10 +99,13 @@ def saved_model(spark: SparkSession, data_dir: str, checkpoint: str) -> list[mod
     return model.load_model(read_table(spark, data_dir, "head_checkpoint"), checkpoint)
 
 
-def _scored(spark, data_dir, checkpoint) -> DataFrame:
+def _scored(spark, data_dir, checkpoint, split: str | None = None) -> DataFrame:
+    """Feature rows with class scores; with ``split``, only its labelled rows are scored."""
     layers = saved_model(spark, data_dir, checkpoint)
     width = layers[0].weights.shape[1]
     feats = read_table(spark, data_dir, "image_features").filter(F.size("features") == width)
+    if split is not None:
+        feats = feats.filter((F.col("split") == split) & F.col("label").isNotNull())
     return model.score(feats.select("id", "split", "label", "features"), layers).drop("features")
 
 
@@ -108,9 +114,10 @@ def score_logits(spark: SparkSession, data_dir: str, checkpoint: str = DEFAULT_C
     return _scored(spark, data_dir, checkpoint)
 
 
-def predict_class(spark: SparkSession, data_dir: str, checkpoint: str = DEFAULT_CHECKPOINT) -> DataFrame:
-    """Predicted class of every feature row."""
-    return _scored(spark, data_dir, checkpoint).select(
+def predict_class(spark: SparkSession, data_dir: str, checkpoint: str = DEFAULT_CHECKPOINT,
+                  split: str | None = None) -> DataFrame:
+    """Predicted class of every feature row, or of the labelled rows of one split."""
+    return _scored(spark, data_dir, checkpoint, split).select(
         "id", "split", "label", model.predicted_class(F.col("logits")).alias("prediction"))
 
 
@@ -122,14 +129,13 @@ def cross_entropy(spark: SparkSession, data_dir: str, checkpoint: str = DEFAULT_
 
 
 def _test_predictions(spark, data_dir, checkpoint) -> DataFrame:
-    return predict_class(spark, data_dir, checkpoint).filter(
-        (F.col("split") == "test") & F.col("label").isNotNull())
+    return predict_class(spark, data_dir, checkpoint, "test")
 
 
 def accuracy(spark: SparkSession, data_dir: str, checkpoint: str = DEFAULT_CHECKPOINT,
              split: str = "test") -> DataFrame:
     """Correct rows, rows and accuracy of a saved model on one split."""
-    p = predict_class(spark, data_dir, checkpoint).filter((F.col("split") == split) & F.col("label").isNotNull())
+    p = predict_class(spark, data_dir, checkpoint, split)
     return evaluation.accuracy(p).select(F.lit(checkpoint).alias("checkpoint"), F.lit(split).alias("split"), "*")
 
 
@@ -138,7 +144,7 @@ def example_predictions(spark: SparkSession, data_dir: str, checkpoint: str = DE
     """First row of each of the first test batches, captioned with predicted and true class."""
     b = batching.ordered_batches(_usable(spark, data_dir, "test").select("id"))
     first = b.filter((F.col("pos_in_batch") == 0) & (F.col("batch_id") < batches))
-    p = predict_class(spark, data_dir, checkpoint).select("id", "label", "prediction")
+    p = _test_predictions(spark, data_dir, checkpoint).select("id", "label", "prediction")
     return evaluation.captions(first.join(p, "id").select("batch_id", "id", "label", "prediction"))
 
 
@@ -195,29 +201,33 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_history_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Append each run's per-epoch history to the stored history table; reruns add nothing."""
+    """Bring the stored history table up to date with each run's per-epoch history and return it."""
     location = location or new_location(spark, "run_history")
     history = evaluation.run_history(read_table(spark, data_dir, "run_metrics"),
                                      read_table(spark, data_dir, "run_configs"))
     append_history(spark, location, history, ["run_id", "epoch"])
-    return spark.read.parquet(location)
+    return read_history(spark, location, history.schema, ["run_id", "epoch"])
+
+
+def read_history(spark: SparkSession, location: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The latest stored row of every key."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.LongType())])).parquet(location)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), "version").alias("row"))
+    return latest.select("row.*")
 
 
 def append_history(spark: SparkSession, location: str, rows: DataFrame, keys: list[str]) -> int:
-    """Append the rows whose keys the stored table lacks; returns how many were added."""
-    try:
-        stored = spark.read.parquet(location)
-        rows = rows.join(stored.select(*keys), keys, "left_anti")
-    except Exception as exc:  # first append
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-    rows = rows.persist()
+    """Append the rows that the stored table lacks or has with other values; returns how many were added."""
+    versioned = rows.withColumn("version", F.lit(time.time_ns()))
+    versioned.limit(0).write.mode("append").parquet(location)  # makes the folder on the first call
+    stored = read_history(spark, location, rows.schema, keys)
+    new = versioned.join(stored, [versioned[c].eqNullSafe(stored[c]) for c in rows.columns], "left_anti").persist()
     try:
-        n = rows.count()
+        n = new.count()
         if n:
-            rows.write.mode("append").parquet(location)
+            new.write.mode("append").parquet(location)
     finally:
-        rows.unpersist()
+        new.unpersist()
     return n
 
 

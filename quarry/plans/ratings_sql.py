@@ -70,14 +70,14 @@ WITH {VALID_RATINGS} SELECT CAST(1 AS BIGINT) AS user_id, count(*) FILTER (WHERE
 RATING_SUM_BY_TITLE_SQL = f"""
 WITH {VALID_RATINGS}, {DISTINCT_MOVIES}
 SELECT m.title, CAST(sum(r.rating) AS BIGINT) AS score, count(*) AS n
-FROM ratings r JOIN (SELECT DISTINCT movie_id, title FROM movies WHERE genres = 'Comedy') m USING (movie_id)
+FROM ratings r JOIN (SELECT movie_id, title FROM movies WHERE genres = 'Comedy') m USING (movie_id)
 GROUP BY m.title
 """
 
 TOP_TITLE_IN_GENRE_SQL = f"""
 WITH {VALID_RATINGS}, {DISTINCT_MOVIES},
 s AS (SELECT m.title, CAST(sum(r.rating) AS BIGINT) AS score
-      FROM ratings r JOIN (SELECT DISTINCT movie_id, title FROM movies WHERE genres = 'Comedy') m USING (movie_id)
+      FROM ratings r JOIN (SELECT movie_id, title FROM movies WHERE genres = 'Comedy') m USING (movie_id)
       GROUP BY m.title)
 SELECT CAST(1 AS INTEGER) AS place, title, score FROM s ORDER BY score DESC, title LIMIT 1
 """
@@ -97,7 +97,7 @@ FROM ratings GROUP BY user_id ORDER BY five_star DESC, user_id LIMIT 1
 JOIN_MOVIE_RATINGS_SQL = f"""
 WITH {VALID_RATINGS}, {DISTINCT_MOVIES}
 SELECT r.user_id, r.movie_id, m.title, r.rating
-FROM ratings r JOIN (SELECT DISTINCT movie_id, title FROM movies WHERE genres = 'Comedy') m USING (movie_id)
+FROM ratings r JOIN (SELECT movie_id, title FROM movies WHERE genres = 'Comedy') m USING (movie_id)
 """
 
 USERS_RATED_ALL_SQL = f"""
@@ -185,7 +185,7 @@ FROM ratings GROUP BY movie_id
 RATINGS_REPORT_SQL = f"""
 WITH {VALID_RATINGS}, {DISTINCT_MOVIES},
 s AS (SELECT m.title, CAST(sum(r.rating) AS BIGINT) AS score
-      FROM ratings r JOIN (SELECT DISTINCT movie_id, title FROM movies WHERE genres = 'Comedy') m USING (movie_id)
+      FROM ratings r JOIN (SELECT movie_id, title FROM movies WHERE genres = 'Comedy') m USING (movie_id)
       GROUP BY m.title),
 top AS (SELECT title, score FROM s ORDER BY score DESC, title LIMIT 1)
 SELECT (SELECT count(*) FROM movie_lines) AS movie_lines_n, (SELECT count(*) FROM user_lines) AS user_lines_n,

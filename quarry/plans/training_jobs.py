@@ -119,9 +119,13 @@ def checkpoint_sink(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-
     return saved_models(spark, location).filter(F.col("run_id") == run_id)
 
 
+MODEL_SCHEMA = ("kind STRING, epoch INT, layer INT, out_idx INT, weights ARRAY<DOUBLE>, bias DOUBLE, "
+                "version BIGINT, run_id STRING")
+
+
 def saved_models(spark: SparkSession, location: str) -> DataFrame:
     """``run_id, kind, epoch, layer, out_idx, weights, bias`` of the latest saved version of every run."""
-    rows = spark.read.parquet(location)
+    rows = spark.read.schema(MODEL_SCHEMA).parquet(location)
     latest = rows.groupBy("run_id").agg(F.max("version").alias("version"))
     return (rows.join(latest, ["run_id", "version"])
             .select("run_id", "kind", "epoch", "layer", "out_idx", "weights", "bias"))

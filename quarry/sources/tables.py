@@ -10,5 +10,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def stream_path(data_dir: str, name: str) -> str:
+    """A stream's input path for the table ``name``, stored as one file or as a folder of part files.
+
+    The last letter is written as a pattern, because a stream takes a plain path for a folder.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.repos import DEFAULT_MARKER
 from quarry.operators.logs import repo_mentions
 from quarry.sources import crawl
+from quarry.sources.tables import stream_path
 from quarry.storage import new_location
 from quarry.streaming.common import current_result, run_to_end, start_update_stream
 
@@ -50,7 +51,7 @@ def read_ingested(spark: SparkSession, location: str) -> DataFrame:
 def crawl_log_stream_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Ingest the crawler log as a stream into the typed log table and return the table."""
     location = location or new_location(spark, "crawl_log_stream")
-    for q in start_ingest(spark, data_dir, location, "crawl_log.parquet"):
+    for q in start_ingest(spark, stream_path(data_dir, "crawl_log"), location):
         run_to_end(q)
     return read_ingested(spark, location)
 
@@ -76,7 +77,7 @@ def log_window_counts(spark: SparkSession, data_dir: str, location: str | None =
                       watermark: str | None = None) -> DataFrame:
     """Streaming count of log lines per client and level in ten-minute windows."""
     location = location or new_location(spark, "log_window_counts")
-    entries = crawl.parse_entries(log_stream(spark, data_dir, "crawl_log.parquet"))
+    entries = crawl.parse_entries(log_stream(spark, stream_path(data_dir, "crawl_log")))
     run_to_end(start_update_stream(window_counts(entries, watermark=watermark), location))
     return current_result(spark, location, ["window_start", "download_id", "debug_level"]).select(
         "window_start", "window_end", "download_id", "debug_level", "n")
@@ -94,7 +95,7 @@ def first_sightings(mentions: DataFrame) -> DataFrame:
 def repo_first_seen(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Streaming record of when and by which client each repository was first seen."""
     location = location or new_location(spark, "repo_first_seen")
-    entries = crawl.parse_entries(log_stream(spark, data_dir, "crawl_log.parquet"))
+    entries = crawl.parse_entries(log_stream(spark, stream_path(data_dir, "crawl_log")))
     mentions = repo_mentions(entries, DEFAULT_MARKER, True)
     run_to_end(start_update_stream(first_sightings(mentions), location))
     return current_result(spark, location, ["repo"]).select("repo", "first_seen", "first_client", "mentions")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.sources import dat
+from quarry.sources.tables import stream_path
 from quarry.storage import new_location
 from quarry.streaming.common import current_result, run_to_end, start_update_stream
 
@@ -22,13 +23,13 @@ def movie_totals(ratings: DataFrame) -> DataFrame:
 
 def rating_stream_counts(spark: SparkSession, data_dir: str, location: str | None = None,
                          files_per_batch: int = 100, folder: str | None = None,
-                         pattern: str = "rating_lines.parquet") -> DataFrame:
+                         pattern: str = "*.parquet") -> DataFrame:
     """Running per-movie totals of valid ratings as rating-line files arrive in ``folder``.
 
-    By default the folder is ``data_dir`` and the only file is its ratings table.
+    By default these are the files of the ratings table in ``data_dir``.
     """
     location = location or new_location(spark, "rating_stream_counts")
     lines = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-             .option("pathGlobFilter", pattern).parquet(folder or data_dir))
+             .option("pathGlobFilter", pattern).parquet(folder or stream_path(data_dir, "rating_lines")))
     run_to_end(start_update_stream(movie_totals(dat.parse_ratings(lines)), location))
     return current_result(spark, location, ["movie_id"]).select("movie_id", "n", "rating_sum", "last_rated_at")
