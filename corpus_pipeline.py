@@ -7,11 +7,10 @@ with their own columns; ``run`` stores every stage's result before the next one
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.llm.exact_dedup import without_duplicates
 from quarry.llm.jobs import ranks_file
-from quarry.llm.language import UNKNOWN, fit_languages, predict_languages
+from quarry.llm.language import fit_languages, in_known_language
 from quarry.llm.mixing import mix_sources, repeated
 from quarry.llm.near_duplicates import one_of_each
 from quarry.llm.packing import pack_documents
@@ -21,8 +20,7 @@ from quarry.storage import new_location
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; unreadable or ambiguous ones go."""
-    found = predict_languages(docs.select("*", F.struct(*docs.columns).alias("_doc")), fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select("_doc.*")
+    return in_known_language(docs, fit_languages(docs))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

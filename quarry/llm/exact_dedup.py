@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import identified, stored
+from quarry.llm.tables import broadcast_if_small, identified, stored
 
 #: Fingerprints that a run holds on average.
 RUN_LENGTH = 2048
@@ -96,5 +96,5 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 def without_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     source = identified(docs)
-    kept = exact_duplicates(source.drop("_row"), key, text).where("kept").select("_row")
-    return source.join(kept, "_row", "left_semi").drop("_row")
+    dropped = stored(exact_duplicates(source.drop("_row"), key, text).where("not kept").select("_row"), "dropped")
+    return source.join(broadcast_if_small(dropped), "_row", "left_anti").drop("_row")

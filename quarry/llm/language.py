@@ -20,6 +20,8 @@ from quarry.llm.words import slices, text_bytes
 
 BUCKETS = 1 << 14
 UNKNOWN = "und"
+#: How much nearer the nearest codeword must be than the next for a clear answer.
+SURE = 0.1
 _FOLDED = np.zeros(256, np.uint32)
 _FOLDED[97:123] = np.arange(97, 123)
 _FOLDED[65:91] = np.arange(97, 123)
@@ -111,12 +113,8 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
     return LanguageModel(languages, codes, weights.astype(np.float32), (low + high) / 2, np.maximum((low - high) / 2, 1e-6))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text", sure: float = 0.15) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` in place of columns of these names.
-
-    ``ambiguous`` is set where the second nearest codeword is nearly as near (by ``sure``).
-    A text that is null or has no letter is ``und``, with score 0 and flagged.
-    """
+def _judged(docs: DataFrame, model: LanguageModel, text: str, sure: float) -> DataFrame:
+    """``docs`` with ``_readable`` and ``_answer`` (``lang``, ``score``, ``ambiguous``)."""
     reliability = model.spread / model.spread.sum() if len(model.spread) else model.spread
 
     @F.arrow_udf("struct<lang: string, score: double, ambiguous: boolean>")
@@ -142,11 +140,24 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
         readable, answer = F.lit(False), F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
     else:
         answer = decoded(text)
-    judged = docs.withColumn("_readable", readable).withColumn("_answer", answer)
-    return judged.withColumns(
+    return docs.withColumn("_readable", readable).withColumn("_answer", answer)
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text", sure: float = SURE) -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` in place of columns of these names.
+
+    ``ambiguous`` is set where the second nearest codeword is nearly as near (by ``sure``).
+    A text that is null or has no letter is ``und``, with score 0 and flagged.
+    """
+    return _judged(docs, model, text, sure).withColumns(
         {
             "lang_pred": F.when(F.col("_readable"), F.col("_answer.lang")).otherwise(UNKNOWN),
             "score": F.when(F.col("_readable"), F.col("_answer.score")).otherwise(0.0),
             "ambiguous": ~F.col("_readable") | F.col("_answer.ambiguous"),
         }
     ).drop("_readable", "_answer")
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", sure: float = SURE) -> DataFrame:
+    """The rows of ``docs`` whose text is readable and clearly in one of the model's languages."""
+    return _judged(docs, model, text, sure).where("_readable and not _answer.ambiguous").drop("_readable", "_answer")

@@ -27,7 +27,7 @@ from pyspark.sql import Window
 from pyspark.sql.types import LongType
 
 from quarry.llm.components import connected_components
-from quarry.llm.tables import identified, stored
+from quarry.llm.tables import broadcast_if_small, identified, stored
 from quarry.llm.words import distinct_shingles, mixed, slices
 
 BANDS, BAND_ROWS = 32, 4
@@ -191,8 +191,8 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 75, ke
     keys = texts.select("id", "n", F.explode("bands").alias("band"))
     lists = keys.groupBy("band").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("first")).where("size > 1")
     listed = stored(keys.join(lists, "band").select("band", "id", "n", "first"), "lists")
-    chosen = texts.join(listed.select("id").distinct(), "id", "left_semi").select("id", "n", "_row")
-    cut = source.select("_row", text).join(chosen, "_row").select("id", "n", F.posexplode(_segments(n)(text)).alias("fragment", "hashes"))
+    chosen = stored(texts.join(listed.select("id").distinct(), "id", "left_semi").select("id", "n", "_row"), "chosen")
+    cut = source.select("_row", text).join(broadcast_if_small(chosen), "_row").select("id", "n", F.posexplode(_segments(n)(text)).alias("fragment", "hashes"))
     segments = stored(cut, "segments")
 
     near = f"100 * least(n, first.n) >= {percent} * greatest(n, first.n)"
@@ -218,8 +218,8 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 75, ke
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without near duplicates: of each component the row with the smallest key stays, of rows with equal keys one."""
     source = identified(docs)
-    found = near_duplicate_components(source.drop("_row"), **options)
+    found = stored(near_duplicate_components(source.drop("_row"), **options), "components").where("n_shingles > 0")
     key = options.get("key", "doc_id")
-    alone = found.where("n_shingles = 0").select("_row")
-    best = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("_row"))).alias("best")).select("best._row")
-    return source.join(best.unionByName(alone), "_row", "left_semi").drop("_row")
+    best = found.groupBy("component_id").agg(F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("_row"))).alias("best")).select("best._row")
+    dropped = stored(found.select("_row").join(best, "_row", "left_anti"), "dropped")
+    return source.join(broadcast_if_small(dropped), "_row", "left_anti").drop("_row")

@@ -26,3 +26,12 @@ def identified(df: DataFrame) -> DataFrame:
         return df.withColumn("_row", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")))
     except AnalysisException:
         return identified(stored(df, "rows"))
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A stored table of short rows, marked for broadcasting if it has at most ``rows`` rows.
+
+    Joining row identities with whole documents then moves no text; larger tables are joined
+    by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
