@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 
 from quarry.storage import new_location
 
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared storage folder and read again, so that lost executors cost no recomputation."""
-    path = new_location(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written to the shared storage folder and read again, so that lost executors cost no recomputation.
+
+    While it is written, Python gets ``BATCH_ROWS`` rows at a time at most, since rows may
+    hold long texts; the session's setting is put back afterwards.
+    """
+    spark, path = df.sparkSession, new_location(df.sparkSession, name)
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(min(int(usual), BATCH_ROWS) if int(usual) > 0 else BATCH_ROWS))
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def identified(df: DataFrame) -> DataFrame:
