@@ -14,8 +14,8 @@ from quarry.llm.language import fit_languages, in_known_language
 from quarry.llm.mixing import mix_sources, repeated
 from quarry.llm.near_duplicates import one_of_each
 from quarry.llm.packing import pack_documents
+from quarry.llm.tables import stored
 from quarry.sources.tables import read_table
-from quarry.storage import new_location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = new_location(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
