@@ -227,7 +227,7 @@ def pack_documents(
                 ]:
                     rows.append((doc, start, length, ids[4 * start : 4 * (start + length)], n, sequence, offset))
                 size += len(ids)
-                if size > 16_000_000:
+                if size > 4_000_000:
                     yield _pieces(rows, batch.schema.field("key").type, names)
                     rows, size = [], 0
             if rows:

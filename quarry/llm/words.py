@@ -93,8 +93,12 @@ def distinct_shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.r_[0, np.cumsum(sizes)]
 
 
-def slices(texts: pa.Array, most: int = 1_000_000) -> Iterator[pa.Array]:
-    """The batch in runs of about ``most`` bytes, which bounds the memory that NumPy takes for it."""
+def slices(texts: pa.Array, most: int = 250_000) -> Iterator[pa.Array]:
+    """The batch in runs of about ``most`` bytes, which bounds the memory that NumPy takes for it.
+
+    Memory that earlier batches freed goes back to the system, so idle Python workers stay small.
+    """
+    pa.default_memory_pool().release_unused()
     _, offsets = text_bytes(texts)
     at = 0
     while at < len(texts):
