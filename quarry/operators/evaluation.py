@@ -173,3 +173,15 @@ def parameter_histograms(checkpoints: DataFrame, bins: int = 20) -> DataFrame:
             .select("run_id", "layer", "bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_lo"),
                     (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_hi"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
+def setup_comparison(runs: DataFrame) -> DataFrame:
+    """Per optimiser and extent of training: runs, diverged runs, mean and top best accuracy, and the top run.
+
+    ``runs`` are the rows of :func:`run_summary`; equal accuracies go to the smaller run id.
+    """
+    return runs.groupBy("optimizer", "full_finetune").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if("diverged").alias("diverged_runs"),
+        F.avg("best_accuracy").alias("mean_best_accuracy"), F.max("best_accuracy").alias("top_accuracy"),
+        F.min(F.when(F.col("best_accuracy").isNotNull(), F.struct(-F.col("best_accuracy"), F.col("run_id").alias("run_id"))))
+        .getField("run_id").alias("top_run_id"))

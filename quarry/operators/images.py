@@ -9,6 +9,8 @@ purpose (:mod:`quarry.functions.draws`) so they are the same on every retry.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,3 +164,25 @@ def label_counts(pictures: DataFrame, classes: DataFrame, splits=("train", "test
         "label", "name", F.explode(F.array(*[F.lit(s) for s in splits])).alias("split"))
     return (grid.join(counts, ["split", "label"], "left")
             .select("split", "label", "name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
+def channel_statistics(pictures: DataFrame) -> DataFrame:
+    """``channel, mean, std`` over all pixel values of valid pictures, scaled to 0..1.
+
+    Tasks send three exact integer sums per channel. Without pictures both values are NULL.
+    """
+
+    def summed(batches):
+        for batch in batches:
+            values = batch["pixels"].flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, CHANNELS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(CHANNELS, dtype=np.int32)), pa.array(np.full(CHANNELS, len(values))),
+                 pa.array(values.sum(axis=0)), pa.array((values * values).sum(axis=0))], ["channel", "n", "total", "squares"])
+
+    sums = (pictures.select("pixels").mapInArrow(summed, "channel INT, n BIGINT, total BIGINT, squares BIGINT")
+            .groupBy("channel").agg(*(F.sum(c).cast("double").alias(c) for c in ("n", "total", "squares"))))
+    channels = pictures.sparkSession.range(CHANNELS).select(F.col("id").cast("int").alias("channel"))
+    mean = F.try_divide("total", "n")
+    spread = F.sqrt(F.greatest(F.try_divide("squares", "n") - mean * mean, F.lit(0.0)))
+    return channels.join(sums, "channel", "left").select(
+        "channel", (mean / 255).alias("mean"), F.when(F.col("n") > 0, spread / 255).alias("std"))

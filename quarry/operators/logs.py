@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.staging import compute_once
 from quarry.functions.repos import DEFAULT_MARKER, mentions_repository, repo_positional, with_repo_name
 
 
@@ -143,3 +144,52 @@ def client_error_bursts(entries: DataFrame, minutes: int = 10, factor: float = 3
             .filter((F.col("errors") >= min_errors) & (F.col("share") >= F.lit(factor) * F.col("client_share")))
             .select("client", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "lines", "errors", "share", "client_share"))
+
+
+REQUEST_OUTCOMES = {"Successful request. ": True, "Failed request. ": False}
+
+
+def api_requests(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """API requests reported in log messages, with outcome, URL, status, remaining quota and duration.
+
+    A message is an outcome and a list of ``name: value`` parts; the first value of a name
+    counts. Access tokens and addresses are left out. ``keep`` names more columns to copy.
+    """
+    good, bad = REQUEST_OUTCOMES
+    copied = ["file_name", "line_no", "download_id", "timestamp", *keep]
+    rest = F.col("rest")
+    told = entries.filter(rest.startswith(good) | rest.startswith(bad))
+    parts = compute_once(told, copied, {
+        "succeeded": rest.startswith(good),
+        "_parts": F.split(F.regexp_replace(rest, r"\A(Successful|Failed) request\. ", ""), ", ")})
+
+    def value(name: str):
+        first = F.get(F.filter("_parts", lambda p: p.startswith(f"{name}: ")), F.lit(0))
+        return F.substring(first, len(name) + 3, 2 ** 31 - 1)
+
+    def number(text, kind: str):
+        return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(kind))
+
+    return parts.select(
+        *copied, "succeeded", value("URL").alias("url"), number(value("Status code"), "int").alias("status_code"),
+        number(value("Remaining"), "bigint").alias("remaining"),
+        number(F.regexp_replace(value("Total"), r" ms\z", ""), "bigint").alias("total_ms"))
+
+
+def retry_list(entries: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
+    """``repo, failures, first_failed_at, last_failed_at, status_code``: repositories failing since their last success.
+
+    Failures at the time of the last success are still open. Requests are first totalled per
+    repository and second, so a repository that is asked for constantly stays small.
+    """
+    requests = api_requests(entries.filter(F.col("rest").contains(marker)), ("rest",)).dropDuplicates(["file_name", "line_no"])
+    named = with_repo_name(requests, "rest", "repo", marker).filter(F.col("repo").isNotNull())
+    moments = named.groupBy("repo", "timestamp").agg(
+        F.count_if("succeeded").alias("successes"), F.count_if(~F.col("succeeded")).alias("failures"),
+        F.min(F.when(~F.col("succeeded"), F.col("status_code"))).alias("code"))
+    last = moments.filter("successes > 0").groupBy("repo").agg(F.max("timestamp").alias("succeeded_at"))
+    return (moments.filter("failures > 0").join(last, "repo", "left")
+            .filter("succeeded_at is null or timestamp >= succeeded_at")
+            .groupBy("repo").agg(
+                F.sum("failures").alias("failures"), F.min("timestamp").alias("first_failed_at"),
+                F.max("timestamp").alias("last_failed_at"), F.max_by("code", "timestamp").alias("status_code")))

@@ -33,6 +33,8 @@ def load_model(checkpoints: DataFrame, run_id: str) -> list[Layer]:
     The model's size is bounded by its layer shapes, not by the data, so it is
     collected to the driver.
     """
+    if "trainable" not in checkpoints.columns:
+        checkpoints = checkpoints.withColumn("trainable", F.lit(True))
     rows = (checkpoints.filter(F.col("run_id") == run_id)
             .dropDuplicates(["layer", "out_idx"])
             .select("layer", "out_idx", "weights", "bias", "trainable").collect())

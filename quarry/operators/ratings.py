@@ -287,3 +287,29 @@ def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     totals = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
     return (per_genre.join(totals, "user_id")
             .select("user_id", "genre", "n", (F.col("n") / F.col("total")).alias("share")))
+
+
+def audience(ratings: DataFrame, movies: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``genre, gender, age, raters, ratings, mean``: who rates the movies of each genre.
+
+    ``profiles`` holds distinct ``user_id, gender, age``. A rating counts under each genre of
+    its movie and each profile of its user; users without a profile have NULL gender and age.
+    Ratings are totalled per user and genre before profiles are joined, so every joined row
+    is one rater.
+    """
+    pairs = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    per_user = (pairs.join(movie_genres(movies), "movie_id").groupBy("user_id", "genre")
+                .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+    return (per_user.join(profiles, "user_id", "left").groupBy("genre", "gender", "age")
+            .agg(F.count(F.lit(1)).alias("raters"), F.sum("n").alias("ratings"),
+                 (F.sum("total") / F.sum("n")).alias("mean")))
+
+
+def missing_references(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """``kind, id, ratings``: movie and user ids of ratings that ``movies`` or ``users`` lack."""
+    named = F.array(F.struct(F.lit("movie").alias("kind"), F.col("movie_id").alias("id")),
+                    F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id")))
+    used = ratings.select(F.inline(named)).groupBy("kind", "id").agg(F.count(F.lit(1)).alias("ratings"))
+    known = (movies.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"))
+             .unionByName(users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"))))
+    return used.join(known, ["kind", "id"], "left_anti")

@@ -242,3 +242,13 @@ def label_names(spark: SparkSession, data_dir: str, checkpoint: str = DEFAULT_CH
             .join(names.select(F.col("label").alias("prediction"), F.col("name").alias("prediction_name")),
                   "prediction", "left")
             .select("id", "split", "label", "prediction", "label_name", "prediction_name"))
+
+
+def channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and standard deviation of each colour channel over the training pictures."""
+    return images.channel_statistics(_train_pictures(spark, data_dir))
+
+
+def setup_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set-ups compared over all recorded runs."""
+    return evaluation.setup_comparison(run_summary(spark, data_dir))

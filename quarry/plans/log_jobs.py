@@ -238,3 +238,13 @@ def client_error_bursts(spark: SparkSession, data_dir: str, minutes: int = 10, f
                         min_errors: int = 2) -> DataFrame:
     """Ten-minute windows where a client's share of ERROR lines is far above its own overall share."""
     return L.client_error_bursts(_entries(spark, data_dir), minutes, factor, min_errors)
+
+
+def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawler's API requests as a typed table."""
+    return L.api_requests(_entries(spark, data_dir))
+
+
+def crawl_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories whose requests have been failing since their last success."""
+    return L.retry_list(_entries(spark, data_dir))

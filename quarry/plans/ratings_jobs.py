@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import index as idx
 from quarry.operators import ratings as R
-from quarry.operators import sketches, upsert
+from quarry.operators import recommendations, sketches, upsert
 from quarry.sources import dat
 from quarry.sources.tables import read_table
 from quarry.storage import new_location
@@ -321,3 +321,34 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number and share of ratings per genre."""
     return R.user_genre_affinity(_ratings(spark, data_dir), dat.parse_movies(movie_lines(spark, data_dir)))
+
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every rated movie, the k movies whose raters overlap most with its own."""
+    return recommendations.similar_movies(_ratings(spark, data_dir), k)
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every user, the k unrated movies that share most raters with the movies they rated."""
+    current = upsert.latest_versions(dat.parse_ratings(rating_lines(spark, data_dir)).distinct())
+    titles = dat.parse_movies(movie_lines(spark, data_dir)).groupBy("movie_id").agg(F.min("title").alias("title"))
+    return recommendations.recommendations(current, similar_movies(spark, data_dir), titles, k)
+
+
+def audience_report(spark: SparkSession, data_dir: str, text_files: bool = False) -> DataFrame:
+    """Raters, ratings and mean rating per genre, gender and age group.
+
+    With ``text_files``, the folder holds ``movies.dat``, ``users.dat`` and ``ratings.dat``
+    (files or folders of them) instead of the tables of lines.
+    """
+    if text_files:
+        movies, users, ratings = (dat.read_lines(spark, f"{data_dir.rstrip('/')}/{n}.dat") for n in ("movies", "users", "ratings"))
+    else:
+        movies, users, ratings = (read(spark, data_dir) for read in (movie_lines, user_lines, rating_lines))
+    return R.audience(dat.valid_ratings(ratings), dat.parse_movies(movies), dat.user_profiles(users))
+
+
+def missing_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie and user ids that ratings refer to but the movies and users files lack."""
+    return R.missing_references(_ratings(spark, data_dir), dat.parse_movies(movie_lines(spark, data_dir)),
+                                dat.parse_users(user_lines(spark, data_dir)))

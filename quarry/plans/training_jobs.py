@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import batching, model, training
+from quarry.operators import batching, evaluation, model, training
 from quarry.plans.image_jobs import saved_model
 from quarry.sources.tables import read_table
 from quarry.storage import new_location
@@ -185,3 +186,20 @@ def feature_classifier(spark: SparkSession, data_dir: str, max_iter: int = 100,
     test = feats.filter(F.col("split") == "test").select("id", array_to_vector("features").alias("x"))
     return fitted.transform(test).select("id", F.col("prediction").cast("int").alias("prediction"))
 
+
+
+def trained_model_report(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-zero", optimizer: str = "sgd",
+                         epochs: int = 50, seed: int = 123) -> DataFrame:
+    """Train, save the best and the last model, and report how each, read back, confuses the test rows' classes.
+
+    There are no rows for a best model if no epoch got a test row right.
+    """
+    saved = checkpoint_sink(spark, data_dir, checkpoint, optimizer, epochs, seed)
+    test = training.training_rows(_features(spark, data_dir), "test")
+    classes = read_table(spark, data_dir, "classes")
+    reports = []
+    for kind, run_id in sorted(saved.select("kind", "run_id").distinct().collect()):
+        scored = model.score(test, model.load_model(saved.filter(F.col("kind") == kind), run_id))
+        predicted = scored.select("label", model.predicted_class(F.col("logits")).alias("prediction"))
+        reports.append(evaluation.confusion_counts(predicted, classes).select(F.lit(kind).alias("kind"), "*"))
+    return reduce(DataFrame.unionByName, reports)

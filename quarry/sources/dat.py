@@ -149,3 +149,11 @@ def is_valid_user_line(value: Column) -> Column:
 
 def is_valid_rating_line(value: Column) -> Column:
     return rating_reject_reason(value).isNull()
+
+
+def user_profiles(lines: DataFrame) -> DataFrame:
+    """Distinct ``user_id, gender, age`` of the user lines, gender and age as written."""
+    parts = F.col("_parts")
+    return (_with_parts(lines, [])
+            .select(decimal_int(field(parts, 0)).alias("user_id"), field(parts, 1).alias("gender"), field(parts, 2).alias("age"))
+            .filter(F.col("user_id").isNotNull()).distinct())
