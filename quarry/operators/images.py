@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from quarry.functions.draws import draw
 
@@ -28,12 +29,19 @@ CHANNEL_STDS = (0.2023, 0.1994, 0.2010)
 
 def reject_reason() -> Column:
     """Why a picture row is invalid, NULL when it is valid."""
-    px = F.col("pixels")
-    in_range = F.coalesce(F.forall(px, lambda v: v.between(0, 255)), F.lit(False))
     return (
         F.when(F.col("label").isNull(), F.lit("no label"))
         .when(~F.col("label").between(0, N_CLASSES - 1), F.lit("label outside 0 to 9"))
-        .when((F.col("height") != SIZE) | (F.col("width") != SIZE) | (F.col("channels") != CHANNELS),
+        .otherwise(payload_fault())
+    )
+
+
+def payload_fault() -> Column:
+    """What is wrong with a row's picture, whatever its label; NULL when nothing is."""
+    px = F.col("pixels")
+    in_range = F.coalesce(F.forall(px, lambda v: v.between(0, 255)), F.lit(False))
+    return (
+        F.when((F.col("height") != SIZE) | (F.col("width") != SIZE) | (F.col("channels") != CHANNELS),
               F.lit("not a 32 x 32 x 3 picture"))
         .when(F.coalesce(F.size(px), F.lit(-1)) != N_PIXELS, F.lit("wrong number of pixel values"))
         .when(~in_range, F.lit("pixel value outside 0 to 255"))
@@ -186,3 +194,12 @@ def channel_statistics(pictures: DataFrame) -> DataFrame:
     spread = F.sqrt(F.greatest(F.try_divide("squares", "n") - mean * mean, F.lit(0.0)))
     return channels.join(sums, "channel", "left").select(
         "channel", (mean / 255).alias("mean"), F.when(F.col("n") > 0, spread / 255).alias("std"))
+
+
+@F.arrow_udf(ArrayType(DoubleType()))
+def coarse_pixels(pixels: pa.Array) -> pa.Array:
+    """Each picture as an 8 x 8 grid of mean colours, scaled to 0..1, as one flat array."""
+    grid, cell = 8, SIZE // 8
+    values = pixels.flatten().to_numpy(zero_copy_only=False).reshape(-1, grid, cell, grid, cell, CHANNELS)
+    means = values.mean(axis=(2, 4)).reshape(len(pixels), -1) / 255
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(means) + 1, dtype=np.int32) * means.shape[1]), pa.array(means.ravel()))

@@ -6,12 +6,12 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import batching, evaluation, model, training
+from quarry.operators import batching, evaluation, images, model, training
 from quarry.plans.image_jobs import saved_model
 from quarry.sources.tables import read_table
 from quarry.storage import new_location
@@ -203,3 +203,20 @@ def trained_model_report(spark: SparkSession, data_dir: str, checkpoint: str = "
         predicted = scored.select("label", model.predicted_class(F.col("logits")).alias("prediction"))
         reports.append(evaluation.confusion_counts(predicted, classes).select(F.lit(kind).alias("kind"), "*"))
     return reduce(DataFrame.unionByName, reports)
+
+
+def picture_classifier(spark: SparkSession, data_dir: str, max_iter: int = 100, reg: float = 0.01,
+                       location: str | None = None) -> DataFrame:
+    """Learn the ten classes from the training pictures and predict the class of every valid test picture.
+
+    Multinomial logistic regression on coarse colour grids of the pictures. The fitted
+    model is saved at ``location`` and predicts as read back.
+    """
+    location = location or new_location(spark, "picture_classifier")
+    pictures = read_table(spark, data_dir, "images").filter(images.payload_fault().isNull())
+    train = (pictures.filter((F.col("split") == "train") & F.col("label").between(0, images.N_CLASSES - 1))
+             .select(array_to_vector(images.coarse_pixels("pixels")).alias("x"), F.col("label").cast("double").alias("y")))
+    LogisticRegression(featuresCol="x", labelCol="y", maxIter=max_iter, regParam=reg, family="multinomial").fit(train).save(location)
+    test = pictures.filter(F.col("split") == "test").select("id", array_to_vector(images.coarse_pixels("pixels")).alias("x"))
+    return (LogisticRegressionModel.load(location).transform(test)
+            .select("id", F.col("prediction").cast("int").alias("prediction")))

@@ -37,7 +37,10 @@ STRICT_LEVELS = ("DEBUG", "INFO", "WARN")
 
 
 def read_log_files(spark, path: str) -> DataFrame:
-    """Raw log files as ``file_name, line_no, value``, with 1-based line numbers per file.
+    """Raw log files as ``file_name, line_no, value, file_path``, with 1-based line numbers per file.
+
+    Files of the same name in different folders are told apart by ``file_path``. Folders
+    are read with all folders inside them.
 
     Files are read in splits like any text input, so a large file is spread over
     many tasks. A line's number is its place within its split plus the line
@@ -45,12 +48,12 @@ def read_log_files(spark, path: str) -> DataFrame:
     """
     from quarry.operators.batching import number_rows
 
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_name").alias("file_name"),
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_order"))
-    numbered = number_rows(lines, ["file_name"], F.col("_block"), ["_order"])
-    return numbered.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
+    numbered = number_rows(lines, ["file_path"], F.col("_block"), ["_order"])
+    return numbered.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value", "file_path")
 
 
 def with_pieces(lines: DataFrame, keep: list[str]) -> DataFrame:

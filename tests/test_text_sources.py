@@ -39,3 +39,11 @@ def test_line_numbers_hold_across_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == {i + 1: v for i, v in enumerate(lines)}
+
+
+def test_files_of_one_name_in_different_folders(spark, tmp_path):
+    for folder, text in (("a", "first\nsecond\n"), ("b/c", "\nthird\n")):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "crawl.log").write_text(text)
+    got = sorted((r.file_path.removesuffix("/crawl.log")[-1], r.line_no, r.value) for r in crawl.read_log_files(spark, str(tmp_path)).collect())
+    assert got == [("a", 1, "first"), ("a", 2, "second"), ("c", 1, ""), ("c", 2, "third")]
