@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 
 from quarry.storage import new_location
 
-BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+#: Most rows, and most bytes, that Python gets at a time while a table is written.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared storage folder and read again, so that lost executors cost no recomputation.
 
-    While it is written, Python gets ``BATCH_ROWS`` rows at a time at most, since rows may
-    hold long texts; the session's setting is put back afterwards.
+    While it is written, Python gets small batches (``BATCH_LIMITS``), since rows may hold
+    long texts; the session's settings are put back afterwards.
     """
     spark, path = df.sparkSession, new_location(df.sparkSession, name)
-    usual = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, str(min(int(usual), BATCH_ROWS) if int(usual) > 0 else BATCH_ROWS))
+    usual = {setting: spark.conf.get(setting) for setting in BATCH_LIMITS}
     try:
+        for setting, most in BATCH_LIMITS.items():
+            spark.conf.set(setting, str(most))
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(BATCH_SETTING, usual)
+        for setting, value in usual.items():
+            spark.conf.set(setting, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
