@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,9 @@ DEFAULT_BUCKETS = 64
 MERGE_SCHEMA = "batch STRING, fingerprint STRING, merge_id STRING"
 
 
+CATALOGUE_SCHEMA = "name STRING, input STRING, location STRING"
+
+
 def _bucket(key, n_buckets: int):
     return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
@@ -79,6 +83,43 @@ def _merges(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(MERGE_SCHEMA).json(f"{location}/merged")
 
 
+def _input_state(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file at ``path`` comes, goes, or gets another size or time; no content is read."""
+    files = spark.read.format("binaryFile").load(path)
+    state = files.agg(F.count(F.lit(1)).alias("n"),
+                      F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h")).first()
+    return f"{state['n']}-{state['h']}"
+
+
+def _usable(spark: SparkSession, location: str) -> bool:
+    """Whether the index is still there, as it was first built."""
+    try:
+        read_layout(spark, location)
+        return _merges(spark, location).isEmpty()
+    except AnalysisException:
+        return False
+
+
+def current_index(spark: SparkSession, catalogue: str, name: str, path: str, build: Callable[[], str]) -> str:
+    """The folder of the index ``name`` over the table at ``path``.
+
+    An index listed in ``catalogue`` is used again while the table's files are those it was
+    built from. Otherwise ``build`` stores a new one, which is listed once it is complete.
+    """
+    state = _input_state(spark, path)
+    try:
+        known = spark.read.schema(CATALOGUE_SCHEMA).json(catalogue).filter((F.col("name") == name) & (F.col("input") == state))
+        locations = [row["location"] for row in known.select("location").collect()]
+    except AnalysisException:  # nothing is listed yet
+        locations = []
+    for location in locations:
+        if _usable(spark, location):
+            return location
+    location = build()
+    spark.createDataFrame([(name, state, location)], CATALOGUE_SCHEMA).coalesce(1).write.mode("append").json(catalogue)
+    return location
+
+
 def lookup(spark: SparkSession, location: str, keys: Sequence) -> DataFrame:
     """Flat rows stored under ``keys``; a ``None`` key finds rows whose key is NULL.
 

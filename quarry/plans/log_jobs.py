@@ -19,8 +19,8 @@ from quarry.operators import index as idx
 from quarry.operators import logs as L
 from quarry.operators import sketches
 from quarry.sources import crawl
-from quarry.sources.tables import read_table
-from quarry.storage import new_location
+from quarry.sources.tables import read_table, table_path
+from quarry.storage import index_catalogue, new_location
 
 log = logging.getLogger(__name__)
 
@@ -48,15 +48,29 @@ def crawl_log_ingest(spark: SparkSession, data_dir: str, location: str | None =
     Writes the typed table and the number of malformed lines per file under a new
     folder, and returns the stored table.
     """
-    location = location or new_location(spark, "crawl_log")
     lines = log_lines(spark, data_dir).select(*[F.col(f.name).cast(f.dataType) for f in crawl.LOG_LINE_SCHEMA])
+    return _stored_entries(lines, location or new_location(spark, "crawl_log"))
+
+
+def log_folder_ingest(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
+    """Parse all text files in the folder ``path``, and in the folders inside it, into the typed log table.
+
+    As :func:`crawl_log_ingest`, but ``file_name`` is a file's full path, so files of the
+    same name in different folders stay apart.
+    """
+    lines = crawl.read_log_files(spark, path).select(F.col("file_path").alias("file_name"), "line_no", "value")
+    return _stored_entries(lines, location or new_location(spark, "crawl_log"))
+
+
+def _stored_entries(lines: DataFrame, location: str) -> DataFrame:
+    """Store the typed entries of ``lines`` and each file's number of malformed ones; returns the entries."""
     crawl.parse_entries(lines).write.parquet(f"{location}/entries")
     # Malformed lines are the stored all-NULL rows; counting them reads two columns, not the log again.
-    stored = spark.read.schema(crawl.ENTRY_SCHEMA).parquet(f"{location}/entries")
+    stored = lines.sparkSession.read.schema(crawl.ENTRY_SCHEMA).parquet(f"{location}/entries")
     (stored.groupBy("file_name")
      .agg(F.count_if(F.col("debug_level").isNull()).alias("malformed"), F.count(F.lit(1)).alias("entries"))
-     .coalesce(1).write.parquet(f"{location}/malformed_per_file"))
-    return spark.read.schema(crawl.ENTRY_SCHEMA).parquet(f"{location}/entries")
+     .write.parquet(f"{location}/malformed_per_file"))
+    return stored
 
 
 def split_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +175,12 @@ def build_record_index(spark: SparkSession, data_dir: str, field: str = "downloa
     return idx.build_record_index(_entries(spark, data_dir), field, location, n_buckets)
 
 
+def current_record_index(spark: SparkSession, data_dir: str, field: str) -> str:
+    """The folder of the index on ``field``; it is built only if the log changed since the last time."""
+    return idx.current_index(spark, index_catalogue(spark), f"record_index_{field}", table_path(data_dir, "crawl_log"),
+                             lambda: build_record_index(spark, data_dir, field))
+
+
 def record_index(spark: SparkSession, data_dir: str, field: str = "download_id") -> DataFrame:
     """Build and store the index on ``field``, then return its flat rows."""
     location = build_record_index(spark, data_dir, field)
@@ -170,14 +190,14 @@ def record_index(spark: SparkSession, data_dir: str, field: str = "download_id")
 def record_index_lookup(spark: SparkSession, data_dir: str, field: str = "download_id",
                         keys: Sequence = (DEFAULT_CLIENT,), location: str | None = None) -> DataFrame:
     """Entries stored under the listed keys of the index on ``field``."""
-    location = location or build_record_index(spark, data_dir, field)
+    location = location or current_record_index(spark, data_dir, field)
     return idx.record_lookup(spark, location, keys)
 
 
 def client_repo_count_indexed(spark: SparkSession, data_dir: str, client: str = DEFAULT_CLIENT,
                               first_word_fallback: bool = True, location: str | None = None) -> DataFrame:
     """Distinct repositories of one client, read from the stored index on ``download_id``."""
-    location = location or build_record_index(spark, data_dir, "download_id")
+    location = location or current_record_index(spark, data_dir, "download_id")
     entries = idx.record_lookup(spark, location, [client])
     return L.client_repo_count(L.repo_mentions(entries, DEFAULT_MARKER, first_word_fallback), client)
 
@@ -216,9 +236,9 @@ def strict_log_report(spark: SparkSession, data_dir: str, client: str = DEFAULT_
     """
     lines = log_lines(spark, data_dir)
     strict = crawl.strict_entries(lines)
-    counts = lines.agg(F.count_if(F.col("value") != "").alias("nonempty")).first()["nonempty"]
-    kept = strict.count()
-    log.info("strict loader dropped %d of %d non-empty lines", counts - kept, counts)
+    well_formed = (F.col("n_fields") == 5) & F.col("f_level").isin(*crawl.STRICT_LEVELS)
+    counts = crawl.split_fields(lines).agg(F.count(F.lit(1)).alias("nonempty"), F.count_if(well_formed).alias("kept")).first()
+    log.info("strict loader dropped %d of %d non-empty lines", counts["nonempty"] - counts["kept"], counts["nonempty"])
     pos = (strict.filter(F.col("download_id") == client)
            .select(repo_positional(F.col("rest")).alias("repo_pos")))
     return L.repo_groups(pos)

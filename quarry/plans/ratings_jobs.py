@@ -19,8 +19,8 @@ from quarry.operators import index as idx
 from quarry.operators import ratings as R
 from quarry.operators import recommendations, sketches, upsert
 from quarry.sources import dat
-from quarry.sources.tables import read_table
-from quarry.storage import new_location
+from quarry.sources.tables import read_table, table_path
+from quarry.storage import index_catalogue, new_location
 
 log = logging.getLogger(__name__)
 
@@ -186,6 +186,12 @@ def build_posting_index(spark: SparkSession, data_dir: str, location: str | None
     return idx.build_posting_index(_ratings(spark, data_dir), location, n_buckets)
 
 
+def current_posting_index(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the posting index; it is built only if the ratings changed since the last time."""
+    return idx.current_index(spark, index_catalogue(spark), "posting_index", table_path(data_dir, "rating_lines"),
+                             lambda: build_posting_index(spark, data_dir))
+
+
 def posting_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the posting index, then return it as ``movie_id, postings, n``."""
     return idx.posting_arrays(spark, build_posting_index(spark, data_dir))
@@ -194,20 +200,20 @@ def posting_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_lookup(spark: SparkSession, data_dir: str, keys: Sequence[int] = (2858,),
                  location: str | None = None) -> DataFrame:
     """Postings of the listed movies, read from the stored index."""
-    location = location or build_posting_index(spark, data_dir)
+    location = location or current_posting_index(spark, data_dir)
     return idx.posting_lookup(spark, location, keys)
 
 
 def users_rated_all_indexed(spark: SparkSession, data_dir: str, movies: Sequence[int] = DEFAULT_MOVIES,
                             location: str | None = None) -> DataFrame:
     """Distinct users in the postings of every listed movie, read from the stored index."""
-    location = location or build_posting_index(spark, data_dir)
+    location = location or current_posting_index(spark, data_dir)
     return R.users_rated_all(idx.posting_lookup(spark, location, movies), movies)
 
 
 def index_preview(spark: SparkSession, data_dir: str, n: int = 5, location: str | None = None) -> DataFrame:
     """The first n movies of the stored posting index with their postings."""
-    location = location or build_posting_index(spark, data_dir)
+    location = location or current_posting_index(spark, data_dir)
     return idx.posting_preview(spark, location, n)
 
 

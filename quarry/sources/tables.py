@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` of ``data_dir`` lies: one file, or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def stream_path(data_dir: str, name: str) -> str:

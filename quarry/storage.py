@@ -32,6 +32,11 @@ def storage_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+def index_catalogue(spark: SparkSession) -> str:
+    """The table that lists stored indexes with the input they were built from."""
+    return f"{storage_root(spark)}/quarry/indexes"
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one stored object of this run."""
     return f"{storage_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:16]}"

@@ -106,3 +106,16 @@ def test_split_is_filtered_before_scoring(spark, data_root, capsys):
     plan = capsys.readouterr().out
     assert plan.index("MapInArrow") < plan.index("Filter", plan.index("MapInArrow")) and "EqualTo(split,test)" in plan
     assert ratings_jobs.users_rated_all(spark, f"{data_root}/sf0.001").where(F.col("users") >= 0).count() == 1
+
+
+def test_indexes_are_used_again_until_their_input_changes(spark, tmp_path):
+    lines(spark, "1::10::5::0", "2::10::4::0").write.parquet(str(tmp_path / "rating_lines.parquet"))
+    first = ratings_jobs.current_posting_index(spark, str(tmp_path))
+    assert ratings_jobs.current_posting_index(spark, str(tmp_path)) == first
+    lines(spark, "3::10::5::0").write.mode("append").parquet(str(tmp_path / "rating_lines.parquet"))
+    second = ratings_jobs.current_posting_index(spark, str(tmp_path))
+    assert second != first
+    assert rows(ratings_jobs.index_lookup(spark, str(tmp_path), [10])) == [(10, 1), (10, 2), (10, 3)]
+    # an index that took increments no longer shows the table alone
+    idx.append_postings(spark, second, dat.parse_ratings(lines(spark, "4::10::5::0")), "day 2")
+    assert ratings_jobs.current_posting_index(spark, str(tmp_path)) not in (first, second)

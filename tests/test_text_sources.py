@@ -1,5 +1,6 @@
 """Reading raw text files: `::` files line by line, log files with their line numbers."""
 
+from quarry.plans import log_jobs
 from quarry.sources import crawl, dat
 
 
@@ -47,3 +48,15 @@ def test_files_of_one_name_in_different_folders(spark, tmp_path):
         (tmp_path / folder / "crawl.log").write_text(text)
     got = sorted((r.file_path.removesuffix("/crawl.log")[-1], r.line_no, r.value) for r in crawl.read_log_files(spark, str(tmp_path)).collect())
     assert got == [("a", 1, "first"), ("a", 2, "second"), ("c", 1, ""), ("c", 2, "third")]
+
+
+def test_log_folders_become_one_typed_table(spark, tmp_path):
+    # Made-up log files of the same name.
+    for folder, text in (("a", "INFO, 2030-01-01T00:00:01+00:00, fetcher-1 -- a.rb: m\n\nbad\n"), ("b/c", "bad\r\nWARN, 2030-01-01T00:00:02+00:00, fetcher-2 -- b.rb: n: o\n")):
+        (tmp_path / "logs" / folder).mkdir(parents=True)
+        (tmp_path / "logs" / folder / "crawl.log").write_bytes(text.encode())
+    entries = log_jobs.log_folder_ingest(spark, str(tmp_path / "logs"), str(tmp_path / "stored"))
+    got = sorted((r.file_name.split("/")[-2], r.line_no, r.debug_level, r.download_id, r.rest) for r in entries.collect())
+    assert got == [("a", 1, "INFO", "fetcher-1", "m"), ("a", 3, None, None, None), ("c", 1, None, None, None), ("c", 2, "WARN", "fetcher-2", "n: o")]
+    counts = spark.read.parquet(str(tmp_path / "stored" / "malformed_per_file")).collect()
+    assert sorted((r.file_name.split("/")[-2], r.malformed, r.entries) for r in counts) == [("a", 1, 2), ("c", 1, 2)]
