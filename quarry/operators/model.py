@@ -159,7 +159,10 @@ def gradient_sums(df: DataFrame, layers: list[Layer], features: str = "features"
         if rows:
             yield pa.RecordBatch.from_pydict({"g": [total.tolist()], "loss": [loss], "n": [rows]})
 
-    parts = df.select(features, label).mapInArrow(run, "g ARRAY<DOUBLE>, loss DOUBLE, n BIGINT").collect()
+    try:
+        parts = df.select(features, label).mapInArrow(run, "g ARRAY<DOUBLE>, loss DOUBLE, n BIGINT").collect()
+    finally:
+        bc.destroy()  # one broadcast a step would fill the driver's disk
     total = np.zeros(n_params)
     loss = 0.0
     rows = 0
@@ -212,8 +215,12 @@ def batch_loss_sums(df: DataFrame, layers: list[Layer], features: str = "feature
         yield pa.RecordBatch.from_pydict({"b": keys, "loss": [acc[k][0] for k in keys],
                                           "right": [acc[k][1] for k in keys], "n": [acc[k][2] for k in keys]})
 
+    try:
+        parts = df.select(features, label, batch).mapInArrow(run, "b BIGINT, loss DOUBLE, right BIGINT, n BIGINT").collect()
+    finally:
+        bc.destroy()
     out: dict[int, list] = {}
-    for r in df.select(features, label, batch).mapInArrow(run, "b BIGINT, loss DOUBLE, right BIGINT, n BIGINT").collect():
+    for r in parts:
         cur = out.setdefault(r["b"], [0.0, 0, 0])
         cur[0] += r["loss"]
         cur[1] += r["right"]

@@ -110,7 +110,8 @@ def stage_batches(spark: SparkSession, train: DataFrame, epochs: int, seed: int,
     """
     location = location or new_location(spark, "training_batches")
     assign = shuffled_batches(train.select("id"), epochs, seed, batch_size).select("epoch", "id", "batch_id")
-    assign.repartition("epoch").write.partitionBy("epoch").parquet(location)
+    # By batch too, so that several tasks write a large epoch.
+    assign.repartitionByRange("epoch", "batch_id").write.partitionBy("epoch").parquet(location)
     return spark.read.parquet(location)
 
 
