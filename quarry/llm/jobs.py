@@ -77,7 +77,7 @@ def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of documents that share three quarters of their 5-word shingles."""
-    return near_duplicate_components(read_table(spark, data_dir, "documents")).drop("_row")
+    return near_duplicate_components(read_table(spark, data_dir, "documents")).drop("_row", "_component")
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes = b"") -> DataFrame:

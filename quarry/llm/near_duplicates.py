@@ -170,11 +170,12 @@ def _across(texts: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's component of near duplicates: ``_row, key, n_shingles, component_id``.
+    """Each document's component of near duplicates: ``_row, key, n_shingles, component_id, _component``.
 
     Two documents link when their sets of distinct ``n``-word shingles have a Jaccard
     similarity of ``percent`` / 100 or more. ``component_id`` is the smallest key that links
-    lead to, the document's own included; null keys count as larger than all others.
+    lead to, the document's own included; null keys count as larger than all others. Keys may
+    be null or repeated, so only ``_component`` tells components apart (null without shingles).
 
     A text of fewer than ``n`` words has one shingle, of all its words. A null text, or one
     without words, has none and links with nothing, equal ones included. Every row of
@@ -207,11 +208,17 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 75, ke
 
     named = texts.select("name", "id").join(groups, "id", "left").select("name", F.coalesce("component", "id").alias("group"))
     members = signed.where("n > 0").select("key", "name").join(named, "name").groupBy("group").agg(F.min("key").alias("component_id"))
-    answer = named.join(members, "group").select("name", "component_id")
+    answer = named.join(members, "group").select("name", "component_id", F.col("group").alias("_component"))
     return (
         signed.select("_row", "key", "n", F.when(F.col("n") > 0, F.col("name")).alias("name"))
         .join(answer, "name", "left")
-        .select("_row", F.col("key").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
+        .select(
+            "_row",
+            F.col("key").alias(key),
+            F.col("n").alias("n_shingles"),
+            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"),
+            "_component",
+        )
     )
 
 
@@ -220,6 +227,6 @@ def one_of_each(docs: DataFrame, **options) -> DataFrame:
     source = identified(docs)
     found = stored(near_duplicate_components(source.drop("_row"), **options), "components").where("n_shingles > 0")
     key = options.get("key", "doc_id")
-    best = found.groupBy("component_id").agg(F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("_row"))).alias("best")).select("best._row")
+    best = found.groupBy("_component").agg(F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("_row"))).alias("best")).select("best._row")
     dropped = stored(found.select("_row").join(best, "_row", "left_anti"), "dropped")
     return source.join(broadcast_if_small(dropped), "_row", "left_anti").drop("_row")

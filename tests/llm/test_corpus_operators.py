@@ -85,6 +85,14 @@ def test_one_row_of_each_near_duplicate_group_stays(docs, empty):
     assert one_of_each(empty).count() == 0
 
 
+def test_different_texts_under_null_and_equal_keys_stay(spark):
+    texts = [base_text(50, seed) for seed in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (7, texts[5]), (None, texts[0] + " "), (8, texts[3] + " ")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.strip() for r in kept) == sorted(texts)
+    assert [r.doc_id for r in kept if r.text.strip() == texts[3]] == [7]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 90), (90, 100)], "a long, b long")
     assert {r.node: r.component for r in connected_components(links).collect()} == {**dict.fromkeys(range(1, 61), 1), 90: 90, 100: 90}
