@@ -9,6 +9,9 @@ Pairs are dealt to partitions by their hash. There they are counted and joined w
 documents' own pairs, and each partition's share of a document's score is summed. What
 travels is packed into arrays, one row per block of documents and partition; a pair travels
 once per document, however often it occurs there.
+
+The most frequent words' counts are broadcast. Where that leaves out words seen more than
+once, each document gets the counts of its own ones by a join.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +49,9 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 class Vocabulary:
     """Words with their counts; all others count as seen once."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
-        self.words, self.counts, self.total = words[order], counts[order], total
+        self.words, self.counts = words[order], counts[order]
 
     def logs(self, words: np.ndarray) -> np.ndarray:
         """Logarithm of each word's count."""
@@ -57,11 +61,9 @@ class Vocabulary:
         return np.log(np.where(self.words[at] == words, self.counts[at], 1))
 
 
-def _vocabulary(docs: DataFrame, text: str, most: int) -> Vocabulary:
-    """The words seen more than once, or the most frequent ones if these are over ``most``."""
-    counts = stored(word_counts(docs, text), "words")
+def _vocabulary(counts: DataFrame, most: int) -> tuple[Vocabulary, DataFrame | None]:
+    """The words seen more than once; if these are over ``most``, the most frequent ones and a table of the others."""
     sizes = counts.groupBy(F.least("count", F.lit(1_000_000)).alias("count")).agg(F.count("*").alias("words")).orderBy(F.desc("count")).collect()
-    total = counts.agg(F.sum("count")).first()[0] or 0
     least, words = 2, 0
     for row in sizes:
         words += row["words"]
@@ -69,21 +71,50 @@ def _vocabulary(docs: DataFrame, text: str, most: int) -> Vocabulary:
             least = max(least, row["count"] + 1)
             break
     known = counts.where(F.col("count") >= least).toArrow()
-    return Vocabulary(known["word"].to_numpy().view(np.uint64), known["count"].to_numpy(), total)
+    others = counts.where((F.col("count") > 1) & (F.col("count") < least)) if least > 2 else None
+    return Vocabulary(known["word"].to_numpy().view(np.uint64), known["count"].to_numpy()), others
+
+
+def _own_counts(texts: DataFrame, shared: Broadcast[Vocabulary], others: DataFrame) -> DataFrame:
+    """The counts in ``others`` of each text's words: ``file, at, words, counts``, and ``more``, the sum of their logarithms over the text."""
+
+    def missed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch["text"]):
+                found, starts = hashed_words(part)
+                row = np.repeat(np.arange(at, at + len(part)), np.diff(starts))
+                at += len(part)
+                lacking = shared.value.logs(found) == 0
+                found, row = found[lacking], row[lacking]
+                order = np.lexsort((found, row))
+                found, row = found[order], row[order]
+                first = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | (row[1:] != row[:-1])]) if len(found) else np.zeros(0, np.int64)
+                times, rows = np.diff(np.r_[first, len(found)]), pa.array(row[first])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["file"].take(rows), batch["at"].take(rows), pa.array(found[first].view(np.int64)), pa.array(times)], ["file", "at", "word", "times"]
+                )
+
+    own = texts.mapInArrow(missed, "file bigint, at bigint, word bigint, times bigint").join(others, "word")
+    found = own.groupBy("file", "at").agg(F.collect_list(F.struct("word", "count")).alias("found"), F.sum(F.col("times") * F.log("count")).alias("more"))
+    return stored(found.select("file", "at", F.col("found.word").alias("words"), F.col("found.count").alias("counts"), "more"), "own-counts")
 
 
 def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: int = 1_000_000) -> DataFrame:
     """``key, n_words, score`` for every row of ``docs``; other columns are left out.
 
     ``score`` is the mean natural logarithm per word, and null for a text that is null or
-    has no words. A document's own pairs don't count for itself. At most ``vocabulary`` words
-    have counts of their own; they are broadcast to the workers (16 bytes each).
+    has no words. A document's own pairs don't count for itself. The counts of at most
+    ``vocabulary`` words are broadcast to the workers (16 bytes each); the others' are joined.
     """
     source = identified(docs)
-    words = _vocabulary(source, text, vocabulary)
-    parts = max(1, -(-words.total // PART_WORDS))
+    counts = stored(word_counts(source, text), "words")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    words, others = _vocabulary(counts, vocabulary)
+    parts = max(1, -(-total // PART_WORDS))
     shared = docs.sparkSession.sparkContext.broadcast(words)
-    low = np.log(BACKOFF / max(words.total, 1))
+    low = np.log(BACKOFF / max(total, 1))
+    others_left = others is not None
 
     @F.arrow_udf("struct<n: bigint, base: double>")
     def alone(texts: pa.Array) -> pa.Array:
@@ -104,10 +135,14 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
             for part in slices(batch["text"]):
                 own = slice(at, at + len(part))
                 at += len(part)
+                rare = [batch[name][own].flatten().to_numpy() for name in ("words", "counts")] if others_left else None
                 found, starts = hashed_words(part)
                 if len(found) < 2:
                     continue
                 logs = shared.value.logs(found)
+                if rare:
+                    _, once = np.unique(rare[0], return_index=True)
+                    logs += Vocabulary(rare[0][once].view(np.uint64), rare[1][once]).logs(found)
                 doc = np.repeat(np.arange(len(part)), np.diff(starts))
                 # a pair seen elsewhere has words seen more than once
                 use = np.flatnonzero((doc[1:] == doc[:-1]) & (logs[1:] > 0) & (logs[:-1] > 0))
@@ -153,11 +188,17 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
         file, block = (x.as_py() for x in file_block)
         return pa.table([pa.array([file] * len(places), pa.int64()), pa.array(places.astype(np.int64) + block * BLOCK), pa.array(sums)], ["file", "at", "gain"])
 
-    packed = source.select("_row.file", "_row.at", F.col(text).alias("text")).mapInArrow(
+    texts = source.select("_row.file", "_row.at", F.col(text).alias("text"))
+    if others_left:
+        own_counts = _own_counts(texts, shared, others)
+        texts = texts.join(own_counts.drop("more"), ["file", "at"], "left")
+    packed = texts.mapInArrow(
         pairs, "part bigint, file bigint, block bigint, pairs array<bigint>, docs array<smallint>, times array<smallint>, gains array<float>"
     )
     shares = packed.groupBy("part").applyInArrow(summed, "file bigint, block bigint, docs array<smallint>, adds array<float>")
     gains = shares.groupBy("file", "block").applyInArrow(joined, "file bigint, at bigint, gain double")
-    base = source.select("_row.file", "_row.at", F.col(key), alone(text).alias("s"))
-    score = F.when(F.col("s.n") > 0, (F.col("s.base") + F.coalesce("gain", F.lit(0.0))) / F.col("s.n"))
+    base = source.select("_row.file", "_row.at", F.col(key), alone(text).alias("s"), F.lit(0.0).alias("more"))
+    if others_left:
+        base = base.drop("more").join(own_counts.select("file", "at", "more"), ["file", "at"], "left")
+    score = F.when(F.col("s.n") > 0, (F.col("s.base") + F.coalesce("more", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))) / F.col("s.n"))
     return base.join(gains, ["file", "at"], "left").select(key, F.col("s.n").alias("n_words"), score.alias("score"))

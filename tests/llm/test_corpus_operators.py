@@ -267,6 +267,14 @@ def test_backoff_scores_match_counts(docs, empty):
     assert backoff_scores(empty).count() == 0
 
 
+def test_backoff_scores_do_not_depend_on_the_broadcast_words(spark, docs):
+    draws = np.random.default_rng(5).zipf(1.3, (40, 80)) % 300
+    rows = [(i, " ".join(f"w{x}" for x in row)) for i, row in enumerate(draws)]
+    source = docs.select("doc_id", "text").where("doc_id < 5").unionByName(spark.createDataFrame(rows, "doc_id long, text string").withColumn("doc_id", F.col("doc_id") + 100))
+    full, few, none = ({r.doc_id: r.score for r in backoff_scores(source, vocabulary=most).collect()} for most in (1_000_000, 20, 0))
+    assert few == pytest.approx(full, rel=1e-5) and none == pytest.approx(full, rel=1e-5)
+
+
 # Invented personal data, in formats that the operator knows.
 PRIVATE = ["4111 1111 1111 1111", "4111-1111-1111-1111", "DE89 3704 0044 0532 0130 00", "2031-02-28", "28.02.2031", "2/28/2031", "192.0.2.17", "+1 (017) 555-0100"]
 
