@@ -160,7 +160,7 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
                 file, place = files[own][doc], places[own][doc] % BLOCK
                 cut = np.flatnonzero(np.r_[True, (target[1:] != target[:-1]) | (block[1:] != block[:-1]) | (file[1:] != file[:-1])]) if len(pair) else np.zeros(0, np.int64)
                 ends = pa.array(np.r_[cut, len(pair)].astype(np.int32))
-                lists = [pair.view(np.int64), place.astype(np.int16), np.minimum(times, 32767).astype(np.int16), gain.astype(np.float32)]
+                lists = [pair.view(np.int64), place.astype(np.int16), times.astype(np.int32), gain.astype(np.float32)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(target[cut]), pa.array(file[cut]), pa.array(block[cut]), *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in lists)],
                     ["part", "file", "block", "pairs", "docs", "times", "gains"],
@@ -193,7 +193,7 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
         own_counts = _own_counts(texts, shared, others)
         texts = texts.join(own_counts.drop("more"), ["file", "at"], "left")
     packed = texts.mapInArrow(
-        pairs, "part bigint, file bigint, block bigint, pairs array<bigint>, docs array<smallint>, times array<smallint>, gains array<float>"
+        pairs, "part bigint, file bigint, block bigint, pairs array<bigint>, docs array<smallint>, times array<int>, gains array<float>"
     )
     shares = packed.groupBy("part").applyInArrow(summed, "file bigint, block bigint, docs array<smallint>, adds array<float>")
     gains = shares.groupBy("file", "block").applyInArrow(joined, "file bigint, at bigint, gain double")

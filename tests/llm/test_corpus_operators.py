@@ -275,6 +275,15 @@ def test_backoff_scores_do_not_depend_on_the_broadcast_words(spark, docs):
     assert few == pytest.approx(full, rel=1e-5) and none == pytest.approx(full, rel=1e-5)
 
 
+def test_backoff_scores_count_all_repeats_of_a_pair(spark):
+    rows = [(1, "a b " * 40_000), (2, "a b")]
+    found = {r.doc_id: r.score for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    total, single = 80_002, 40_001
+    first, other = np.log(0.4 * single / total), np.log(1 / single)
+    assert found[1] == pytest.approx((40_000 * first + 40_000 * other) / 80_000, rel=1e-5)
+    assert found[2] == pytest.approx((first + np.log(40_000 / single)) / 2, rel=1e-5)
+
+
 # Invented personal data, in formats that the operator knows.
 PRIVATE = ["4111 1111 1111 1111", "4111-1111-1111-1111", "DE89 3704 0044 0532 0130 00", "2031-02-28", "28.02.2031", "2/28/2031", "192.0.2.17", "+1 (017) 555-0100"]
 
