@@ -1,12 +1,13 @@
 """Main text of web pages by removal of site templates.
 
 Each page's element subtrees are hashed, and Spark counts on how many different pages of a
-host each of them occurs. Subtrees that recur are the site's template and are deleted.
+host each of them occurs. Subtrees that recur on a good share of the host's pages are the
+site's template and are deleted.
 Elements that are never article text by their very kind or name (menus, footers, forms,
 adverts, reader comments, ...) go as well, so that a site with few pages comes out clean too.
 
-Where a page marks its article, the article's paragraphs and headings always stay, even when
-many articles share them.
+Where a page marks its article, nothing in the article is deleted for recurring, since many
+articles may share a passage.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import identified, stored
+from quarry.llm.tables import broadcast_if_small, identified, stored
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -41,7 +42,6 @@ ARTICLES = frozenset(("article", "main"))
 #: Starting one of these ends an open element of the listed kinds.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 CONTAINERS = BLOCKS - {"body", "html", "article", "main"}
-RUNNING_TEXT = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split())
 
 
 def _hash(text: str) -> int:
@@ -125,7 +125,7 @@ class _Page:
     def _end(self, at: int) -> None:
         """Close the open elements from place ``at`` on."""
         for tag, start, _, inside, number in reversed(self.open[at:]):
-            if tag in CONTAINERS and not (inside and tag in RUNNING_TEXT):
+            if tag in CONTAINERS and not inside:
                 self.subtrees[number] = _hash("".join(self.parts[start:]))
             self.fresh |= tag in BLOCKS
         del self.open[at:]
@@ -141,11 +141,12 @@ class _Page:
         return found
 
 
-def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", min_pages: int = 8) -> DataFrame:
+def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", min_pages: int = 8, min_share: float = 0.1) -> DataFrame:
     """Each page's main text: ``key, url, text, n_chars``.
 
     A subtree is template if at least ``min_pages`` pages of its host with different texts
-    have it; copies of one page count once. Character references are decoded, white space
+    have it, and at least the share ``min_share`` of all such pages; copies of one page count
+    once. Nothing inside a marked article is template. Character references are decoded, white space
     within a block becomes one space, blocks are joined by a line break in page order. A page
     without article text, or with a null html, has an empty text. Pages without a host share
     an empty one. Every row gives one row; other columns are left out.
@@ -167,9 +168,10 @@ def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
     source = identified(pages).select("_row", F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), parsed(html).alias("p"))
     read = stored(source.select("_row", "key", "url", "host", "p.*"), "pages")
     subtrees = read.select("_row", "host", "content", F.explode("subtrees").alias("subtree"))
-    template = (
-        subtrees.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    )
+    # hosts so large that the share asks for more than ``min_pages``
+    sizes = read.select("host", "content").distinct().groupBy("host").agg((F.count("*") * min_share).alias("least")).where(F.col("least") > min_pages)
+    recurring = subtrees.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    template = recurring.join(broadcast_if_small(stored(sizes, "hosts")), "host", "left").where("least is null or pages >= least").select("host", "subtree")
     # only pages with a subtree that holds text have to look up their templates
     held = F.exists("blocks", lambda b: F.size(b["holders"]) > 0)
     own = subtrees.join(template, ["host", "subtree"]).groupBy("_row").agg(F.collect_list("subtree").alias("template"))

@@ -324,3 +324,13 @@ def test_page_text_without_templates(spark, sf001):
         lines = [" ".join(re.sub("<[^>]*>", " ", x).split()) for x in re.split("</?(?:p|h1)>", inner)]
         assert found[r.page_id].text == "\n".join(filter(None, lines)).replace("&quot;", '"').replace("&amp;", "&")
         assert found[r.page_id].n_chars == len(found[r.page_id].text)
+
+
+def test_passages_that_few_pages_or_near_copies_share_stay(spark):
+    body = "<div><p>Shared</p>body</div>"
+    pages = [(i, f"http://copies.example/{i}", f"<article><h1>Headline {i}</h1>{body}</article>") for i in range(12)]
+    heading = lambda i: "<h2>Summary</h2>" if i < 110 and i % 11 == 0 else ""
+    pages += [(100 + i, f"http://large.example/{i}", f"<div>Slogan</div>{heading(i)}<p>Text {i}</p>") for i in range(120)]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Headline {i}\nShared\nbody" for i in range(12))
+    assert found[100] == "Summary\nText 0" and found[101] == "Text 1"
