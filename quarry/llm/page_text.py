@@ -31,7 +31,7 @@ BLOCKS = frozenset(
 DROPPED = frozenset(
     "aside button dialog footer form head iframe input math menu nav noscript object option script select style svg template textarea title".split()
 )
-#: Words in an element's class or id that give it away.
+#: Class names and ids that give an element away.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu "
     "modal nav navbar navigation newsletter notice overlay popup promo related reply share sidebar signup social sponsor sponsored subscribe widget".split()
@@ -39,6 +39,10 @@ DROPPED_NAMES = frozenset(
 #: Those that are templates only outside the article, since articles have headers of their own.
 OUTER_NAMES = frozenset(("header", "masthead", "topbar"))
 ARTICLES = frozenset(("article", "main"))
+#: What a head may hold; anything else begins the body, even where the head isn't closed.
+HEAD_CONTENT = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+#: Text in the page's article, and in one that is, or stands in, an element to drop.
+OWN, SPARE = 1, 2
 #: Starting one of these ends an open element of the listed kinds.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 CONTAINERS = BLOCKS - {"body", "html", "article", "main"}
@@ -58,11 +62,11 @@ class _Page:
     """Text blocks of a page, each with the subtrees that hold it."""
 
     def __init__(self, html: str):
-        self.open: list[tuple[str, int, bool, bool, int]] = []  # tag, place in parts, dropped, in an article, number
+        self.open: list[tuple[str, int, bool, int, int]] = []  # tag, place in parts, dropped, in an article (OWN, SPARE or 0), number
         self.parts: list[str] = []
         self.subtrees: dict[int, int] = {}  # element's number: hash
-        self.blocks: list[tuple[list[str], tuple[int, ...], bool]] = []
-        self.has_article = False
+        self.blocks: list[tuple[list[str], tuple[int, ...], int]] = []
+        self.has_article = self.has_mark = False
         self.fresh = True
         self.count = at = 0
         while found := TAG.search(html, at):
@@ -81,6 +85,8 @@ class _Page:
         self._end(0)
 
     def _start(self, tag: str, attributes: str) -> None:
+        if self.open and (tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_CONTENT):
+            self._close("head")
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] in CLOSES.get(tag, ()):
                 self._end(k)
@@ -93,13 +99,17 @@ class _Page:
             if tag == "br":
                 self._data(" ")
             return
-        dropped, inside = self.open[-1][2:4] if self.open else (False, False)
+        dropped, inside = self.open[-1][2:4] if self.open else (False, 0)
         given = {name.lower(): "".join(values).lower() for name, *values in NAMES.findall(attributes)} if "=" in attributes else {}
         if tag not in ("html", "body"):
-            names = set(re.split("[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}")) if given else frozenset()
+            names = set(f"{given.get('class', '')} {given.get('id', '')}".split()) if given else frozenset()
             dropped |= tag in DROPPED or bool(names & DROPPED_NAMES) or not inside and (tag == "header" or bool(names & OUTER_NAMES))
-        if (tag in ARTICLES or given.get("role") == "main") and not dropped:
-            inside = self.has_article = True
+        if tag in ARTICLES or given.get("role") == "main":
+            if dropped:
+                dropped, inside = False, SPARE
+            elif inside != SPARE:
+                inside, self.has_mark = OWN, True
+                self.has_article |= tag == "article"
         self.count += 1
         self.open.append((tag, len(self.parts) - 1, dropped, inside, self.count))
 
@@ -113,8 +123,10 @@ class _Page:
     def _data(self, data: str) -> None:
         if not data:
             return
+        if self.open and self.open[-1][0] == "head" and not data.isspace():
+            self._close("head")
         self.parts.append(data)
-        dropped, inside = self.open[-1][2:4] if self.open else (False, False)
+        dropped, inside = self.open[-1][2:4] if self.open else (False, 0)
         if dropped:
             return
         if self.fresh or not self.blocks:
@@ -131,10 +143,14 @@ class _Page:
         del self.open[at:]
 
     def lines(self) -> list[tuple[str, list[int]]]:
-        """The article's blocks, without an article the page's, and the hashes of the subtrees that hold each."""
+        """The article's blocks, without an article the page's, and the hashes of the subtrees that hold each.
+
+        An article in an element to drop counts only if the page has no other: it may be a
+        reader's comment, or the main one in an oddly named wrapper.
+        """
         found = []
         for words, holders, inside in self.blocks:
-            if inside or not self.has_article:
+            if not self.has_article if inside == SPARE else inside or not self.has_mark:
                 line = " ".join("".join(words).split())
                 if line:
                     found.append((line, [self.subtrees[h] for h in holders if h in self.subtrees]))

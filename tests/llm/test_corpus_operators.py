@@ -20,7 +20,7 @@ from quarry.llm.mixing import mix_sources, repeated
 from quarry.llm.near_duplicates import near_duplicate_components, one_of_each
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import combinations, nonnegative_least_squares, pack_documents, plan_windows
-from quarry.llm.page_text import page_texts
+from quarry.llm.page_text import _Page, page_texts
 from quarry.llm.pseudonyms import account_valid, luhn_valid, permuted, pseudonym, pseudonymise
 from quarry.llm.url_rules import GlobAutomaton, judge_urls
 
@@ -334,3 +334,23 @@ def test_passages_that_few_pages_or_near_copies_share_stay(spark):
     found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert all(found[i] == f"Headline {i}\nShared\nbody" for i in range(12))
     assert found[100] == "Summary\nText 0" and found[101] == "Text 1"
+
+
+@pytest.mark.parametrize(
+    ("html", "lines"),
+    [
+        ("<html><head><title>t</title><meta name=a><body><p>One</p></body></html>", ["One"]),
+        ("<head><title>t</title><p>One</p><p>Two</p>", ["One", "Two"]),
+        ("<head><title>t</title>One<p>Two</p>", ["One", "Two"]),
+        ("<head><style>p {}</style></head><body><p>One</p>", ["One"]),
+        ("<div class='page has-sidebar'><main class=with-comments><p>One</p></main></div>", ["One"]),
+        ("<article class='no-sidebar'><p>One</p><div class='box comments'>no</div></article>", ["One"]),
+        ("<div class=sidebar><p>Menu</p><main><p>One</p><nav>no</nav></main></div>", ["One"]),
+        ("<form><article class=sponsored><p>One</p></article></form>", ["One"]),
+        ("<main><div class=sidebar><article><p>One</p></article></div></main>", ["One"]),
+        ("<main><article><p>One</p></article><div id=comments><article>no</article></div></main>", ["One"]),
+        ("<div>One</div><aside>no</aside>", ["One"]),
+    ],
+)
+def test_article_in_odd_layouts_stays(html, lines):
+    assert [line for line, _ in _Page(html).lines()] == lines
