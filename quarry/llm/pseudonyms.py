@@ -10,7 +10,7 @@ to one, so equal values stay equal, and different ones different, across all doc
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
@@ -30,10 +30,15 @@ PATTERN = re.compile(
     r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
     r"|(?P<date>\d{4}-\d\d-\d\d|\d{1,2}([./-])\d{1,2}\5\d{4})(?!\w|[-/.]\d)"
     r"|(?P<card>\d(?:[ -]?\d){12,18})(?!\w|[-.]\d)"
-    r"|(?P<phone>\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4})(?!\w|[-.]\d)"
+    r"|(?P<phone>\+\d{10,15}|\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}|\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})?[ .-]?\d{4,12})(?!\w|[-.]\d)"
     r")"
 )
 
+#: The usual ways to write a card number.
+CARD = re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5})(?!\d)")
+#: Country code of a telephone number: followed by a separator, or told by its first digits.
+COUNTRY = re.compile(r"\+\d{1,3}(?=[ .(-])|\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
+
 
 def permuted(value: int, size: int, key: bytes, format_name: str) -> int:
     """A keyed one-to-one mapping of 0 to ``size`` - 1 onto itself."""
@@ -117,10 +122,43 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
         return _new_date(text, key)
     if kind == "card":
         return _new_digits(text, key, kind, luhn_valid) if luhn_valid(text) else None
-    prefix = re.match(r"\+\d{1,3}(?=[ .(-])|", text)[0]
+    prefix = COUNTRY.match(text)[0]
     return prefix + _new_digits(text[len(prefix) :], key, kind) if 7 <= sum(c.isdigit() for c in text) <= 15 else None
 
 
+def personal_values(text: str, key: bytes) -> Iterator[tuple[str, int, int, str]]:
+    """Kind, start, end and pseudonym of each valid value in ``text``, in order.
+
+    A match may take in digits or words next to a value. So a card number in its usual form
+    goes first; where a match isn't valid, its beginnings up to a blank or hyphen are tried,
+    the longest first, and then the search goes on from its next group. Parts of what looks
+    like a card or account number but isn't valid don't count as telephone numbers.
+    """
+    at = closed = 0
+    while match := PATTERN.search(text, at):
+        start, found, new = match.start(), match, None
+        if match.lastgroup == "card" and (card := CARD.search(match[0])):
+            if luhn_valid(card[0]):
+                found = PATTERN.match(text, start + card.start(), start + card.end()) or match
+            elif not luhn_valid(match[0]):
+                closed = max(closed, start + card.end())
+        while found:
+            if found.start() >= closed or found.lastgroup not in ("card", "phone") or CARD.fullmatch(found[0]):
+                new = pseudonym(found.lastgroup, found[0], key)
+            if new is not None:
+                break
+            cut = max(found[0].rfind(" "), found[0].rfind("-"))
+            found = PATTERN.match(text, start, start + cut) if cut > 0 else None
+        if found:
+            yield found.lastgroup, found.start(), found.end(), new
+            at = found.end()
+        else:
+            if match.lastgroup == "account":
+                closed = max(closed, match.end())
+            gap = re.search("[ -]", match[0])
+            at = start + gap.end() if gap else match.end()
+
+
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and ``pseudonyms``: kind, start and length in the new text.
 
@@ -133,14 +171,11 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
         rows = []
         for value in texts.to_pylist():
             out, found, done, size = [], [], 0, 0
-            for match in PATTERN.finditer(value or ""):
-                new = pseudonym(match.lastgroup, match[0], key)
-                if new is None:
-                    continue
-                before = value[done : match.start()]
-                found.append({"kind": match.lastgroup, "start": size + len(before), "length": len(new)})
+            for kind, start, end, new in personal_values(value or "", key):
+                before = value[done:start]
+                found.append({"kind": kind, "start": size + len(before), "length": len(new)})
                 out += [before, new]
-                size, done = size + len(before) + len(new), match.end()
+                size, done = size + len(before) + len(new), end
             rows.append({"text": None if value is None else "".join([*out, value[done:]]), "found": found})
         found_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
         return pa.array(rows, pa.struct([("text", pa.string()), ("found", found_type)]))

@@ -21,7 +21,7 @@ from quarry.llm.near_duplicates import near_duplicate_components, one_of_each
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import combinations, nonnegative_least_squares, pack_documents, plan_windows
 from quarry.llm.page_text import _Page, page_texts
-from quarry.llm.pseudonyms import account_valid, luhn_valid, permuted, pseudonym, pseudonymise
+from quarry.llm.pseudonyms import account_valid, luhn_valid, permuted, personal_values, pseudonym, pseudonymise
 from quarry.llm.url_rules import GlobAutomaton, judge_urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, rank int"
@@ -307,6 +307,33 @@ def test_pseudonyms_keep_format_and_links(spark, empty):
         assert sorted(permuted(x, size, b"key", "test") for x in range(size)) == list(range(size))
 
 
+@pytest.mark.parametrize(
+    ("text", "values"),  # invented numbers
+    [
+        ("4111 1111 1111 1111 12/27", ["4111 1111 1111 1111"]),
+        ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
+        ("4111111111111111 123", ["4111111111111111"]),
+        ("no 12 4111 1111 1111 1111.", ["4111 1111 1111 1111"]),
+        ("1234 4111 1111 1111 1111", ["4111 1111 1111 1111"]),
+        ("411111 1111111111 12/27", ["411111 1111111111"]),
+        ("GB82 WEST 1234 5698 7654 32 BIC", ["GB82 WEST 1234 5698 7654 32"]),
+        ("AT61 1904 3002 3457 3201 BIC", ["AT61 1904 3002 3457 3201"]),
+        ("AT61 1904 3002 3457 3201 BANK OF X", ["AT61 1904 3002 3457 3201"]),
+        ("call +14155550123 now", ["+14155550123"]),
+        ("+49 30 12345678, +44 20 7946 0958", ["+49 30 12345678", "+44 20 7946 0958"]),
+        ("555 010 0123 2024", ["555 010 0123"]),
+        ("4111 1111 1111 1112 and 4111 1111 1111 1112 12/27 stay", []),
+        ("DE88 3704 0044 0532 0130 00 and 2031-02-30 and 10.200.300.400 stay", []),
+    ],
+)
+def test_personal_values_next_to_other_words(text, values):
+    assert [text[start:end] for _, start, end, _ in personal_values(text, b"key")] == values
+
+
+def test_telephone_numbers_match_across_formats():
+    assert pseudonym("phone", "+1 415 555 0123", b"key").replace(" ", "") == pseudonym("phone", "+14155550123", b"key")
+
+
 def test_page_text_without_templates(spark, sf001):
     frame = "<nav><a>Home</a></nav><div>All rights &amp; wrongs</div><form>Search</form>{}<div class='side-bar'><p>Most read</p></div><footer>f</footer>"
     pages = [(i, f"http://A.example/{i}", frame.format(f"<div><h1>T{i}</h1><p>Text  {i}<br>more &lt;b&gt;</p><p>Same line</p></div>")) for i in range(20)]
