@@ -19,7 +19,10 @@ from quarry.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; unreadable or ambiguous ones go."""
+    """Documents in a language that the labelled ones teach; unreadable or ambiguous ones go.
+
+    If no document is labelled, all readable ones stay.
+    """
     return in_known_language(docs, fit_languages(docs))
 
 

@@ -137,7 +137,7 @@ def _judged(docs: DataFrame, model: LanguageModel, text: str, sure: float) -> Da
 
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
-        readable, answer = F.lit(False), F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
+        answer = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
     else:
         answer = decoded(text)
     return docs.withColumn("_readable", readable).withColumn("_answer", answer)
@@ -159,5 +159,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", sure: float = SURE) -> DataFrame:
-    """The rows of ``docs`` whose text is readable and clearly in one of the model's languages."""
-    return _judged(docs, model, text, sure).where("_readable and not _answer.ambiguous").drop("_readable", "_answer")
+    """The rows of ``docs`` whose text is readable and clearly in one of the model's languages.
+
+    A model without languages can't judge, so all readable rows stay.
+    """
+    clear = "_readable and not _answer.ambiguous" if model.languages else "_readable"
+    return _judged(docs, model, text, sure).where(clear).drop("_readable", "_answer")

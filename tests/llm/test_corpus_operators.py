@@ -15,7 +15,7 @@ from quarry.llm import jobs
 from quarry.llm.backoff import backoff_scores
 from quarry.llm.components import connected_components
 from quarry.llm.exact_dedup import exact_duplicates, without_duplicates
-from quarry.llm.language import fit_languages, predict_languages
+from quarry.llm.language import fit_languages, in_known_language, predict_languages
 from quarry.llm.mixing import mix_sources, repeated
 from quarry.llm.near_duplicates import near_duplicate_components, one_of_each
 from quarry.llm.neighbours import nearest_neighbours
@@ -206,6 +206,13 @@ def test_languages_of_held_out_documents(spark, docs, empty, sf001):
     assert predict_languages(empty, model).count() == 0
 
 
+def test_readable_documents_stay_without_labelled_ones(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = in_known_language(unlabelled, fit_languages(unlabelled))
+    assert kept.columns == docs.columns
+    assert kept.count() == sum(bool(re.search("[a-z]", r.text or "")) for r in docs.collect()) > 10
+
+
 def test_urls_match_plain_rules(spark, sf001):
     odd = ["http://NET/x", "https://a.b.Net/", "http://net?x", "http://notnet/", "x.net/", None, "", "://org/fr/", "a://m.example.com:80/de/", "http://example.com/de", "http://x/y.net/z"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(odd)], "page_id long, url string, host string")
