@@ -49,3 +49,14 @@ def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     by a shuffle.
     """
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def in_order(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """``df`` stored in the order of ``columns`` (nulls first), with each row's place.
+
+    ``_at`` ascends in that order and grows by one from row to row within a ``_part``, a run of
+    rows that one task wrote. A group of rows with equal values may span several parts, so its
+    size doesn't matter.
+    """
+    placed = df.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn("_at", F.monotonically_increasing_id())
+    return stored(placed.withColumn("_part", F.shiftright("_at", 33)), name)
