@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -40,3 +42,18 @@ def index_catalogue(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one stored object of this run."""
     return f"{storage_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:16]}"
+
+
+def bucketed_table(df: DataFrame, name: str, key: str, buckets: int, sort_by: Sequence[str] = ()) -> str:
+    """Store ``df`` as a catalogue table of the session, in ``buckets`` by a hash of ``key``; returns the table's name.
+
+    Each bucket's files are sorted by ``key``, then ``sort_by``. A filter on ``key`` reads one
+    bucket, and tables with the same buckets join on it without a shuffle. Rows are dealt to the
+    writing tasks by ranges within the buckets, so a key with very many rows gets several files.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex[:16]}"
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    (df.repartitionByRange(bucket, key, *sort_by).write.bucketBy(buckets, key).sortBy(key, *sort_by)
+     .option("path", new_location(spark, name)).saveAsTable(table))
+    return table
