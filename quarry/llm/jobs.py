@@ -16,6 +16,7 @@ from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_documents
 from quarry.llm.page_text import page_texts
 from quarry.llm.pseudonyms import pseudonymise
+from quarry.llm.repeated_lines import without_repeated_lines
 from quarry.llm.url_rules import judge_urls
 from quarry.sources.tables import read_table
 
@@ -87,3 +88,9 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes = b""
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonymise(docs, key or os.environ.get("PSEUDONYM_KEY", "").encode())
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses because others repeat them, and a digest of the text that stays."""
+    kept = without_repeated_lines(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
