@@ -50,6 +50,7 @@ def bucketed_table(df: DataFrame, name: str, key: str, buckets: int, sort_by: Se
     Each bucket's files are sorted by ``key``, then ``sort_by``. A filter on ``key`` reads one
     bucket, and tables with the same buckets join on it without a shuffle. Rows are dealt to the
     writing tasks by ranges within the buckets, so a key with very many rows gets several files.
+    Repartition a union of such tables before grouping it: Spark wrongly takes it for bucketed.
     """
     spark = df.sparkSession
     table = f"{name}_{uuid.uuid4().hex[:16]}"
