@@ -109,4 +109,5 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     repeated = stored(runs.merged(runs.runs()).where(F.col("docs") >= documents).select("line", F.col("latest._row").alias("latest")), "repeated")
     held = lines.select("_row", F.explode("lines").alias("line"))
     dropped = stored(held.join(repeated, "line").where("_row <> latest").groupBy("_row").agg(F.collect_list("line").alias("dropped")), "dropped")
-    return source.join(dropped, "_row", "left").select("_row", F.col("key").alias(key), _kept(chars)("text", "dropped").alias("kept")).select("_row", key, F.col("kept.text").alias(text), "kept.n_lines", "kept.n_dropped")
+    # merged at every size: whether Spark may broadcast what is dropped should not change the plan
+    return source.join(dropped.hint("merge"), "_row", "left").select("_row", F.col("key").alias(key), _kept(chars)("text", "dropped").alias("kept")).select("_row", key, F.col("kept.text").alias(text), "kept.n_lines", "kept.n_dropped")
