@@ -161,16 +161,20 @@ def run_summary(metrics: DataFrame, configs: DataFrame) -> DataFrame:
 def parameter_histograms(checkpoints: DataFrame, bins: int = 20) -> DataFrame:
     """``run_id, layer, bin, bin_lo, bin_hi, n``: equal-width histograms of each layer's weights."""
     units = checkpoints.dropDuplicates(["run_id", "layer", "out_idx"])
-    values = units.select("run_id", "layer", F.explode("weights").alias("v"))
-    ranges = values.groupBy("run_id", "layer").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    return histograms(units.select("run_id", "layer", F.explode("weights").alias("v")), ["run_id", "layer"], bins)
+
+
+def histograms(values: DataFrame, keys: list[str], bins: int = 20) -> DataFrame:
+    """``*keys, bin, bin_lo, bin_hi, n``: how the values ``v`` of each key spread from its smallest to its largest."""
+    ranges = values.groupBy(*keys).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     ranges = ranges.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    binned = (values.join(ranges, ["run_id", "layer"])
+    binned = (values.join(ranges, keys)
               .withColumn("bin", F.when(F.col("w") > 0, F.least(
                   F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(bins - 1))).otherwise(0).cast("int"))
-              .groupBy("run_id", "layer", "bin").agg(F.count(F.lit(1)).alias("n")))
-    grid = ranges.select("run_id", "layer", "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    return (grid.join(binned, ["run_id", "layer", "bin"], "left")
-            .select("run_id", "layer", "bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_lo"),
+              .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n")))
+    grid = ranges.select(*keys, "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    return (grid.join(binned, [*keys, "bin"], "left")
+            .select(*keys, "bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_lo"),
                     (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_hi"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 

@@ -9,6 +9,7 @@ Losses and predictions over logits are native expressions.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,7 +69,7 @@ def forward(layers: list[Layer], x: np.ndarray) -> tuple[np.ndarray, list[np.nda
     return h, inputs
 
 
-def _matrix(col: pa.Array, width: int) -> np.ndarray:
+def matrix(col: pa.Array, width: int) -> np.ndarray:
     """Rows of a list column with ``width`` values each, as a float64 matrix."""
     if isinstance(col, pa.ChunkedArray):
         col = col.combine_chunks()
@@ -81,16 +82,14 @@ def score(df: DataFrame, layers: list[Layer], features: str = "features") -> Dat
     width = layers[0].weights.shape[1]
     keep = [c for c in df.columns]
     out_schema = T.StructType([*df.schema.fields, T.StructField("logits", T.ArrayType(T.DoubleType()))])
-    bc = df.sparkSession.sparkContext.broadcast(layers)
 
     def run(batches):
-        model = bc.value
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = _matrix(batch.column(features), width)
+            x = matrix(batch.column(features), width)
             with np.errstate(all="ignore"):
-                z, _ = forward(model, x)
+                z, _ = forward(layers, x)
             logits = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, z.size + 1, z.shape[1], dtype=np.int32)), pa.array(z.ravel()))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], logits],
@@ -117,115 +116,64 @@ def has_features(width: int = FEATURE_WIDTH, features: str = "features") -> Colu
     return (F.size(f) == width) & ~F.exists(f, lambda v: F.isnan(v))
 
 
+def loss_gradients(layers: list[Layer], x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Loss gradients summed over the rows of ``x``, layer by layer, weights before bias, and the summed loss."""
+    z, inputs = forward(layers, x)
+    m = z.max(axis=1, keepdims=True)
+    e = np.exp(z - m)
+    s = e.sum(axis=1, keepdims=True)
+    rows = np.arange(len(y))
+    loss = float((m[:, 0] + np.log(s[:, 0]) - z[rows, y]).sum())
+    delta = e / s
+    delta[rows, y] -= 1.0
+    grads = []
+    for i in range(len(layers) - 1, -1, -1):
+        grads += [delta.sum(axis=0), (delta.T @ inputs[i]).ravel()]
+        if i > 0:
+            delta = (delta @ layers[i].weights) * (inputs[i] > 0)
+    return np.concatenate(grads[::-1]), loss
+
+
+def row_losses(layers: list[Layer], x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's loss, and whether its first largest logit is its label (never with a NaN)."""
+    with np.errstate(all="ignore"):
+        z, _ = forward(layers, x)
+        m = z.max(axis=1, keepdims=True)
+        loss = m[:, 0] + np.log(np.exp(z - m).sum(axis=1)) - z[np.arange(len(y)), y]
+    return loss, ~np.isnan(z).any(axis=1) & (z.argmax(axis=1) == y)
+
+
+def split_parameters(layers: list[Layer], flat: np.ndarray) -> list[np.ndarray]:
+    """``flat`` cut into the shapes of every layer's weights and bias."""
+    shapes = [part.shape for layer in layers for part in (layer.weights, layer.bias)]
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
+
+
 def gradient_sums(df: DataFrame, layers: list[Layer], features: str = "features",
                   label: str = "label") -> tuple[list[tuple[np.ndarray, np.ndarray]], float, int]:
-    """Summed loss gradients of every layer over the rows of ``df``, the summed loss and the row count.
+    """Summed loss gradients of every layer (weights, bias) over the rows of ``df``, the summed loss and the row count.
 
     Each task adds up its rows' gradients in NumPy and emits one row of sums; the
     driver adds the per-task rows (their number is bounded by the task count, not
     by the data). Divide by the count for batch means.
     """
     width = layers[0].weights.shape[1]
-    bc = df.sparkSession.sparkContext.broadcast(layers)
-    n_params = sum(layer.weights.size + layer.bias.size for layer in layers)
 
     def run(batches):
-        model = bc.value
-        total = np.zeros(n_params)
-        loss = 0.0
-        rows = 0
+        total, loss, rows = 0.0, 0.0, 0
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = _matrix(batch.column(features), width)
-            y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.int64)
-            z, inputs = forward(model, x)
-            m = z.max(axis=1, keepdims=True)
-            e = np.exp(z - m)
-            s = e.sum(axis=1, keepdims=True)
-            p = e / s
-            loss += float((m[:, 0] + np.log(s[:, 0]) - z[np.arange(len(y)), y]).sum())
-            delta = p
-            delta[np.arange(len(y)), y] -= 1.0
-            grads = []
-            for i in range(len(model) - 1, -1, -1):
-                layer = model[i]
-                grads.append((delta.T @ inputs[i], delta.sum(axis=0)))
-                if i > 0:
-                    delta = (delta @ layer.weights) * (inputs[i] > 0)
-            flat = np.concatenate([np.concatenate([gw.ravel(), gb]) for gw, gb in reversed(grads)])
-            total += flat
-            rows += len(y)
+            if batch.num_rows:
+                y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.int64)
+                own, own_loss = loss_gradients(layers, matrix(batch.column(features), width), y)
+                total, loss, rows = total + own, loss + own_loss, rows + len(y)
         if rows:
             yield pa.RecordBatch.from_pydict({"g": [total.tolist()], "loss": [loss], "n": [rows]})
 
-    try:
-        parts = df.select(features, label).mapInArrow(run, "g ARRAY<DOUBLE>, loss DOUBLE, n BIGINT").collect()
-    finally:
-        bc.destroy()  # one broadcast a step would fill the driver's disk
-    total = np.zeros(n_params)
-    loss = 0.0
-    rows = 0
-    for r in parts:
-        total += np.asarray(r["g"])
-        loss += r["loss"]
-        rows += r["n"]
-    grads = []
-    at = 0
-    for layer in layers:
-        w = total[at:at + layer.weights.size].reshape(layer.weights.shape)
-        at += layer.weights.size
-        b = total[at:at + layer.bias.size]
-        at += layer.bias.size
-        grads.append((w, b))
-    return grads, loss, rows
-
-
-def batch_loss_sums(df: DataFrame, layers: list[Layer], features: str = "features", label: str = "label",
-                    batch: str = "batch_id") -> dict[int, tuple[float, int, int]]:
-    """Per batch: summed loss, rows whose first largest logit is the label, and rows.
-
-    One pass over ``df``; each task returns one row per batch it holds, so the
-    driver receives about one row per batch.
-    """
-    width = layers[0].weights.shape[1]
-    bc = df.sparkSession.sparkContext.broadcast(layers)
-
-    def run(batches):
-        model = bc.value
-        acc: dict[int, list] = {}
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = _matrix(b.column(features), width)
-            y = b.column(label).to_numpy(zero_copy_only=False).astype(np.int64)
-            ids = b.column(batch).to_numpy(zero_copy_only=False).astype(np.int64)
-            with np.errstate(all="ignore"):
-                z, _ = forward(model, x)
-                m = z.max(axis=1, keepdims=True)
-                loss = m[:, 0] + np.log(np.exp(z - m).sum(axis=1)) - z[np.arange(len(y)), y]
-            right = (~np.isnan(z).any(axis=1)) & (np.argmax(z, axis=1) == y)
-            for k in np.unique(ids):
-                sel = ids == k
-                cur = acc.setdefault(int(k), [0.0, 0, 0])
-                cur[0] += float(loss[sel].sum())
-                cur[1] += int(right[sel].sum())
-                cur[2] += int(sel.sum())
-        keys = list(acc)
-        yield pa.RecordBatch.from_pydict({"b": keys, "loss": [acc[k][0] for k in keys],
-                                          "right": [acc[k][1] for k in keys], "n": [acc[k][2] for k in keys]})
-
-    try:
-        parts = df.select(features, label, batch).mapInArrow(run, "b BIGINT, loss DOUBLE, right BIGINT, n BIGINT").collect()
-    finally:
-        bc.destroy()
-    out: dict[int, list] = {}
-    for r in parts:
-        cur = out.setdefault(r["b"], [0.0, 0, 0])
-        cur[0] += r["loss"]
-        cur[1] += r["right"]
-        cur[2] += r["n"]
-    return {k: tuple(v) for k, v in out.items()}
+    parts = df.select(features, label).mapInArrow(run, "g ARRAY<DOUBLE>, loss DOUBLE, n BIGINT").collect()
+    total = sum((np.asarray(r["g"]) for r in parts), np.zeros(sum(p.size for layer in layers for p in (layer.weights, layer.bias))))
+    grads = split_parameters(layers, total)
+    return list(zip(grads[::2], grads[1::2])), sum(r["loss"] for r in parts), sum(r["n"] for r in parts)
 
 
 def apply_layers(df: DataFrame, layers: list[Layer], features: str = "features") -> DataFrame:
@@ -237,16 +185,14 @@ def apply_layers(df: DataFrame, layers: list[Layer], features: str = "features")
     keep = [c for c in df.columns if c != features]
     out_schema = T.StructType([*[f for f in df.schema.fields if f.name != features],
                                T.StructField(features, T.ArrayType(T.DoubleType()))])
-    bc = df.sparkSession.sparkContext.broadcast(layers)
 
     def run(batches):
-        fixed = bc.value
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            h = _matrix(batch.column(features), width)
+            h = matrix(batch.column(features), width)
             with np.errstate(all="ignore"):
-                for layer in fixed:
+                for layer in layers:
                     h = np.maximum(h @ layer.weights.T + layer.bias, 0.0)
             out = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, h.size + 1, h.shape[1], dtype=np.int32)), pa.array(h.ravel()))

@@ -1,26 +1,27 @@
-"""Mini-batch training of dense models on a feature column, one Spark job per step.
+"""Mini-batch training of dense models on a feature column, one Spark job per epoch.
 
-The batch assignment of every epoch is written once to the shared folder,
-partitioned by epoch. When an epoch starts, its assignment is joined to the
-training rows and kept in memory for the epoch; a step reads one batch, the executors sum the batch's gradients, and the
-driver, which holds only parameters, applies the update.
-Evaluation after an epoch is one aggregation over the test rows.
+Training rows stay where they are: each task of a barrier stage holds a share of them and
+goes through the epoch's batches in step with the others, exchanging summed gradients after
+each batch. The driver keeps the parameters between epochs, so an epoch that is lost with an
+executor starts again from there.
 """
 
 from __future__ import annotations
 
+import base64
 import copy
+import pickle
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyspark import BarrierTaskContext, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.batching import ordered_batches, shuffled_batches
-from quarry.operators.model import Layer, apply_layers, batch_loss_sums, gradient_sums, has_features
-from quarry.storage import new_location
+from quarry.operators import batching
+from quarry.operators.model import Layer, apply_layers, has_features, loss_gradients, matrix, row_losses, split_parameters
 
 
 class SGD:
@@ -85,140 +86,173 @@ class EpochResult:
     layers: list[Layer] = field(repr=False, default_factory=list)
 
 
-# Rows of 512 features held per cached partition while training (about 200 MB).
-ROWS_PER_PARTITION = 100_000
+# An exchange between tasks takes about a second, so a second task pays off only from this
+# many rows of one batch on, or where one executor can't hold the table.
+BATCH_ROWS_PER_TASK = 200_000
+TABLE_ROWS_PER_TASK = 5_000_000
+SNAPSHOT_SCHEMA = "epoch INT, batch_id INT, layer INT, kind STRING, values ARRAY<DOUBLE>"
 
 
-def _compact(df: DataFrame, rows: int, order: list[str]) -> DataFrame:
-    """``df`` range-partitioned on ``order`` into as few partitions as its size needs, kept in memory."""
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    spread = df.coalesce(1) if parts == 1 else df.repartitionByRange(parts, *order)
-    return spread.sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
+@dataclass
+class TrainingTable:
+    """Rows to train and test on, kept in memory where the training tasks run.
 
+    ``rows`` holds ``label, features``; ``batches``, the row's batch in every epoch (NULL for
+    test rows); and ``share``, a test row's weight in the test loss.
+    """
 
-# Largest epoch assignment (three integers per row) that is broadcast to the training rows.
-BROADCAST_ASSIGNMENT_ROWS = 1_000_000
+    rows: DataFrame
+    steps: int
+    tested: int
 
 
-def stage_batches(spark: SparkSession, train: DataFrame, epochs: int, seed: int, batch_size: int,
-                  location: str | None = None) -> DataFrame:
-    """Writes every epoch's batch assignment ``epoch, id, batch_id``, partitioned by epoch.
+def training_table(train: DataFrame, test: DataFrame | None = None, epochs: int = 50, seed: int = 123,
+                   batch_size: int = 128, test_batch_size: int = 100, tasks: int | None = None) -> TrainingTable:
+    """Deal ``id, label, features`` rows to ``tasks`` tasks, each row with its batches of all epochs.
 
-    Only ids and batch numbers are stored; the feature rows are joined to one
-    epoch's assignment when that epoch starts, so features are never copied once
-    per epoch. Returns the stored table.
+    Only ids and batch numbers are shuffled per epoch, once and in advance; features move once.
+    All tasks run at the same time, so there can be no more than the cluster has cores. Small
+    batches are worked on in turn by nature; train with large ones on a large table.
     """
-    location = location or new_location(spark, "training_batches")
-    assign = shuffled_batches(train.select("id"), epochs, seed, batch_size).select("epoch", "id", "batch_id")
-    # By batch too, so that several tasks write a large epoch.
-    assign.repartitionByRange("epoch", "batch_id").write.partitionBy("epoch").parquet(location)
-    return spark.read.parquet(location)
-
-
-def _batch_rows(epoch_rows: DataFrame, epoch: int, batch: int, cached_rows: int) -> DataFrame:
-    """The rows of one batch of the cached epoch.
-
-    With many cached rows, equalities let the cached blocks' statistics skip other
-    batches. With few, scanning is cheap and compiling is not: array literals are
-    passed to the generated code by reference, so one compiled predicate serves
-    every step.
+    spark = train.sparkSession
+    n = train.count()
+    order = batching.shuffled_batches(train.select("id"), epochs, seed, batch_size)
+    batches = F.transform(F.array_sort(F.collect_list(F.struct("epoch", "batch_id"))), lambda e: e["batch_id"])
+    rows = (train.join(order.groupBy("id").agg(batches.alias("batches")), "id")
+            .select("id", "label", "features", "batches", F.lit(None).cast("double").alias("share")))
+    tested = 0
+    if test is not None:
+        tested = test.count()
+        placed = batching.ordered_batches(test.select("id"), test_batch_size)
+        # The test loss is the mean over batches of each batch's mean; the last batch may be short.
+        n_batches = max(1, -(-tested // test_batch_size))
+        size = F.when(F.col("batch_id") < n_batches - 1, test_batch_size).otherwise(tested - (n_batches - 1) * test_batch_size)
+        rows = rows.unionByName(test.join(placed, "id").select(
+            "id", "label", "features", F.lit(None).cast("array<int>").alias("batches"), (1.0 / (size * n_batches)).alias("share")))
+    wanted = max(-(-batch_size // BATCH_ROWS_PER_TASK), -(-(n + tested) // TABLE_ROWS_PER_TASK), 1)
+    tasks = tasks or min(spark.sparkContext.defaultParallelism, wanted)
+    return TrainingTable(rows.repartition(tasks, "id").drop("id").persist(StorageLevel.MEMORY_AND_DISK), -(-n // batch_size), tested)
+
+
+def _exchanged(sums: np.ndarray) -> np.ndarray:
+    """``sums`` of all tasks of the stage added up, in the same order everywhere."""
+    context = BarrierTaskContext.get()
+    if len(context.getTaskInfos()) == 1:
+        return sums
+    every = context.allGather(base64.b64encode(sums.tobytes()).decode())
+    return np.sum([np.frombuffer(base64.b64decode(own)) for own in every], axis=0)
+
+
+def _epoch(table: TrainingTable, epoch: int, layers: list[Layer], opt, update_frozen: bool, test: bool, snapshot_every: int | None) -> DataFrame:
+    """Trains one epoch in one Spark stage; the first task returns the new state and the snapshots.
+
+    The tasks go through the epoch's batches together. At each one they add up their rows'
+    gradients, exchange the sums and make the same update, so every task always holds the
+    current parameters. Test rows come after the last batch.
     """
-    if cached_rows > ROWS_PER_PARTITION:
-        return epoch_rows.filter((F.col("epoch") == epoch) & (F.col("batch_id") == batch))
-    return epoch_rows.filter(F.array_contains(F.array(F.lit(epoch)), F.col("epoch"))
-                             & F.array_contains(F.array(F.lit(batch)), F.col("batch_id")))
-
-
-def evaluate(test: DataFrame, layers: list[Layer], batch_size: int = 100,
-             batches: DataFrame | None = None) -> tuple[float | None, float | None]:
-    """Test loss (mean over id-ordered batches of batch-mean loss) and accuracy in percent."""
-    if "batch_id" not in test.columns:
-        batches = batches if batches is not None else ordered_batches(test.select("id"), batch_size)
-        test = test.join(batches, "id")
-    sums = batch_loss_sums(test, layers)
-    rows = sum(v[2] for v in sums.values())
-    if not rows:
-        return None, None
-    loss = float(np.mean([v[0] / v[2] for v in sums.values()]))
-    return loss, 100.0 * sum(v[1] for v in sums.values()) / rows
-
-
-def fit(spark: SparkSession, train: DataFrame, layers: list[Layer], opt, epochs: int = 50, seed: int = 123,
-        batch_size: int = 128, test: DataFrame | None = None, test_batch_size: int = 100,
-        update_frozen: bool = True, staged: DataFrame | None = None,
-        on_epoch: Callable[[EpochResult], None] | None = None) -> list[Layer]:
-    """Trains ``layers`` (a copy) and returns the final parameters.
+    steps, width = table.steps, layers[0].weights.shape[1]
+    trained = [part for layer in layers for part in [update_frozen or layer.trainable] * 2]
+
+    def run(batches):
+        first = BarrierTaskContext.get().partitionId() == 0
+        parameters = [part for layer in layers for part in (layer.weights, layer.bias)]
+        nothing = np.zeros(sum(part.size for part in parameters) + 2)
+        step, sums, losses, tests = 0, nothing.copy(), [], np.zeros(2)
+
+        def answer(**values):
+            return pa.RecordBatch.from_pylist([values], schema=pa.schema(
+                [("state", pa.binary()), ("train_loss", pa.float64()), ("test_loss", pa.float64()), ("correct", pa.int64()),
+                 ("batch_id", pa.int32()), ("layer", pa.int32()), ("kind", pa.string()), ("values", pa.list_(pa.float64()))]))
+
+        def update():
+            """The step's update; what is to be kept of it."""
+            total = _exchanged(sums)
+            *grads, loss, n = split_parameters(layers, total[:-2]) + [total[-2], total[-1]]
+            grads = [g / n for g in grads]
+            losses.append(loss / n)
+            kept = []
+            if first and snapshot_every and step % snapshot_every == 0:
+                kept = [answer(batch_id=step, layer=i // 2, kind=kind, values=part.ravel())
+                        for i in range(0, len(parameters), 2) for kind, part in (("weight", parameters[i]), ("gradient", grads[i]))]
+            opt.step([p for p, t in zip(parameters, trained) if t], [g for g, t in zip(grads, trained) if t])
+            return kept
+
+        for rows in batches:
+            if not rows.num_rows:
+                continue
+            x = matrix(rows.column("features"), width)
+            y = rows.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
+            own = rows.column("batch").to_numpy()
+            starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+            for at, end in zip(starts, np.r_[starts[1:], len(own)]):
+                while step < own[at]:
+                    yield from update()
+                    step, sums = step + 1, nothing.copy()
+                if step < steps:
+                    grads, loss = loss_gradients(layers, x[at:end], y[at:end])
+                    sums += np.r_[grads, loss, end - at]
+                else:
+                    loss, right = row_losses(layers, x[at:end], y[at:end])
+                    tests += [loss @ rows.column("share").to_numpy(zero_copy_only=False)[at:end], right.sum()]
+        while step < steps:
+            yield from update()
+            step, sums = step + 1, nothing.copy()
+        tests = _exchanged(tests)
+        if first:
+            yield answer(state=pickle.dumps((layers, opt)), train_loss=float(np.mean(losses)) if losses else None,
+                         test_loss=float(tests[0]), correct=int(tests[1]))
+
+    batch = F.coalesce(F.get("batches", F.lit(epoch)), F.lit(steps)).alias("batch")
+    rows = table.rows if test else table.rows.filter(F.col("batches").isNotNull())
+    return (rows.select(batch, "label", "features", "share").sortWithinPartitions("batch")
+            .mapInArrow(run, "state BINARY, train_loss DOUBLE, test_loss DOUBLE, correct BIGINT, "
+                             "batch_id INT, layer INT, kind STRING, values ARRAY<DOUBLE>", barrier=True))
+
+
+def fit(table: TrainingTable, layers: list[Layer], opt, epochs: int = 50, update_frozen: bool = True,
+        on_epoch: Callable[[EpochResult], None] | None = None,
+        snapshots: str | None = None, snapshot_every: int = 100) -> list[Layer]:
+    """Trains ``layers`` (a copy) on ``table`` and returns the final parameters.
 
     Batches are taken in epoch order, then batch order. ``update_frozen=False``
     keeps layers whose ``trainable`` flag is off fixed. After each epoch,
     ``on_epoch`` receives the training loss (mean of batch losses taken before each
-    step), the test loss and accuracy when ``test`` is given, and the parameters.
+    step), the test loss and accuracy if the table has test rows, and the parameters.
+
+    With ``snapshots``, a folder, every epoch's weights and gradients before the update of each
+    ``snapshot_every``-th batch are appended there as the epoch ends (``SNAPSHOT_SCHEMA``).
     """
-    layers = copy.deepcopy(layers)
     frozen = 0
     while not update_frozen and frozen < len(layers) - 1 and not layers[frozen].trainable:
         frozen += 1
+    prefix, layers, own = layers[:frozen], copy.deepcopy(layers[frozen:]), None
     if frozen:
         # Leading layers stay fixed: push the rows through them once and train the rest.
-        prefix = layers[:frozen]
-        on_tail = None
-        if on_epoch is not None:
-            def on_tail(r: EpochResult):
-                on_epoch(EpochResult(r.epoch, r.train_loss, r.test_loss, r.test_accuracy, prefix + r.layers))
-        tail = fit(spark, apply_layers(train, prefix), layers[frozen:], opt, epochs, seed, batch_size,
-                   apply_layers(test, prefix) if test is not None else None, test_batch_size,
-                   True, staged, on_tail)
-        return prefix + tail
-    own_train = not train.is_cached
-    if own_train:
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    staged = staged if staged is not None else stage_batches(spark, train, epochs, seed, batch_size)
-    sizes = {r["epoch"]: (r["b"], r["n"]) for r in staged.groupBy("epoch").agg(
-        (F.max("batch_id") + 1).alias("b"), F.count(F.lit(1)).alias("n")).collect()}
-    test_batches = None
-    if test is not None:
-        joined = test.join(ordered_batches(test.select("id"), test_batch_size), "id")
-        test_batches = _compact(joined, joined.count(), ["batch_id"])
-    cached = None
+        own = apply_layers(table.rows, prefix).persist(StorageLevel.MEMORY_AND_DISK)
+        table = replace(table, rows=own)
+    spark = table.rows.sparkSession
     try:
         for epoch in range(epochs):
-            n_batches, cached_rows = sizes.get(epoch, (0, 0))
-            if cached is not None:
-                cached.unpersist()
-            # The epoch's assignment joined to the training rows, kept in memory for its steps;
-            # the epoch folder is pruned by a predicate that compiles once for all epochs.
-            this_epoch = F.array_contains(F.array(F.lit(epoch)), F.col("epoch"))
-            assignment = staged.filter(this_epoch)
-            if cached_rows <= BROADCAST_ASSIGNMENT_ROWS:
-                # Counted above: the epoch's (epoch, id, batch) rows are small enough to broadcast.
-                assignment = F.broadcast(assignment)
-            cached = _compact(assignment.join(train, "id"), cached_rows, ["epoch", "batch_id"])
-            losses = []
-            for b in range(n_batches):
-                grads, loss, n = gradient_sums(_batch_rows(cached, epoch, b, cached_rows), layers)
-                if n == 0:
-                    continue
-                losses.append(loss / n)
-                params, gs = [], []
-                for layer, (gw, gb) in zip(layers, grads):
-                    if update_frozen or layer.trainable:
-                        params += [layer.weights, layer.bias]
-                        gs += [gw / n, gb / n]
-                opt.step(params, gs)
-            train_loss = float(np.mean(losses)) if losses else None
-            test_loss = test_acc = None
-            if test is not None and on_epoch is not None:
-                test_loss, test_acc = evaluate(test_batches, layers)
+            result = _epoch(table, epoch, layers, opt, update_frozen, on_epoch is not None, snapshot_every if snapshots else None)
+            if snapshots:
+                place = f"{snapshots}/epoch={epoch}"
+                result.write.parquet(place)
+                result = spark.read.schema(result.schema).parquet(place).drop("values")
+            # One row, from the stage's first task; its size is that of the model.
+            (done,) = result.filter(F.col("state").isNotNull()).collect()
+            layers, opt = pickle.loads(done["state"])
             if on_epoch is not None:
-                on_epoch(EpochResult(epoch, train_loss, test_loss, test_acc, copy.deepcopy(layers)))
+                tests = (done["test_loss"], 100.0 * done["correct"] / table.tested) if table.tested else (None, None)
+                on_epoch(EpochResult(epoch, done["train_loss"], *tests, prefix + layers))
     finally:
-        if cached is not None:
-            cached.unpersist()
-        if test_batches is not None:
-            test_batches.unpersist()
-        if own_train:
-            train.unpersist()
-    return layers
+        if own is not None:
+            own.unpersist()
+    return prefix + layers
+
+
+def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    """The stored weights and gradients of a training run, one row per epoch, batch, layer and kind."""
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(location).filter(F.col("kind").isNotNull())
 
 
 class BackgroundAppends:

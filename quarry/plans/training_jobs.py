@@ -43,15 +43,15 @@ def _final_rows(spark, layers, last_only: bool) -> DataFrame:
     return df
 
 
-def _train(spark, data_dir, checkpoint, opt_name, epochs, seed, batch_size, update_frozen=True,
-           on_epoch=None, with_test=False):
+def _train(spark, data_dir, checkpoint, opt_name, epochs, seed, batch_size, on_epoch=None, with_test=False, snapshots=None):
     layers = saved_model(spark, data_dir, checkpoint)
     feats = _features(spark, data_dir)
-    train = training.training_rows(feats)
     test = training.training_rows(feats, "test") if with_test else None
-    opt = training.optimizer(opt_name)
-    return training.fit(spark, train, layers, opt, epochs, seed, batch_size, test=test,
-                        update_frozen=update_frozen, on_epoch=on_epoch)
+    table = training.training_table(training.training_rows(feats), test, epochs, seed, batch_size)
+    try:
+        return training.fit(table, layers, training.optimizer(opt_name), epochs, on_epoch=on_epoch, snapshots=snapshots)
+    finally:
+        table.rows.unpersist()
 
 
 def train_head_sgd(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-zero", epochs: int = 50,
@@ -140,38 +140,49 @@ def experiment_grid(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-
                     seed: int = 123, batch_size: int = 128, location: str | None = None) -> DataFrame:
     """Run the four set-ups from one saved model and return their per-epoch histories.
 
-    The training rows are kept in memory and every epoch's batches staged once,
-    shared by the four runs; each run's history rows are appended to the history table.
+    The rows and their batches are kept in memory and shared by the four runs; each run's
+    history rows are appended to the history table.
     """
     location = location or new_location(spark, "experiment_grid")
     layers = saved_model(spark, data_dir, checkpoint)
     for layer in layers[:-1]:
         layer.trainable = False
     feats = _features(spark, data_dir)
-    train = training.training_rows(feats).persist()
-    test = training.training_rows(feats, "test").persist()
-    staged = training.stage_batches(spark, train, epochs, seed, batch_size, f"{location}/batches")
+    table = training.training_table(training.training_rows(feats), training.training_rows(feats, "test"), epochs, seed, batch_size)
     writer = training.BackgroundAppends()
 
     def run_one(run: str, opt_name: str, all_layers: bool) -> None:
         def record(r: training.EpochResult):
             writer.append(spark.createDataFrame([(run, r.epoch, r.train_loss, r.test_loss, r.test_accuracy)],
                                                 "run STRING, " + HISTORY_SCHEMA), f"{location}/history")
-        training.fit(spark, train, layers, training.optimizer(opt_name), epochs, seed, batch_size,
-                     test=test, update_frozen=all_layers, staged=staged, on_epoch=record)
+        training.fit(table, layers, training.optimizer(opt_name), epochs, update_frozen=all_layers, on_epoch=record)
 
     try:
-        # The runs are independent and each step is a small job, so their jobs are interleaved.
+        # The runs are independent, so their epochs run side by side where there are cores for it.
         with ThreadPoolExecutor(max_workers=len(GRID)) as pool:
             for f in [pool.submit(run_one, *g) for g in GRID]:
                 f.result()
     finally:
         writer.close()
-        train.unpersist()
-        test.unpersist()
+        table.rows.unpersist()
     return spark.read.parquet(f"{location}/history")
 
 
+def training_histograms(spark: SparkSession, data_dir: str, checkpoint: str = "ckpt-mlp-b", optimizer: str = "sgd", epochs: int = 50,
+                        seed: int = 123, batch_size: int = 128, bins: int = 20, location: str | None = None) -> DataFrame:
+    """Train every layer and report how each layer's weights and gradients were distributed along the way.
+
+    They are stored at ``location`` as training goes on, for the first and then every
+    hundredth batch of each epoch: the weights before that batch's update and the gradient
+    of its mean loss. Biases are left out.
+    """
+    location = location or new_location(spark, "snapshots")
+    _train(spark, data_dir, checkpoint, optimizer, epochs, seed, batch_size, snapshots=location)
+    keys = ["epoch", "batch_id", "layer", "kind"]
+    values = training.read_snapshots(spark, location).select(*keys, F.explode("values").alias("v"))
+    return evaluation.histograms(values, keys, bins)
+
+
 def feature_classifier(spark: SparkSession, data_dir: str, max_iter: int = 100, reg: float = 0.01) -> DataFrame:
     """Train a ten-class classifier on the training features and predict every held-out row.
 

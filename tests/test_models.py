@@ -1,11 +1,14 @@
 """Picture transforms, batching, scoring, gradients and training on small hand-built rows."""
 
+import copy
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import batching, evaluation, images, model, training
 from quarry.operators.model import Layer
+from quarry.plans import training_jobs
 
 
 def picture_rows(spark, n=6, split="train"):
@@ -143,13 +146,79 @@ def test_training_lowers_the_loss_and_keeps_frozen_layers(spark):
     train = _features_df(spark, x, y)
     start = [Layer(rng.normal(size=(5, 6)) * 0.1, np.zeros(5), False), Layer(np.zeros((3, 5)), np.zeros(3))]
     seen = []
-    out = training.fit(spark, train, start, training.optimizer("adam"), epochs=4, batch_size=32, test=train,
-                       update_frozen=False, on_epoch=seen.append)
+    table = training.training_table(train, train, epochs=4, batch_size=32)
+    out = training.fit(table, start, training.optimizer("adam"), epochs=4, update_frozen=False, on_epoch=seen.append)
     assert seen[-1].train_loss < seen[0].train_loss
     assert np.array_equal(out[0].weights, start[0].weights)
     assert not np.array_equal(out[1].weights, start[1].weights)
 
 
+def plain_training(x, y, batches, layers, optimizer, test_size):
+    """The same training as one NumPy loop: parameters, and losses and accuracy per epoch."""
+    layers, history, snapshots = copy.deepcopy(layers), [], []
+    for epoch in batches:
+        losses = []
+        for number, rows in enumerate(epoch):
+            flat, loss = model.loss_gradients(layers, x[rows], y[rows])
+            losses.append(loss / len(rows))
+            grads = model.split_parameters(layers, flat / len(rows))
+            snapshots.append((number, copy.deepcopy(layers), grads))
+            optimizer.step([p for layer in layers for p in (layer.weights, layer.bias)], grads)
+        loss, right = model.row_losses(layers, x, y)
+        tests = [loss[at:at + test_size].mean() for at in range(0, len(y), test_size)]
+        history.append((np.mean(losses), np.mean(tests), 100 * right.mean()))
+    return layers, history, snapshots
+
+
+@pytest.mark.parametrize("name, tasks", [("sgd", 1), ("sgd", 3), ("adam", 3)])
+def test_training_equals_a_plain_loop(spark, tmp_path, name, tasks):
+    rng = np.random.default_rng(2)
+    x, y = rng.normal(size=(101, 6)).astype(np.float32).astype(np.float64), rng.integers(0, 3, size=101)
+    start = [Layer(rng.normal(size=(5, 6)), rng.normal(size=5), False), Layer(rng.normal(size=(3, 5)), np.zeros(3))]
+    rows = _features_df(spark, x, y)
+    batches = [[[] for _ in range(7)] for _ in range(3)]
+    for r in batching.shuffled_batches(rows.select("id"), 3, 9, 16).collect():
+        batches[r.epoch][r.batch_id].append(r.id)
+    layers, history, snapshots = plain_training(x, y, batches, start, training.optimizer(name, 0.05), 30)
+
+    seen = []
+    table = training.training_table(rows, rows, epochs=3, seed=9, batch_size=16, test_batch_size=30, tasks=tasks)
+    out = training.fit(table, start, training.optimizer(name, 0.05), epochs=3, on_epoch=seen.append,
+                       snapshots=str(tmp_path / "snapshots"), snapshot_every=3)
+    for mine, plain in zip(out, layers):
+        assert np.allclose(mine.weights, plain.weights) and np.allclose(mine.bias, plain.bias)
+    assert np.allclose([(r.train_loss, r.test_loss, r.test_accuracy) for r in seen], history)
+    stored = {(r.epoch, r.batch_id, r.layer, r.kind): r["values"] for r in training.read_snapshots(spark, str(tmp_path / "snapshots")).collect()}
+    assert {key[:2] for key in stored} == {(e, b) for e in range(3) for b in (0, 3, 6)} and len(stored) == 36
+    for (epoch, batch, layer, kind), values in stored.items():
+        number, before, grads = snapshots[epoch * 7 + batch]
+        assert number == batch and np.allclose(values, (before[layer].weights if kind == "weight" else grads[2 * layer]).ravel())
+
+
+def test_training_jobs_agree(spark, sf001):
+    """The trainers, their history, the saved models and the recorded histograms tell of the same training."""
+    head = {r.out_idx: r.weights for r in training_jobs.train_head_sgd(spark, sf001, epochs=3).collect()}
+    history = training_jobs.fit_history(spark, sf001, epochs=3).orderBy("epoch").collect()
+    saved = training_jobs.checkpoint_sink(spark, sf001, epochs=3)
+    last = {r.out_idx: r.weights for r in saved.filter("kind = 'last'").collect()}
+    assert all(np.allclose(head[j], last[j]) for j in range(10)) and len(history) == 3
+    assert history[0].train_loss > history[-1].train_loss and abs(history[0].train_loss - np.log(10)) < 0.5
+    best = max(history, key=lambda r: (r.test_accuracy, -r.epoch))
+    assert {r.epoch for r in saved.filter("kind = 'best'").collect()} == {best.epoch}
+    adam = training_jobs.fit_history(spark, sf001, optimizer="adam", epochs=3).orderBy("epoch").collect()
+    assert adam[-1].train_loss < history[-1].train_loss
+    one_step = training_jobs.train_head_adam(spark, sf001, epochs=1, batch_size=10**6).select("weights", "bias").first()
+    assert np.allclose(np.abs(one_step.bias), 0.01, atol=1e-5)
+
+    grid = {(r.run, r.epoch): r for r in training_jobs.experiment_grid(spark, sf001, epochs=2).collect()}
+    assert len(grid) == 8 and len({grid[run, 0].train_loss for run, _ in grid}) == 4
+    layers = training_jobs.train_all_layers(spark, sf001, epochs=2)
+    assert layers.groupBy("layer").count().orderBy("layer").collect() == [(0, 64), (1, 10)]
+    bins = training_jobs.training_histograms(spark, sf001, epochs=2)
+    totals = bins.groupBy("epoch", "batch_id", "layer", "kind").agg(F.sum("n").alias("n"), F.count("*").alias("bins")).collect()
+    assert {(r.layer, r.n, r.bins) for r in totals} == {(0, 64 * 512, 20), (1, 640, 20)} and len(totals) == 8
+
+
 def test_confusion_reports_add_up(spark):
     rows = [(0, 0), (1, 0), (1, 1), (2, 0), (2, 2)]
     preds = spark.createDataFrame(rows, "label INT, prediction INT")
