@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from quarry.llm.tables import identified, stored
-from quarry.storage import bucketed_table
+from quarry.storage import bucketed_table, new_name
 
 SPACES = " \t\n\x0b\x0c\r"
 KEPT = StructType([StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
@@ -78,7 +78,7 @@ class LineRuns:
         return reduce(DataFrame.unionByName, runs).repartition("line").groupBy("line").agg(F.sum("docs").alias("docs"), F.max("latest").alias("latest"))
 
     def _store(self, lines: DataFrame, level: int) -> None:
-        run = lines.sparkSession.table(bucketed_table(lines, "line_run", "line", self.buckets))
+        run = lines.sparkSession.table(bucketed_table(lines, new_name("line_run"), "line", self.buckets))
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(run)
