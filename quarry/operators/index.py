@@ -1,147 +1,46 @@
 """Stored inverted indexes: movie to raters, and log-field value to log entries.
 
 A lazy ``groupBy`` is not an index: a lookup on it is planned as a filtered scan of
-everything. Here an index is written as flat rows (one per posting), partitioned
-into ``n_buckets`` folders by ``pmod(xxhash64(key), n_buckets)`` and sorted by key
-inside each file. A lookup filters on the bucket and the key, so Spark prunes the
-bucket folders and pushes the key filter into the Parquet reader: it reads only
-the keys' shares. Flat rows also mean a hot key (one movie with a tenth of all
-ratings, one log level) spreads over many files instead of forming one giant
-array; the array form is produced only on request, per key.
-
-The layout (key column, key type, bucket count) is stored with the data, and the
-lookup value is cast to the key's type before hashing, since ``xxhash64`` of an
-INT and of a BIGINT differ.
+everything. Here an index is a table of the session's catalogue with one flat row per
+posting, bucketed and sorted by key. Spark knows that layout, so a lookup that filters on
+the key reads only the key's bucket and, by the sorting, only its share of the files. Flat
+rows also mean that a hot key (one movie with a tenth of all ratings, one log level)
+spreads over many files instead of forming one giant array; the array form is produced
+only on request, per key.
+
+An index lives as long as the catalogue does: with a persistent one, other sessions see it.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_BUCKETS = 64
-MERGE_SCHEMA = "batch STRING, fingerprint STRING, merge_id STRING"
-
-
-CATALOGUE_SCHEMA = "name STRING, input STRING, location STRING"
 
+from quarry.storage import bucketed_table, dealt_to_buckets, input_state, new_name
 
-def _bucket(key, n_buckets: int):
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
-
-
-def _tagged(flat: DataFrame, key: str, n_buckets: int, merge_id: str | None) -> DataFrame:
-    """Rows as they are stored: with the increment they came in (NULL: the first build) and their bucket."""
-    return flat.withColumn("merge_id", F.lit(merge_id).cast("string")).withColumn("bucket", _bucket(F.col(key), n_buckets))
+DEFAULT_BUCKETS = 64
+FIRST_BATCH = "first"
 
 
-def write_index(flat: DataFrame, key: str, location: str, n_buckets: int = DEFAULT_BUCKETS,
-                sort_cols: Sequence[str] = ()) -> str:
-    """Store ``flat`` as an index on ``key`` at ``location`` (a new folder); returns it.
+def current_index(spark: SparkSession, name: str, path: str, build: Callable[[str], str]) -> str:
+    """The index over the table at ``path``: the known one while the table's files stay as they were, or else a new one.
 
-    Rows are range-partitioned on ``(bucket, key, sort_cols)`` before writing, so a
-    bucket, and even a single hot key, is split over several write tasks; adaptive
-    execution picks the number of ranges from the data size.
+    ``build`` stores an index under the table name that it is given.
     """
-    spark = flat.sparkSession
-    key_type = flat.schema[key].dataType.simpleString()
-    with_bucket = _tagged(flat, key, n_buckets, None)
-    # No fixed partition count: adaptive execution sizes the range partitions from the data.
-    ordered = (with_bucket.repartitionByRange("bucket", key, *sort_cols)
-               .sortWithinPartitions("bucket", key, *sort_cols))
-    ordered.write.partitionBy("bucket").parquet(f"{location}/data")
-    layout = {"key": key, "key_type": key_type, "n_buckets": n_buckets, "schema": with_bucket.schema.jsonValue()}
-    spark.createDataFrame([], MERGE_SCHEMA).write.json(f"{location}/merged")
-    spark.createDataFrame([(json.dumps(layout),)], "layout STRING").coalesce(1).write.text(f"{location}/layout")
-    return location
-
+    index = f"{name}_{input_state(spark, path)}"
+    return index if spark.catalog.tableExists(index) else build(index)
 
-def read_layout(spark: SparkSession, location: str) -> dict:
-    return json.loads(spark.read.text(f"{location}/layout").first()["value"])
 
+def lookup(spark: SparkSession, index: str, key: str, keys: Sequence) -> DataFrame:
+    """Rows of ``index`` whose ``key`` is one of ``keys``; ``None`` finds rows whose key is NULL.
 
-def read_index(spark: SparkSession, location: str) -> DataFrame:
-    """All flat rows of a stored index, with its ``bucket`` column.
-
-    Rows of an increment count only once its merge is recorded, so a merge that
-    broke off leaves nothing to see.
+    Repeated keys are looked up once.
     """
-    schema = T.StructType.fromJson(read_layout(spark, location)["schema"])
-    merges = [m["merge_id"] for m in _merges(spark, location).select("merge_id").collect()]
-    rows = spark.read.schema(schema).parquet(f"{location}/data")
-    return rows.filter(F.col("merge_id").isNull() | F.col("merge_id").isin(merges)).drop("merge_id")
-
-
-def _merges(spark: SparkSession, location: str) -> DataFrame:
-    """The index's merge log: one row per merged increment."""
-    return spark.read.schema(MERGE_SCHEMA).json(f"{location}/merged")
-
-
-def _input_state(spark: SparkSession, path: str) -> str:
-    """Changes whenever a file at ``path`` comes, goes, or gets another size or time; no content is read."""
-    files = spark.read.format("binaryFile").load(path)
-    state = files.agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h")).first()
-    return f"{state['n']}-{state['h']}"
-
-
-def _usable(spark: SparkSession, location: str) -> bool:
-    """Whether the index is still there, as it was first built."""
-    try:
-        read_layout(spark, location)
-        return _merges(spark, location).isEmpty()
-    except AnalysisException:
-        return False
-
-
-def current_index(spark: SparkSession, catalogue: str, name: str, path: str, build: Callable[[], str]) -> str:
-    """The folder of the index ``name`` over the table at ``path``.
-
-    An index listed in ``catalogue`` is used again while the table's files are those it was
-    built from. Otherwise ``build`` stores a new one, which is listed once it is complete.
-    """
-    state = _input_state(spark, path)
-    try:
-        known = spark.read.schema(CATALOGUE_SCHEMA).json(catalogue).filter((F.col("name") == name) & (F.col("input") == state))
-        locations = [row["location"] for row in known.select("location").collect()]
-    except AnalysisException:  # nothing is listed yet
-        locations = []
-    for location in locations:
-        if _usable(spark, location):
-            return location
-    location = build()
-    spark.createDataFrame([(name, state, location)], CATALOGUE_SCHEMA).coalesce(1).write.mode("append").json(catalogue)
-    return location
-
-
-def lookup(spark: SparkSession, location: str, keys: Sequence) -> DataFrame:
-    """Flat rows stored under ``keys``; a ``None`` key finds rows whose key is NULL.
-
-    Filters on the bucket folders of the keys (pruned at planning time) and on the
-    key itself (pushed into the Parquet scan). Repeated keys are looked up once.
-    """
-    layout = read_layout(spark, location)
-    key, key_type, n = layout["key"], layout["key_type"], layout["n_buckets"]
-    wanted = list(dict.fromkeys(keys))
-    values = [k for k in wanted if k is not None]
-    buckets = [_bucket(F.lit(k).cast(key_type), n) for k in values]
-    conds = []
-    if values:
-        conds.append(F.col("bucket").isin(*buckets) & F.col(key).isin(*[F.lit(k).cast(key_type) for k in values]))
-    if len(values) < len(wanted):
-        conds.append((F.col("bucket") == _bucket(F.lit(None).cast(key_type), n)) & F.col(key).isNull())
-    if not conds:
-        return read_index(spark, location).limit(0)
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond | c
-    return read_index(spark, location).filter(cond)
+    wanted = dict.fromkeys(keys)
+    found = F.col(key).isin([k for k in wanted if k is not None])
+    return spark.table(index).filter(found | F.col(key).isNull() if None in wanted else found)
 
 
 def as_arrays(flat: DataFrame, key: str, value: str, out: str) -> DataFrame:
@@ -153,25 +52,33 @@ def as_arrays(flat: DataFrame, key: str, value: str, out: str) -> DataFrame:
 # ------------------------------------------------------------- posting index
 
 
-def build_posting_index(ratings: DataFrame, location: str, n_buckets: int = DEFAULT_BUCKETS) -> str:
-    """Store the movie-to-raters index of ``ratings`` (one flat row per rating)."""
-    flat = ratings.select("movie_id", "user_id")
-    return write_index(flat, "movie_id", location, n_buckets, sort_cols=("user_id",))
+def build_posting_index(ratings: DataFrame, index: str | None = None, n_buckets: int = DEFAULT_BUCKETS) -> str:
+    """Store the movie-to-raters index of ``ratings``, one flat row per rating; returns its table name.
+
+    ``batch`` tells which increment a row came with (``append_postings``).
+    """
+    flat = ratings.select("movie_id", "user_id", F.lit(FIRST_BATCH).alias("batch"))
+    return bucketed_table(flat, index or new_name("posting_index"), "movie_id", n_buckets, ["user_id"], "batch")
 
 
-def posting_arrays(spark: SparkSession, location: str) -> DataFrame:
+def has_increments(spark: SparkSession, index: str) -> bool:
+    """Whether anything was merged into a posting index since it was built."""
+    return not spark.table(index).filter(F.col("batch") != FIRST_BATCH).isEmpty()
+
+
+def posting_arrays(spark: SparkSession, index: str) -> DataFrame:
     """``movie_id, postings, n`` for every movie of a stored posting index."""
-    return as_arrays(read_index(spark, location), "movie_id", "user_id", "postings")
+    return as_arrays(spark.table(index), "movie_id", "user_id", "postings")
 
 
-def posting_lookup(spark: SparkSession, location: str, movie_ids: Sequence[int]) -> DataFrame:
+def posting_lookup(spark: SparkSession, index: str, movie_ids: Sequence[int]) -> DataFrame:
     """``movie_id, user_id`` rows stored under the listed movies, repeats kept."""
-    return lookup(spark, location, [int(m) for m in movie_ids]).select("movie_id", "user_id")
+    return lookup(spark, index, "movie_id", [int(m) for m in movie_ids]).select("movie_id", "user_id")
 
 
-def posting_preview(spark: SparkSession, location: str, n: int = 5) -> DataFrame:
+def posting_preview(spark: SparkSession, index: str, n: int = 5) -> DataFrame:
     """Array form of the ``n`` smallest movie ids of a stored posting index."""
-    flat = read_index(spark, location)
+    flat = spark.table(index)
     first = flat.select("movie_id").distinct().orderBy("movie_id").limit(n)
     # The broadcast side holds at most n keys.
     chosen = flat.join(F.broadcast(first), "movie_id", "left_semi")
@@ -184,28 +91,28 @@ def _fingerprint(df: DataFrame) -> str:
     return f"{row['n']}-{row['h']}"
 
 
-def append_postings(spark: SparkSession, location: str, ratings: DataFrame, batch_name: str) -> bool:
-    """Merge new ratings into a stored posting index without rebuilding it.
+def append_postings(spark: SparkSession, index: str, ratings: DataFrame, batch_name: str) -> bool:
+    """Merge new ratings into a stored posting index without rebuilding it; returns whether rows were added.
 
-    New flat rows are appended to the bucket folders of the movies they name; no
-    other bucket is touched. Each merged increment is recorded in the index's merge
-    log by name and content fingerprint. Merging the same content under the same
-    name again does nothing; new content under a used name is merged, and so is
-    equal content under a new name. Returns whether rows were added.
+    An increment becomes a partition of its own, named after it and its content, so merging
+    the same one again does nothing, while new content under a used name, or equal content
+    under a new one, is merged. A partition appears as a whole or not at all: a merge that
+    broke off can be repeated.
     """
-    layout = read_layout(spark, location)
-    n = layout["n_buckets"]
     flat = ratings.select("movie_id", "user_id")
-    fp = _fingerprint(flat)
-    if _merges(spark, location).filter((F.col("batch") == batch_name) & (F.col("fingerprint") == fp)).limit(1).count():
+    batch = f"{batch_name} {_fingerprint(flat)}"
+    known = spark.table(index)
+    if known.filter(F.col("batch") == batch).limit(1).count():
         return False
-    merge_id = uuid.uuid4().hex
-    (_tagged(flat, "movie_id", n, merge_id)
-     .repartitionByRange("bucket", "movie_id", "user_id")
-     .sortWithinPartitions("bucket", "movie_id", "user_id")
-     .write.mode("append").partitionBy("bucket").parquet(f"{location}/data"))
-    spark.createDataFrame([(batch_name, fp, merge_id)], MERGE_SCHEMA).coalesce(1) \
-        .write.mode("append").json(f"{location}/merged")
+    n_buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").filter("col_name = 'Num Buckets'").first()["data_type"])
+    rows = dealt_to_buckets(flat.withColumn("batch", F.lit(batch)), "movie_id", n_buckets, ["user_id"])
+    mode, usual = "spark.sql.sources.partitionOverwriteMode", spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    # In this mode Spark moves the new partition in place when all of it is written, and touches no other.
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.select(known.columns).write.insertInto(index, overwrite=True)
+    finally:
+        spark.conf.set(mode, usual)
     return True
 
 
@@ -230,14 +137,14 @@ def record_key(field: str):
     return F.col(field)
 
 
-def build_record_index(entries: DataFrame, field: str, location: str,
+def build_record_index(entries: DataFrame, field: str, index: str | None = None,
                        n_buckets: int = DEFAULT_BUCKETS) -> str:
-    """Store parsed log entries under the value of ``field`` (``index_key``), one row per entry."""
+    """Store parsed log entries under the value of ``field`` (``index_key``), one row per entry; returns the table name."""
     check_field(field)
     flat = entries.select(record_key(field).cast("string").alias("index_key"), *entries.columns)
-    return write_index(flat, "index_key", location, n_buckets, sort_cols=("file_name", "line_no"))
+    return bucketed_table(flat, index or new_name(f"record_index_{field}"), "index_key", n_buckets, ["file_name", "line_no"])
 
 
-def record_lookup(spark: SparkSession, location: str, keys: Sequence) -> DataFrame:
-    """Entries stored under ``keys`` (``None`` for malformed entries), without the bucket column."""
-    return lookup(spark, location, keys).drop("bucket")
+def record_lookup(spark: SparkSession, index: str, keys: Sequence) -> DataFrame:
+    """Entries stored under ``keys`` (``None`` for malformed entries)."""
+    return lookup(spark, index, "index_key", keys)

@@ -5,7 +5,6 @@ Each job takes ``(spark, data_dir, ...parameters)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-import json
 import logging
 import time
 from collections.abc import Sequence
@@ -20,7 +19,7 @@ from quarry.operators import logs as L
 from quarry.operators import sketches
 from quarry.sources import crawl
 from quarry.sources.tables import read_table, table_path
-from quarry.storage import index_catalogue, new_location
+from quarry.storage import new_location
 
 log = logging.getLogger(__name__)
 
@@ -168,37 +167,34 @@ def approx_distinct_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_record_index(spark: SparkSession, data_dir: str, field: str = "download_id",
-                       location: str | None = None, n_buckets: int = idx.DEFAULT_BUCKETS) -> str:
-    """Store the index of the parsed log on ``field``; returns its folder."""
+                       index: str | None = None, n_buckets: int = idx.DEFAULT_BUCKETS) -> str:
+    """Store the index of the parsed log on ``field``; returns its table name."""
     idx.check_field(field)
-    location = location or new_location(spark, f"record_index_{field}")
-    return idx.build_record_index(_entries(spark, data_dir), field, location, n_buckets)
+    return idx.build_record_index(_entries(spark, data_dir), field, index, n_buckets)
 
 
 def current_record_index(spark: SparkSession, data_dir: str, field: str) -> str:
-    """The folder of the index on ``field``; it is built only if the log changed since the last time."""
-    return idx.current_index(spark, index_catalogue(spark), f"record_index_{field}", table_path(data_dir, "crawl_log"),
-                             lambda: build_record_index(spark, data_dir, field))
+    """The table of the index on ``field``; it is built only if the log changed since the last time."""
+    idx.check_field(field)
+    return idx.current_index(spark, f"record_index_{field}", table_path(data_dir, "crawl_log"),
+                             lambda index: build_record_index(spark, data_dir, field, index))
 
 
 def record_index(spark: SparkSession, data_dir: str, field: str = "download_id") -> DataFrame:
     """Build and store the index on ``field``, then return its flat rows."""
-    location = build_record_index(spark, data_dir, field)
-    return idx.read_index(spark, location).drop("bucket")
+    return spark.table(build_record_index(spark, data_dir, field))
 
 
 def record_index_lookup(spark: SparkSession, data_dir: str, field: str = "download_id",
-                        keys: Sequence = (DEFAULT_CLIENT,), location: str | None = None) -> DataFrame:
+                        keys: Sequence = (DEFAULT_CLIENT,), index: str | None = None) -> DataFrame:
     """Entries stored under the listed keys of the index on ``field``."""
-    location = location or current_record_index(spark, data_dir, field)
-    return idx.record_lookup(spark, location, keys)
+    return idx.record_lookup(spark, index or current_record_index(spark, data_dir, field), keys)
 
 
 def client_repo_count_indexed(spark: SparkSession, data_dir: str, client: str = DEFAULT_CLIENT,
-                              first_word_fallback: bool = True, location: str | None = None) -> DataFrame:
+                              first_word_fallback: bool = True, index: str | None = None) -> DataFrame:
     """Distinct repositories of one client, read from the stored index on ``download_id``."""
-    location = location or current_record_index(spark, data_dir, "download_id")
-    entries = idx.record_lookup(spark, location, [client])
+    entries = idx.record_lookup(spark, index or current_record_index(spark, data_dir, "download_id"), [client])
     return L.client_repo_count(L.repo_mentions(entries, DEFAULT_MARKER, first_word_fallback), client)
 
 
@@ -216,15 +212,14 @@ def client_repo_report(spark: SparkSession, data_dir: str, client: str = DEFAULT
     by_scan = client_repo_count(spark, data_dir, client).first()["repos"]
     timings["scan_s"] = time.perf_counter() - t0
     t0 = time.perf_counter()
-    location = build_record_index(spark, data_dir, "download_id")
+    index = build_record_index(spark, data_dir, "download_id")
     timings["index_build_s"] = time.perf_counter() - t0
     t0 = time.perf_counter()
-    by_index = client_repo_count_indexed(spark, data_dir, client, location=location).first()["repos"]
+    by_index = client_repo_count_indexed(spark, data_dir, client, index=index).first()["repos"]
     timings["index_lookup_s"] = time.perf_counter() - t0
     if by_scan != by_index:
         raise AssertionError(f"scan found {by_scan} repositories, the index {by_index}")
     log.info("client repo report timings: %s", timings)
-    spark.createDataFrame([(json.dumps(timings),)], "t STRING").coalesce(1).write.text(f"{location}/timings")
     return spark.createDataFrame([(client, by_scan, by_index)],
                                  "client STRING, repos_by_scan BIGINT, repos_by_index BIGINT")
 

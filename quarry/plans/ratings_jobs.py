@@ -7,7 +7,6 @@ readers of :mod:`quarry.sources.dat` parse them inside the scan.
 
 from __future__ import annotations
 
-import json
 import logging
 import time
 from collections.abc import Sequence
@@ -20,7 +19,7 @@ from quarry.operators import ratings as R
 from quarry.operators import recommendations, sketches, upsert
 from quarry.sources import dat
 from quarry.sources.tables import read_table, table_path
-from quarry.storage import index_catalogue, new_location
+from quarry.storage import new_location
 
 log = logging.getLogger(__name__)
 
@@ -179,17 +178,17 @@ def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ posting index
 
 
-def build_posting_index(spark: SparkSession, data_dir: str, location: str | None = None,
+def build_posting_index(spark: SparkSession, data_dir: str, index: str | None = None,
                         n_buckets: int = idx.DEFAULT_BUCKETS) -> str:
-    """Store the movie-to-raters index of the valid ratings; returns its folder."""
-    location = location or new_location(spark, "posting_index")
-    return idx.build_posting_index(_ratings(spark, data_dir), location, n_buckets)
+    """Store the movie-to-raters index of the valid ratings; returns its table name."""
+    return idx.build_posting_index(_ratings(spark, data_dir), index, n_buckets)
 
 
 def current_posting_index(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the posting index; it is built only if the ratings changed since the last time."""
-    return idx.current_index(spark, index_catalogue(spark), "posting_index", table_path(data_dir, "rating_lines"),
-                             lambda: build_posting_index(spark, data_dir))
+    """The posting index's table; it is built only if the ratings changed, or something was merged in, since the last time."""
+    known = idx.current_index(spark, "posting_index", table_path(data_dir, "rating_lines"),
+                              lambda index: build_posting_index(spark, data_dir, index))
+    return build_posting_index(spark, data_dir) if idx.has_increments(spark, known) else known
 
 
 def posting_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,38 +197,33 @@ def posting_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_lookup(spark: SparkSession, data_dir: str, keys: Sequence[int] = (2858,),
-                 location: str | None = None) -> DataFrame:
+                 index: str | None = None) -> DataFrame:
     """Postings of the listed movies, read from the stored index."""
-    location = location or current_posting_index(spark, data_dir)
-    return idx.posting_lookup(spark, location, keys)
+    return idx.posting_lookup(spark, index or current_posting_index(spark, data_dir), keys)
 
 
 def users_rated_all_indexed(spark: SparkSession, data_dir: str, movies: Sequence[int] = DEFAULT_MOVIES,
-                            location: str | None = None) -> DataFrame:
+                            index: str | None = None) -> DataFrame:
     """Distinct users in the postings of every listed movie, read from the stored index."""
-    location = location or current_posting_index(spark, data_dir)
-    return R.users_rated_all(idx.posting_lookup(spark, location, movies), movies)
+    return R.users_rated_all(idx.posting_lookup(spark, index or current_posting_index(spark, data_dir), movies), movies)
 
 
-def index_preview(spark: SparkSession, data_dir: str, n: int = 5, location: str | None = None) -> DataFrame:
+def index_preview(spark: SparkSession, data_dir: str, n: int = 5, index: str | None = None) -> DataFrame:
     """The first n movies of the stored posting index with their postings."""
-    location = location or current_posting_index(spark, data_dir)
-    return idx.posting_preview(spark, location, n)
+    return idx.posting_preview(spark, index or current_posting_index(spark, data_dir), n)
 
 
 def posting_index_append(spark: SparkSession, data_dir: str, cutoff: str = "2030-04-01 00:00:00") -> DataFrame:
     """Build the index from ratings before ``cutoff`` (UTC), then merge the rest in.
 
     The later ratings, those without a time included, are appended as one
-    increment; the merge log makes a second merge of it a no-op.
+    increment; merging it a second time would do nothing.
     """
     typed = dat.parse_ratings(rating_lines(spark, data_dir))
     before = F.col("rated_at") < F.to_timestamp(F.lit(cutoff + "Z"), "yyyy-MM-dd HH:mm:ssX")
-    location = new_location(spark, "posting_index")
-    idx.build_posting_index(typed.filter(before), location)
-    idx.append_postings(spark, location, typed.filter(~before | F.col("rated_at").isNull()),
-                        f"ratings-from-{cutoff}")
-    return idx.posting_arrays(spark, location)
+    index = idx.build_posting_index(typed.filter(before))
+    idx.append_postings(spark, index, typed.filter(~before | F.col("rated_at").isNull()), f"ratings from {cutoff}")
+    return idx.posting_arrays(spark, index)
 
 
 # ------------------------------------------------------------------ current ratings
@@ -251,7 +245,7 @@ def ratings_report(spark: SparkSession, data_dir: str, genre: str = "Comedy",
 
     The last answer is computed by scanning the ratings and through the stored
     posting index, and the two must agree. The scan, the index build and the
-    lookup are timed separately; the timings are logged and stored with the index.
+    lookup are timed separately, and the timings logged.
     """
     ratings = _ratings(spark, data_dir)
     mv = _movies(spark, data_dir)
@@ -262,16 +256,15 @@ def ratings_report(spark: SparkSession, data_dir: str, genre: str = "Comedy",
     timings["scan_s"] = time.perf_counter() - t0
 
     t0 = time.perf_counter()
-    location = build_posting_index(spark, data_dir)
+    index = build_posting_index(spark, data_dir)
     timings["index_build_s"] = time.perf_counter() - t0
 
     t0 = time.perf_counter()
-    by_index = R.users_rated_all(idx.posting_lookup(spark, location, movies), movies).first()["users"]
+    by_index = R.users_rated_all(idx.posting_lookup(spark, index, movies), movies).first()["users"]
     timings["index_lookup_s"] = time.perf_counter() - t0
     if by_scan != by_index:
         raise AssertionError(f"scan found {by_scan} users, the index {by_index}")
     log.info("ratings report timings: %s", timings)
-    spark.createDataFrame([(json.dumps(timings),)], "t STRING").coalesce(1).write.text(f"{location}/timings")
 
     lines_n = (movie_lines(spark, data_dir).agg(F.count(F.lit(1)).alias("n")).first()["n"],
                user_lines(spark, data_dir).agg(F.count(F.lit(1)).alias("n")).first()["n"])

@@ -34,27 +34,37 @@ def storage_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def index_catalogue(spark: SparkSession) -> str:
-    """The table that lists stored indexes with the input they were built from."""
-    return f"{storage_root(spark)}/quarry/indexes"
-
-
 def new_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one stored object of this run."""
     return f"{storage_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:16]}"
 
 
-def bucketed_table(df: DataFrame, name: str, key: str, buckets: int, sort_by: Sequence[str] = ()) -> str:
-    """Store ``df`` as a catalogue table of the session, in ``buckets`` by a hash of ``key``; returns the table's name.
+def input_state(spark: SparkSession, path: str) -> str:
+    """A name that changes whenever a file at ``path`` comes, goes, or gets another size or time; no content is read."""
+    files = spark.read.format("binaryFile").load(path)
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return "_".join(str(value).replace("-", "m") for value in state)
+
+
+def dealt_to_buckets(df: DataFrame, key: str, buckets: int, sort_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` dealt to writing tasks by ranges within the buckets, so a key with very many rows gets several files."""
+    return df.repartitionByRange(F.pmod(F.hash(key), F.lit(buckets)), key, *sort_by)
+
+
+def bucketed_table(df: DataFrame, name: str, key: str, buckets: int, sort_by: Sequence[str] = (), partition_by: str | None = None) -> str:
+    """Store ``df`` as the catalogue table ``name`` (a new one), in ``buckets`` by a hash of ``key``; returns the name.
 
     Each bucket's files are sorted by ``key``, then ``sort_by``. A filter on ``key`` reads one
-    bucket, and tables with the same buckets join on it without a shuffle. Rows are dealt to the
-    writing tasks by ranges within the buckets, so a key with very many rows gets several files.
-    Repartition a union of such tables before grouping it: Spark wrongly takes it for bucketed.
+    bucket, and tables with the same buckets join on it without a shuffle. Repartition a
+    union of such tables before grouping it: Spark wrongly takes it for bucketed.
     """
-    spark = df.sparkSession
-    table = f"{name}_{uuid.uuid4().hex[:16]}"
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    (df.repartitionByRange(bucket, key, *sort_by).write.bucketBy(buckets, key).sortBy(key, *sort_by)
-     .option("path", new_location(spark, name)).saveAsTable(table))
-    return table
+    writer = dealt_to_buckets(df, key, buckets, sort_by).write.bucketBy(buckets, key).sortBy(key, *sort_by)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.option("path", new_location(df.sparkSession, name)).saveAsTable(name)
+    return name
+
+
+def new_name(prefix: str) -> str:
+    """A new, unused name for a catalogue table."""
+    return f"{prefix}_{uuid.uuid4().hex[:16]}"

@@ -51,7 +51,7 @@ def test_every_client_counts_the_same_by_scan_and_index(spark, sf001):
     for c in clients:
         for fallback in (True, False):
             a = log_jobs.client_repo_count(spark, sf001, c, fallback).first().repos
-            b = log_jobs.client_repo_count_indexed(spark, sf001, c, fallback, location=location).first().repos
+            b = log_jobs.client_repo_count_indexed(spark, sf001, c, fallback, index=location).first().repos
             assert a == b
 
 

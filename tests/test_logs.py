@@ -11,7 +11,6 @@ from quarry.operators import index as idx
 from quarry.operators import logs as L
 from quarry.operators import sketches
 from quarry.sources import crawl
-from quarry.storage import new_location
 
 MARK = "github.com/repos/"
 
@@ -97,13 +96,13 @@ def test_positional_repo(spark):
 
 
 def test_client_count_by_scan_and_index_agree(spark, entries):
-    location = idx.build_record_index(entries, "download_id", new_location(spark, "test_records"), n_buckets=4)
+    location = idx.build_record_index(entries, "download_id", n_buckets=4)
     for fallback, expected in ((True, 4), (False, 3)):
         scan = L.client_repo_count(L.repo_mentions(entries, MARK, fallback), "ghtorrent-22").first().repos
         looked_up = idx.record_lookup(spark, location, ["ghtorrent-22"])
         by_index = L.client_repo_count(L.repo_mentions(looked_up, MARK, fallback), "ghtorrent-22").first().repos
         assert scan == by_index == expected
-    sizes = {r.index_key: r.n for r in idx.read_index(spark, location).groupBy("index_key").agg(
+    sizes = {r.index_key: r.n for r in spark.table(location).groupBy("index_key").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     assert sizes == {"ghtorrent-22": 7, "ghtorrent-2": 1, None: 3}
     assert idx.record_lookup(spark, location, [None]).count() == 3

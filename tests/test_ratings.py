@@ -68,7 +68,7 @@ def test_all_of_answers_agree(spark, ratings):
     ids = [2858, 356, 2329]
     assert R.users_rated_all(ratings, ids).first().users == 2
     assert R.users_rated_all_intersect(ratings, ids).first().users == 2
-    location = idx.build_posting_index(ratings, new_location(spark, "test_postings"), n_buckets=4)
+    location = idx.build_posting_index(ratings, n_buckets=4)
     assert R.users_rated_all(idx.posting_lookup(spark, location, ids), ids).first().users == 2
     assert R.users_rated_all(ratings, [2858, 2858, 356]).first().users == 3
     assert R.users_rated_all(ratings, [2858, 777]).first().users == 0
@@ -84,7 +84,7 @@ def test_pair_overlap(ratings):
 
 
 def test_posting_index_is_a_multiset_of_the_input(spark, ratings):
-    location = idx.build_posting_index(ratings, new_location(spark, "test_postings"), n_buckets=4)
+    location = idx.build_posting_index(ratings, n_buckets=4)
     arrays = {r.movie_id: r.postings for r in idx.posting_arrays(spark, location).collect()}
     assert arrays[356] == [1, 2, 2, 3, 3]
     exploded = sorted((m, u) for m, us in arrays.items() for u in us)
@@ -92,20 +92,22 @@ def test_posting_index_is_a_multiset_of_the_input(spark, ratings):
     assert idx.posting_lookup(spark, location, [99, 99, 12345]).count() == 1
 
 
-def test_lookup_prunes_bucket_folders(spark, ratings):
-    location = idx.build_posting_index(ratings, new_location(spark, "test_postings"), n_buckets=8)
+def test_lookup_reads_one_bucket(spark, ratings):
+    location = idx.build_posting_index(ratings, n_buckets=8)
+    # The plan names the buckets only where it reads them one by one, which Spark leaves for plain filters.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     plan = idx.posting_lookup(spark, location, [356])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(bucket" in plan
+    spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    assert "SelectedBucketsCount: 1 out of 8" in plan
     assert "PushedFilters" in plan and "movie_id" in plan
 
 
 def test_append_is_idempotent(spark, ratings):
-    location = new_location(spark, "test_postings")
-    idx.build_posting_index(ratings.filter(F.col("user_id") < 3), location, n_buckets=4)
+    location = idx.build_posting_index(ratings.filter(F.col("user_id") < 3), n_buckets=4)
     rest = ratings.filter(F.col("user_id") >= 3)
     assert idx.append_postings(spark, location, rest, "late")
     assert not idx.append_postings(spark, location, rest, "late")
-    assert idx.read_index(spark, location).count() == ratings.count()
+    assert spark.table(location).count() == ratings.count()
 
 
 def test_upsert_keeps_latest_version_and_reruns_change_nothing(spark):

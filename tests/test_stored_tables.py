@@ -36,7 +36,7 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path, data_root, name,
 def test_increments_are_never_dropped(spark, tmp_path):
     ratings = dat.parse_ratings(lines(spark, "1::10::5::0", "2::10::4::0"))
     more = dat.parse_ratings(lines(spark, "3::10::5::0"))
-    location = idx.build_posting_index(ratings, str(tmp_path / "index"), 4)
+    location = idx.build_posting_index(ratings, n_buckets=4)
     assert idx.append_postings(spark, location, more, "day 1")
     assert not idx.append_postings(spark, location, more, "day 1")
     assert idx.append_postings(spark, location, ratings, "day 1")
@@ -44,16 +44,20 @@ def test_increments_are_never_dropped(spark, tmp_path):
     assert [r.postings for r in idx.posting_arrays(spark, location).collect()] == [[1, 1, 2, 2, 3, 3]]
 
 
-def test_rows_of_a_broken_merge_stay_unseen(spark, tmp_path):
+def test_rows_of_a_broken_merge_stay_unseen(spark):
     ratings = dat.parse_ratings(lines(spark, "1::10::5::0"))
-    location = idx.build_posting_index(ratings, str(tmp_path / "index"), 4)
-    idx._tagged(ratings.select("movie_id", "user_id"), "movie_id", 4, "unrecorded").write.mode("append").partitionBy("bucket").parquet(f"{location}/data")
-    assert idx.read_index(spark, location).count() == 1
+    index = idx.build_posting_index(ratings, n_buckets=4)
+    folder = spark.sql(f"DESCRIBE EXTENDED {index}").filter("col_name = 'Location'").first().data_type
+    # what a merge leaves behind if it stops before its end
+    ratings.select("movie_id", "user_id").write.parquet(f"{folder}/.spark-staging-made-up/batch=unfinished")
+    spark.catalog.refreshTable(index)
+    assert spark.table(index).count() == 1
+    assert idx.append_postings(spark, index, ratings, "unfinished") and spark.table(index).count() == 2
 
 
 def test_indexes_and_merges_without_valid_rows(spark, tmp_path):
     none = dat.parse_ratings(lines(spark, "", "a::b::c"))
-    location = idx.build_posting_index(none, str(tmp_path / "index"), 4)
+    location = idx.build_posting_index(none, n_buckets=4)
     assert idx.posting_arrays(spark, location).count() == 0
     assert R.users_rated_all(idx.posting_lookup(spark, location, [1]), [1]).first().users == 0
     assert upsert.merge_ratings(spark, str(tmp_path / "current"), none) == 0
