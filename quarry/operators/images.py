@@ -1,19 +1,20 @@
-"""Picture validation and per-epoch augmentation as native array expressions.
+"""Picture validation and per-epoch augmentation.
 
 Pictures are ``pixels ARRAY<INT>`` in height-width-channel order (index
-``(W*y + x)*C + c``). Each transform computes every output element from an index
-map over the input array (``transform(sequence(...))``), so the work stays in the
-JVM and runs where the rows are; random choices are hashed per picture, epoch and
-purpose (:mod:`quarry.functions.draws`) so they are the same on every retry.
+``(W*y + x)*C + c``). Transforms work on whole Arrow batches: one array of places says
+where every value comes from. Random choices are hashed per picture, epoch and purpose
+(:mod:`quarry.functions.draws`), so they are the same on every retry.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from quarry.functions.draws import draw
 
@@ -58,10 +59,73 @@ def quarantined_pictures(images: DataFrame) -> DataFrame:
     return images.select("id", "split", reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def _gather(pixels: Column, index_of) -> Column:
-    """``out[i] = pixels[index_of(i)]``, or 0 where ``index_of`` gives NULL."""
-    return F.transform(F.sequence(F.lit(0), F.lit(N_PIXELS - 1)),
-                       lambda i: F.coalesce(F.get(pixels, index_of(i)), F.lit(0)))
+#: Pictures that NumPy works on at a time.
+SLICE = 256
+_PLACES = np.arange(N_PIXELS).reshape(SIZE, SIZE, CHANNELS)
+_MIRRORED = _PLACES[:, ::-1].ravel()
+_CHANNEL_FIRST = _PLACES.transpose(2, 0, 1).ravel()
+
+
+def _each_picture(pixels: pa.Array, dtype, change: Callable[[np.ndarray, slice], np.ndarray]) -> pa.Array:
+    """``change`` applied to all pictures of a batch (rows of ``N_PIXELS`` values), some at a time."""
+    values = pixels.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_PIXELS)
+    out = np.empty(values.shape, dtype)
+    for at in range(0, len(values), SLICE):
+        part = slice(at, at + SLICE)
+        out[part] = change(values[part], part)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * N_PIXELS), pa.array(out.ravel()))
+
+
+def _windows(pictures: np.ndarray, dy: np.ndarray, dx: np.ndarray, padding: int) -> np.ndarray:
+    """Windows of the zero-padded pictures: one array of places, shifted by each picture's offset."""
+    width = SIZE + 2 * padding
+    padded = np.zeros((len(pictures), width, width, CHANNELS), pictures.dtype)
+    padded[:, padding:padding + SIZE, padding:padding + SIZE] = pictures.reshape(-1, SIZE, SIZE, CHANNELS)
+    first = np.arange(padded[0].size).reshape(width, width, CHANNELS)[:SIZE, :SIZE].ravel() if len(pictures) else np.zeros(0, int)
+    return np.take_along_axis(padded.reshape(len(pictures), -1), first + ((dy * width + dx) * CHANNELS)[:, None], axis=1)
+
+
+def _cropped(padding: int):
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def cropped(pixels: pa.Array, dy: pa.Array, dx: pa.Array) -> pa.Array:
+        dy, dx = dy.to_numpy(), dx.to_numpy()
+        return _each_picture(pixels, np.int32, lambda p, part: _windows(p, dy[part], dx[part], padding))
+    return cropped
+
+
+@F.arrow_udf(ArrayType(IntegerType()))
+def flip_pixels(pixels: pa.Array, flipped: pa.Array) -> pa.Array:
+    """Pictures mirrored left to right where ``flipped`` is set."""
+    chosen = flipped.to_numpy(zero_copy_only=False).astype(bool)
+    return _each_picture(pixels, np.int32, lambda p, part: np.where(chosen[part, None], p[:, _MIRRORED], p))
+
+
+@F.arrow_udf(ArrayType(DoubleType()))
+def _tensor(pixels: pa.Array) -> pa.Array:
+    return _each_picture(pixels, np.float64, lambda p, _: p[:, _CHANNEL_FIRST] / 255.0)
+
+
+def _normalised(tensors: np.ndarray) -> np.ndarray:
+    means, deviations = (np.repeat(values, SIZE * SIZE) for values in (CHANNEL_MEANS, CHANNEL_STDS))
+    return (tensors - means) / deviations
+
+
+@F.arrow_udf(ArrayType(DoubleType()))
+def normalize_tensor(tensors: pa.Array) -> pa.Array:
+    """Each channel shifted by its mean and divided by its deviation."""
+    return _each_picture(tensors, np.float64, lambda t, _: _normalised(t))
+
+
+def _prepared(padding: int):
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def prepared(pixels: pa.Array, dy: pa.Array, dx: pa.Array, flipped: pa.Array) -> pa.Array:
+        dy, dx, chosen = dy.to_numpy(), dx.to_numpy(), flipped.to_numpy(zero_copy_only=False).astype(bool)
+
+        def change(pictures: np.ndarray, part: slice) -> np.ndarray:
+            window = _windows(pictures, dy[part], dx[part], padding)
+            return _normalised(np.where(chosen[part, None], window[:, _MIRRORED], window)[:, _CHANNEL_FIRST] / 255.0)
+        return _each_picture(pixels, np.float64, change)
+    return prepared
 
 
 def crop_offsets(seed: int, epoch: int, padding: int = 4) -> tuple[Column, Column]:
@@ -77,26 +141,7 @@ def flip_draw(seed: int, epoch: int) -> Column:
 def random_crop(pictures: DataFrame, seed: int = 123, epoch: int = 0, padding: int = 4) -> DataFrame:
     """``id, dy, dx, pixels``: a 32 x 32 window of the zero-padded picture at a hashed offset."""
     dy, dx = crop_offsets(seed, epoch, padding)
-    df = pictures.withColumns({"dy": dy, "dx": dx})
-
-    def src(i):
-        y = F.floor(i / (SIZE * CHANNELS))
-        x = F.floor(i / CHANNELS) % SIZE
-        c = i % CHANNELS
-        sy = y + F.col("dy") - padding
-        sx = x + F.col("dx") - padding
-        inside = sy.between(0, SIZE - 1) & sx.between(0, SIZE - 1)
-        return F.when(inside, ((sy * SIZE + sx) * CHANNELS + c).cast("int"))
-    return df.select("id", "dy", "dx", _gather(F.col("pixels"), src).alias("pixels"))
-
-
-def flip_pixels(pixels: Column, flipped: Column) -> Column:
-    def src(i):
-        y = F.floor(i / (SIZE * CHANNELS))
-        x = F.floor(i / CHANNELS) % SIZE
-        c = i % CHANNELS
-        return ((y * SIZE + (SIZE - 1 - x)) * CHANNELS + c).cast("int")
-    return F.when(flipped, _gather(pixels, src)).otherwise(pixels)
+    return pictures.withColumns({"dy": dy, "dx": dx}).select("id", "dy", "dx", _cropped(padding)("pixels", "dy", "dx").alias("pixels"))
 
 
 def random_flip(pictures: DataFrame, seed: int = 123, epoch: int = 0) -> DataFrame:
@@ -105,31 +150,9 @@ def random_flip(pictures: DataFrame, seed: int = 123, epoch: int = 0) -> DataFra
     return df.select("id", "flipped", flip_pixels(F.col("pixels"), F.col("flipped")).alias("pixels"))
 
 
-def _channel_first(pixels: Column, value) -> Column:
-    """``out[1024c + 32y + x] = value(pixels[(32y + x)3 + c], c)``."""
-    plane = SIZE * SIZE
-    return F.transform(F.sequence(F.lit(0), F.lit(N_PIXELS - 1)),
-                       lambda j: value(F.get(pixels, ((j % plane) * CHANNELS + F.floor(j / plane)).cast("int")),
-                                       F.floor(j / plane)))
-
-
-def _channel_const(values, c: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(float(v)) for v in values]), (c + 1).cast("int"))
-
-
 def to_tensor(pictures: DataFrame) -> DataFrame:
     """``id, split, label, tensor``: bytes scaled to 0..1 in channel-height-width order."""
-    return pictures.select("id", "split", "label",
-                           _channel_first(F.col("pixels"), lambda v, c: v / F.lit(255.0)).alias("tensor"))
-
-
-def normalize_tensor(tensor: Column) -> Column:
-    plane = SIZE * SIZE
-
-    def norm(t, j):
-        c = F.floor(j / plane)
-        return (t - _channel_const(CHANNEL_MEANS, c)) / _channel_const(CHANNEL_STDS, c)
-    return F.transform(tensor, norm)
+    return pictures.select("id", "split", "label", _tensor("pixels").alias("tensor"))
 
 
 def normalize_channels(tensors: DataFrame) -> DataFrame:
@@ -140,29 +163,12 @@ def normalize_channels(tensors: DataFrame) -> DataFrame:
 def prepare_images(pictures: DataFrame, seed: int = 123, epoch: int = 0, padding: int = 4) -> DataFrame:
     """One epoch's input tensors: training rows cropped and flipped, then all rows scaled and normalised.
 
-    Crop, flip, scaling and normalisation are fused into one index map per row, so
-    each picture is read once and written once. Padded pixels end as ``-mean/std``.
+    All steps are one pass over the pictures. Padded pixels end as ``-mean/std``.
     """
     dy, dx = crop_offsets(seed, epoch, padding)
     is_train = F.col("split") == "train"
-    df = pictures.withColumns({"_dy": F.when(is_train, dy).otherwise(F.lit(padding)),
-                               "_dx": F.when(is_train, dx).otherwise(F.lit(padding)),
-                               "_flip": is_train & flip_draw(seed, epoch)})
-    plane = SIZE * SIZE
-
-    def value(j):
-        c = F.floor(j / plane)
-        r = j % plane
-        y = F.floor(r / SIZE)
-        x0 = r % SIZE
-        x = F.when(F.col("_flip"), SIZE - 1 - x0).otherwise(x0)
-        sy = y + F.col("_dy") - padding
-        sx = x + F.col("_dx") - padding
-        inside = sy.between(0, SIZE - 1) & sx.between(0, SIZE - 1)
-        v = F.when(inside, F.get(F.col("pixels"), ((sy * SIZE + sx) * CHANNELS + c).cast("int"))).otherwise(0)
-        return (v / F.lit(255.0) - _channel_const(CHANNEL_MEANS, c)) / _channel_const(CHANNEL_STDS, c)
-    tensor = F.transform(F.sequence(F.lit(0), F.lit(N_PIXELS - 1)), value)
-    return df.select("id", "split", "label", tensor.alias("tensor"))
+    moves = [F.when(is_train, dy).otherwise(F.lit(padding)), F.when(is_train, dx).otherwise(F.lit(padding)), is_train & flip_draw(seed, epoch)]
+    return pictures.select("id", "split", "label", _prepared(padding)("pixels", *moves).alias("tensor"))
 
 
 def label_counts(pictures: DataFrame, classes: DataFrame, splits=("train", "test")) -> DataFrame:

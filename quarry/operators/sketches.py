@@ -1,71 +1,33 @@
-"""Bounded-memory summaries: heavy hitters and distinct counts.
-
-Heavy hitters use the mergeable frequent-items summary (Misra and Gries; merged as
-in Agarwal et al., *Mergeable Summaries*, 2012). Each task keeps at most
-``counters`` counts whatever its input, emits them, and Spark adds the summaries
-of all tasks in one small aggregation. Every estimate is then at most
-``N / (counters + 1)`` below the exact count and never above it.
-
-Distinct counts use Spark's HyperLogLog++ aggregate.
-"""
+"""Bounded-memory summaries from Spark's own sketches: frequent items and distinct counts."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _frequent_items(counters: int):
-    def summarize(batches):
-        counts: dict = {}
-        total = 0
-        for batch in batches:
-            items = batch["item"].dropna()
-            total += len(items)
-            for key, n in items.value_counts().items():
-                counts[key] = counts.get(key, 0) + int(n)
-            if len(counts) > counters:
-                # Subtract the (counters+1)-th largest count from all and keep the positive ones.
-                cut = sorted(counts.values(), reverse=True)[counters]
-                counts = {k: v - cut for k, v in counts.items() if v > cut}
-        # The task's summary, then one row carrying its number of values.
-        keys = [*counts.keys(), None]
-        yield pd.DataFrame({"item": pd.Series(keys, dtype="object"),
-                            "n": [*counts.values(), total],
-                            "is_total": [False] * len(counts) + [True]})
-    return summarize
+#: Values whose counts a sketch follows: estimates are then off by less than 0.05% of all rows.
+TRACKED = 10_000
 
 
-def frequent_items(df: DataFrame, col: str, counters: int = 2000) -> DataFrame:
-    """``item, est_n, total``: lower estimates of the counts of the most frequent values of ``col``.
+def frequent_items(df: DataFrame, col: str, k: int, tracked: int = TRACKED) -> DataFrame:
+    """``item, est_n, total``: the ``k`` most frequent values of ``col`` with estimated counts, in one pass.
 
-    ``total`` is ``N``, the number of non-NULL values. Each estimate is at most
-    ``N / (counters + 1)`` below the exact count; values absent from the result
-    occur at most that often. One pass over the data.
+    ``total`` is the number of non-NULL values.
     """
-    item_type = df.schema[col].dataType.simpleString()
-    items = df.select(F.col(col).alias("item"))
-    summaries = items.mapInPandas(_frequent_items(counters), f"item {item_type}, n long, is_total boolean")
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("n").cast("bigint").alias("est_n"))
-    totals = merged.filter("is_total").select(F.lit(0).alias("_k"), F.col("est_n").alias("total"))
-    # The totals side is a single row.
-    return (merged.filter(~F.col("is_total")).withColumn("_k", F.lit(0))
-            .join(F.broadcast(totals), "_k").select("item", "est_n", "total"))
+    top = F.expr(f"approx_top_k({col}, {k}, {tracked})")
+    found = df.filter(F.col(col).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select("total", F.inline("top").alias("item", "est_n")).select("item", "est_n", "total")
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, eps: float = 0.0005) -> DataFrame:
     """``item, est_n, share`` for values whose estimated share is at least ``share - eps``.
 
-    With ``counters`` sized so the estimate error is below ``eps * N``, every value
-    with an exact share of at least ``share`` is reported, and none below
-    ``share - 2 * eps``.
+    With an error of at most ``eps``, every value with an exact share of at least ``share``
+    is reported, and none below ``share - 2 * eps``.
     """
-    counters = int(1 / eps) + 1
-    est = frequent_items(df, col, counters)
-    return (est.withColumn("share", F.col("est_n") / F.col("total"))
-            .filter(F.col("est_n") >= F.lit(share - eps) * F.col("total"))
-            .select("item", "est_n", "share"))
+    estimated = F.col("est_n") / F.col("total")
+    return (frequent_items(df, col, int(1 / (share - eps)) + 1).filter(estimated >= share - eps)
+            .select("item", "est_n", estimated.alias("share")))
 
 
 def approx_distinct(df: DataFrame, group: str, col: str, rsd: float = 0.01) -> DataFrame:

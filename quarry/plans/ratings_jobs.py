@@ -285,12 +285,9 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return est.select("movie_id", F.col("est").cast("bigint").alias("est_raters"))
 
 
-def approx_top_movies(spark: SparkSession, data_dir: str, k: int = 10, eps: float = 0.0005) -> DataFrame:
-    """The k most-rated movies by estimated count, from one bounded-memory pass.
-
-    Estimates are at most ``eps`` of all ratings below the exact counts.
-    """
-    est = sketches.frequent_items(_ratings(spark, data_dir), "movie_id", int(1 / eps) + 1)
+def approx_top_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most-rated movies by estimated count, from one bounded-memory pass."""
+    est = sketches.frequent_items(_ratings(spark, data_dir), "movie_id", k)
     order = [F.desc("est_n"), F.asc("movie_id")]
     top = est.select(F.col("item").alias("movie_id"), "est_n").orderBy(*order).limit(k)
     return R.with_place(top, order).select("place", "movie_id", "est_n")

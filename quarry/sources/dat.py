@@ -123,8 +123,8 @@ def parse_users(lines: DataFrame) -> DataFrame:
     """Typed users ``user_id, gender, age, occupation, zip``; missing fields are NULL."""
     parts = F.col("_parts")
     staged = compute_once(_with_parts(lines, []), [], {"user_id": decimal_int(field(parts, 0)), "gender": field(parts, 1),
-                                      "age": decimal_int(field(parts, 2)).cast("int"),
-                                      "occupation": decimal_int(field(parts, 3)).cast("int"),
+                                      "age": decimal_int(field(parts, 2)).try_cast("int"),
+                                      "occupation": decimal_int(field(parts, 3)).try_cast("int"),
                                       "zip": field(parts, 4)})
     return (
         staged.filter(F.col("user_id").isNotNull())

@@ -70,6 +70,15 @@ def test_time_out_of_range_is_null(spark):
     assert [r.rated_at for r in found] == [None, None, dt.datetime.fromtimestamp(60)]
 
 
+def test_user_fields_out_of_range_are_null(spark, tmp_path):
+    """One odd user line neither ends the ingest nor gets lost."""
+    for name, values in {"movie_lines": ["1::Moon::Drama"], "user_lines": ["7::F::99999999999::99999999999::0", "8::M::25::3::1"], "rating_lines": ["7::1::5::0", "9::1::4::0"]}.items():
+        lines(spark, *values).write.parquet(str(tmp_path / f"{name}.parquet"))
+    ratings_jobs.dat_ingest(spark, str(tmp_path), str(tmp_path / "typed"))
+    assert rows(spark.read.parquet(str(tmp_path / "typed/users"))) == [(7, "F", None, None, "0"), (8, "M", 25, 3, "1")]
+    assert [r[1] for r in rows(ratings_jobs.missing_references(spark, str(tmp_path)))] == [9]
+
+
 def test_corrected_history_replaces_the_stored_value(spark, tmp_path):
     history = lambda *r: spark.createDataFrame(r, "run_id STRING, epoch INT, accuracy DOUBLE")
     location, keys = str(tmp_path / "history"), ["run_id", "epoch"]
