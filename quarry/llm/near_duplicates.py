@@ -7,30 +7,35 @@ fragment by fragment and summed.
 Only pairs that can link are counted, and groups of copies are never expanded into pairs:
 
 1. Equal texts become one text.
-2. Texts that agree on a band of fragment minima form a list. Each list's members are
-   compared with its first member only, and linked texts become components.
+2. Texts that agree on a band of fragment minima form a list. In two rounds each text is
+   compared with a few others of its lists, and linked texts become components.
 3. Pairs of different components remain. They share a list's neighbourhood, so they are
    found by the exact prefix rule there: with rare shingles first, texts that link share a
    shingle among the first quarter of each, at places that leave enough to share.
 
 A pair is missed in step 2 with a probability under 0.00001, which is that of 32 bands
-failing at a similarity of exactly 0.75; all counts are exact.
+failing at a similarity of exactly 0.75, or under 0.000001 by the comparison of minima
+that comes before all counts; the counts are exact.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType
 
 from quarry.llm.components import connected_components
-from quarry.llm.tables import broadcast_if_small, identified, stored
+from quarry.llm.tables import broadcast_if_small, identified, in_order, stored
 from quarry.llm.words import distinct_shingles, mixed, slices
 
 BANDS, BAND_ROWS = 32, 4
+#: Each text is first compared with up to PARTNERS texts that stand so many places before it in its lists.
+STEPS, PARTNERS = (1, 2), 3
 #: From this size on, one hash order gives all minima; below it, each minimum has an order of its own.
 LARGE = 512
 FRAGMENTS = 8
@@ -47,14 +52,15 @@ def _bands(minima: np.ndarray, kind: int) -> np.ndarray:
     return key
 
 
-def band_keys(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """Band keys of each text, from its ascending shingle hashes.
+def band_keys(hashes: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Band keys of each text, from its ascending shingle hashes, and a byte of each minimum.
 
-    A text whose size is near LARGE gets both kinds of keys, so two texts that link always
-    have a kind in common.
+    A text whose size is near LARGE gets both kinds of keys and minima, so two texts that link
+    always have a kind in common. Minima of a missing kind are 0.
     """
     sizes = np.diff(starts)
     keys: list[list[np.ndarray]] = [[] for _ in sizes]
+    kinds = np.zeros((len(sizes), 2, len(_ORDERS)), np.uint8)
     small = np.flatnonzero((sizes > 0) & (sizes < LARGE * 4 / 3))
     if len(small):
         own = np.concatenate([hashes[starts[i] : starts[i + 1]] for i in small]).astype(np.uint64)
@@ -63,6 +69,7 @@ def band_keys(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         short = (own >> np.uint64(32)).astype(np.uint32) ^ own.astype(np.uint32)
         for k, order in enumerate(_ORDERS):
             minima[:, k] = np.minimum.reduceat(short * np.uint32(order & np.uint64(0xFFFFFFFF)) ^ np.uint32(order >> np.uint64(32)), at)
+        kinds[small, 0] = minima >> np.uint64(8) & np.uint64(255) | np.uint64(1)
         for i, key in zip(small.tolist(), _bands(minima, 0), strict=True):
             keys[i].append(key)
     large = np.flatnonzero(sizes >= LARGE)
@@ -74,22 +81,25 @@ def band_keys(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
             at = np.searchsorted(own, cuts)
             filled = at < np.r_[at[1:], len(own)]
             minima[row, filled] = own[at[filled]]
+        kinds[large, 1] = minima >> np.uint64(8) & np.uint64(255) | np.uint64(1)
         for i, key in zip(large.tolist(), _bands(minima, 1), strict=True):
             keys[i].append(key)
-    return [np.concatenate(k) if k else np.zeros(0, np.uint64) for k in keys]
+    return [np.concatenate(k) if k else np.zeros(0, np.uint64) for k in keys], kinds.reshape(len(sizes), -1)
 
 
 def _signature(n: int):
-    @F.arrow_udf("struct<n: bigint, bands: array<bigint>>")
+    @F.arrow_udf("struct<n: bigint, bands: array<bigint>, minima: binary>")
     def signature(texts: pa.Array) -> pa.Array:
-        sizes, lists = [], []
+        sizes, lists, minima = [], [], []
         for part in slices(texts):
             hashes, starts = distinct_shingles(part, n)
             sizes.append(np.diff(starts))
-            lists += band_keys(hashes, starts)
+            keys, kinds = band_keys(hashes, starts)
+            lists += keys
+            minima += [row.tobytes() for row in kinds]
         values = np.concatenate(lists).view(np.int64) if lists else np.zeros(0, np.int64)
         bands = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(x) for x in lists])].astype(np.int32)), pa.array(values))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes) if sizes else np.zeros(0, np.int64)), bands], ["n", "bands"])
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes) if sizes else np.zeros(0, np.int64)), bands, pa.array(minima, pa.binary())], ["n", "bands", "minima"])
 
     return signature
 
@@ -124,6 +134,25 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
+@F.arrow_udf(IntegerType())
+def _agreeing(left: pa.Array, right: pa.Array) -> pa.Array:
+    """How many minima two texts have in common, of the kind that both have."""
+    a, b = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, 2, len(_ORDERS)) for side in (left, right))
+    return pa.array(((a == b) & (a > 0)).sum(axis=2).max(axis=1).astype(np.int32))
+
+
+def _likely(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose minima differ too much for a link.
+
+    Each minimum agrees with a probability of at least the similarity. The bound lies 5.5
+    standard deviations below that, so it costs a link with a probability under 0.000001.
+    """
+    share = percent / 100
+    least = math.floor(len(_ORDERS) * share - 5.5 * math.sqrt(len(_ORDERS) * share * (1 - share)))
+    left, right = (texts.select(F.col("id").alias(side), F.col("minima").alias(f"of_{side}")) for side in "ab")
+    return pairs.join(left, "a").join(right, "b").where(_agreeing("of_a", "of_b") >= least).select("a", "b")
+
+
 def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose summed overlaps reach the similarity."""
     left = segments.select(F.col("id").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("hashes").alias("in_a"))
@@ -139,6 +168,26 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _divided(listed: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The lists whose texts (``id``) don't form one ``component`` yet."""
+    if groups is None:
+        return listed.withColumn("component", F.col("id"))
+    placed = listed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    divided = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(divided.select("band"), "band", "left_semi")
+
+
+def _met(lists: DataFrame, steps: int, percent: int) -> DataFrame:
+    """For every text the ``PARTNERS`` texts of other components that most often stand ``steps`` places before it in its lists."""
+    before = Window.partitionBy("_part", "band").orderBy("_at")
+    pairs = lists.select("id", "n", "component", *[F.lag(c, steps).over(before).alias(f"of_{c}") for c in ("id", "n", "component")])
+    pairs = pairs.where(f"component <> of_component and 100 * least(n, of_n) >= {percent} * greatest(n, of_n)")
+    counted = pairs.groupBy("id", "of_id").agg(F.count("*").alias("times"))
+    best = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("times"), F.xxhash64("id", "of_id")))
+    chosen = counted.withColumn("place", best).where(f"place <= {PARTNERS}")
+    return chosen.select(F.least("id", "of_id").alias("a"), F.greatest("id", "of_id").alias("b")).distinct()
+
+
 def _across(texts: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``texts`` (``id``, ``component``) of different components that may link.
 
@@ -186,24 +235,25 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 75, ke
     name = F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), F.col(text)).alias("y"))
     signed = stored(source.select("_row", F.col(key).alias("key"), name.alias("name"), _signature(n)(text).alias("s")).select("_row", "key", "name", "s.*"), "signatures")
     texts = stored(
-        signed.where("n > 0").groupBy("name").agg(F.first("n").alias("n"), F.first("bands").alias("bands"), F.min("_row").alias("_row")).withColumn("id", F.monotonically_increasing_id()),
+        signed.where("n > 0").groupBy("name").agg(F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("minima").alias("minima"), F.min("_row").alias("_row")).withColumn("id", F.monotonically_increasing_id()),
         "texts",
     )
     keys = texts.select("id", "n", F.explode("bands").alias("band"))
-    lists = keys.groupBy("band").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("first")).where("size > 1")
-    listed = stored(keys.join(lists, "band").select("band", "id", "n", "first"), "lists")
-    chosen = stored(texts.join(listed.select("id").distinct(), "id", "left_semi").select("id", "n", "_row"), "chosen")
-    cut = source.select("_row", text).join(broadcast_if_small(chosen), "_row").select("id", "n", F.posexplode(_segments(n)(text)).alias("fragment", "hashes"))
+    lists = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    # in an order of its own in every list, so that a text meets another one in each
+    listed = in_order(keys.join(lists.select("band"), "band").withColumn("mixed", F.xxhash64("band", "id")), ["band", "mixed"], "lists")
+    chosen = stored(texts.join(listed.select("id").distinct(), "id", "left_semi").select("id", "n", "minima", "_row"), "chosen")
+    cut = source.select("_row", text).join(broadcast_if_small(chosen.drop("minima")), "_row").select("id", "n", F.posexplode(_segments(n)(text)).alias("fragment", "hashes"))
     segments = stored(cut, "segments")
 
-    near = f"100 * least(n, first.n) >= {percent} * greatest(n, first.n)"
-    stars = listed.where(f"id <> first.id and {near}").select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_linked(stars, segments, percent), "pairs")
-    found = connected_components(links)
-    placed = listed.join(found.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    divided = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    open_texts = stored(placed.join(divided, "band", "left_semi").select("id", "component").distinct(), "open")
-    more = _linked(_across(open_texts, segments, percent), segments, percent)
+    links, groups = None, None
+    for steps in STEPS:
+        open_lists = _divided(listed, groups)
+        new = stored(_linked(_likely(_met(open_lists, steps, percent), chosen, percent), segments, percent), "pairs")
+        links = new if links is None else links.unionByName(new)
+        groups = connected_components(links).withColumnRenamed("node", "id")
+    open_texts = stored(_divided(listed, groups).select("id", "component").distinct(), "open")
+    more = _linked(_likely(_across(open_texts, segments, percent), chosen, percent), segments, percent)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "id")
 
     named = texts.select("name", "id").join(groups, "id", "left").select("name", F.coalesce("component", "id").alias("group"))
