@@ -32,7 +32,7 @@ from quarry.llm.words import distinct_shingles, mixed, slices
 
 BANDS, BAND_ROWS = 32, 4
 #: Each text is first compared with up to PARTNERS texts that stand so many places before it in its lists.
-STEPS, PARTNERS = (1, 2), 3
+STEPS, PARTNERS = (1,), 4
 #: From this size on, one hash order gives all minima; below it, each minimum has an order of its own.
 LARGE = 512
 FRAGMENTS = 8
@@ -214,7 +214,7 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 75, ke
     keys = texts.select("id", "n", F.explode("bands").alias("band"))
     lists = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     # in an order of its own in every list, so that a text meets another one in each
-    listed = in_order(keys.join(lists.select("band"), "band").withColumn("mixed", F.xxhash64("band", "id")), ["band", "mixed"], "lists")
+    listed = in_order(keys.join(lists.select("band"), "band").withColumn("mixed", F.xxhash64("band", "id")), ["band", "mixed"], "lists").drop("mixed")
     chosen = stored(texts.join(listed.select("id").distinct(), "id", "left_semi").select("id", "n", "_row"), "chosen")
     cut = source.select("_row", text).join(broadcast_if_small(chosen), "_row").select("id", "n", F.posexplode(_segments(n)(text)).alias("fragment", "hashes"))
     segments = stored(cut, "segments")
