@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.repos import DEFAULT_MARKER
 from quarry.operators.logs import repo_mentions
-from quarry.sources import crawl
+from quarry.sources import crawl, growing
 from quarry.sources.tables import stream_path
 from quarry.storage import new_location
 from quarry.streaming.common import current_result, run_to_end, start_update_stream
@@ -56,6 +56,22 @@ def crawl_log_stream_ingest(spark: SparkSession, data_dir: str, location: str |
     return read_ingested(spark, location)
 
 
+def ingest_growing_logs(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Take what was added to the text log files in ``folder`` into the typed log table at ``location``; returns the table.
+
+    Run it again whenever the files have grown. What was added is noted first
+    (:func:`quarry.sources.growing.note_growth`), then a stream parses the pieces not parsed yet.
+    So a run that broke off loses and repeats nothing, and a run without new bytes changes
+    nothing. A line counts once its end has arrived. ``file_name`` is a file's full path.
+    """
+    growing.note_growth(spark, folder, f"{location}/pieces")
+    pieces = spark.readStream.schema(growing.PIECE_SCHEMA).parquet(f"{location}/pieces")
+    entries = crawl.parse_entries(growing.piece_lines(pieces))
+    run_to_end(entries.writeStream.format("parquet").option("path", f"{location}/entries")
+               .option("checkpointLocation", f"{location}/checkpoint_entries").trigger(availableNow=True).start())
+    return read_ingested(spark, location)
+
+
 def window_counts(entries: DataFrame, minutes: int = 10, watermark: str | None = None) -> DataFrame:
     """Lines per event-time window, client and level.
 
