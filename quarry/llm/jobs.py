@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +85,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes = b"") -> DataFrame:
     """Every document with its personal numbers and dates replaced by pseudonyms.
 
-    ``key`` is the secret; by default it is read from ``PSEUDONYM_KEY`` (empty if unset).
+    ``key`` is the secret; by default it is read from ``PSEUDONYM_KEY``. Where that is unset too,
+    a new one is drawn and forgotten, so pseudonyms link values within this result only.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, key or os.environ.get("PSEUDONYM_KEY", "").encode())
+    return pseudonymise(docs, key or os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

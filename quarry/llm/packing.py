@@ -15,6 +15,7 @@ sequence needs padding.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +29,8 @@ from quarry.llm.tables import identified, stored
 #: How the byte-level BPE vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: Runs of white space (as ``\s`` above) so long that splitting them by pattern would fail.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 #: Running totals are taken within this many hashed groups, then across them on the driver.
 GROUPS = 1024
 
@@ -41,6 +44,21 @@ def _encoding(ranks_file: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(text: str, ranks_file: str) -> list[int]:
+    """The ids of a text of any length.
+
+    A long run of white space is one unit of the vocabulary's split, but for its last character
+    if more text follows, so it can be encoded by itself with the same ids.
+    """
+    encoding, ids, at = _encoding(ranks_file), [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode(text[at : run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def tokenised(docs: DataFrame, ranks_file: str, last_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``_row, key, n, ids``: each document's token count and its ids, compressed 32-bit integers.
 
@@ -49,10 +67,10 @@ def tokenised(docs: DataFrame, ranks_file: str, last_id: int, key: str = "doc_id
 
     @F.arrow_udf("struct<n: bigint, ids: binary>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encoding, codec = _encoding(ranks_file), pa.Codec("zstd")
+        codec = pa.Codec("zstd")
         sizes, packed = [], []
         for value in texts:
-            ids = encoding.encode(value.as_py() or "", allowed_special="all")
+            ids = token_ids(value.as_py() or "", ranks_file)
             ids.append(last_id)
             sizes.append(len(ids))
             packed.append(codec.compress(np.array(ids, "<u4").tobytes(), asbytes=True))

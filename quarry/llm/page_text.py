@@ -29,13 +29,17 @@ BLOCKS = frozenset(
 )
 #: Never article text, wherever they stand.
 DROPPED = frozenset(
-    "aside button dialog footer form head iframe input math menu nav noscript object option script select style svg template textarea title".split()
+    "aside button dialog footer head iframe input menu nav noscript object option script select style svg template textarea title".split()
 )
 #: Class names and ids that give an element away.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu "
     "modal nav navbar navigation newsletter notice overlay popup promo related reply share sidebar signup social sponsor sponsored subscribe widget".split()
 )
+#: What may follow one of them in a longer name, as in ``comment-list`` (a layout's ``has-sidebar`` drops nothing).
+DROPPED_PARTS = frozenset(
+    "area banner bar block box buttons container content form inner item items links list modal notice panel popup posts section slot stories thread unit widget wrapper".split()
+)
 #: Those that are templates only outside the article, since articles have headers of their own.
 OUTER_NAMES = frozenset(("header", "masthead", "topbar"))
 ARTICLES = frozenset(("article", "main"))
@@ -43,6 +47,8 @@ ARTICLES = frozenset(("article", "main"))
 HEAD_CONTENT = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Text in the page's article, and in one that is, or stands in, an element to drop.
 OWN, SPARE = 1, 2
+#: Text in a form outside any article. Some sites put their whole page into one.
+FORM = 3
 #: Starting one of these ends an open element of the listed kinds.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 CONTAINERS = BLOCKS - {"body", "html", "article", "main"}
@@ -58,11 +64,19 @@ NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
 
 
+def _names_dropped(names: set[str]) -> bool:
+    """Whether a class name or id is, or begins with, one that gives an element away."""
+    if names & DROPPED_NAMES:
+        return True
+    parts = [re.split("[-_]+", name) for name in names]
+    return any(len(p) > 1 and p[0] in DROPPED_NAMES and p[1] in DROPPED_PARTS for p in parts)
+
+
 class _Page:
     """Text blocks of a page, each with the subtrees that hold it."""
 
     def __init__(self, html: str):
-        self.open: list[tuple[str, int, bool, int, int]] = []  # tag, place in parts, dropped, in an article (OWN, SPARE or 0), number
+        self.open: list[tuple[str, int, bool, int, int]] = []  # tag, place in parts, dropped, in an article or form (OWN, SPARE, FORM or 0), number
         self.parts: list[str] = []
         self.subtrees: dict[int, int] = {}  # element's number: hash
         self.blocks: list[tuple[list[str], tuple[int, ...], int]] = []
@@ -103,7 +117,10 @@ class _Page:
         given = {name.lower(): "".join(values).lower() for name, *values in NAMES.findall(attributes)} if "=" in attributes else {}
         if tag not in ("html", "body"):
             names = set(f"{given.get('class', '')} {given.get('id', '')}".split()) if given else frozenset()
-            dropped |= tag in DROPPED or bool(names & DROPPED_NAMES) or not inside and (tag == "header" or bool(names & OUTER_NAMES))
+            outside = inside not in (OWN, SPARE)
+            dropped |= tag in DROPPED or _names_dropped(names) or outside and (tag == "header" or bool(names & OUTER_NAMES))
+            if tag == "form":
+                dropped, inside = dropped or not outside, FORM if outside else inside
         if tag in ARTICLES or given.get("role") == "main":
             if dropped:
                 dropped, inside = False, SPARE
@@ -137,7 +154,7 @@ class _Page:
     def _end(self, at: int) -> None:
         """Close the open elements from place ``at`` on."""
         for tag, start, _, inside, number in reversed(self.open[at:]):
-            if tag in CONTAINERS and not inside:
+            if tag in CONTAINERS and inside not in (OWN, SPARE):
                 self.subtrees[number] = _hash("".join(self.parts[start:]))
             self.fresh |= tag in BLOCKS
         del self.open[at:]
@@ -146,11 +163,17 @@ class _Page:
         """The article's blocks, without an article the page's, and the hashes of the subtrees that hold each.
 
         An article in an element to drop counts only if the page has no other: it may be a
-        reader's comment, or the main one in an oddly named wrapper.
+        reader's comment, or the main one in an oddly named wrapper. Forms count if a page
+        without an article has most of its text in them.
         """
         found = []
+        sizes = {FORM: 0, 0: 0}
+        for words, _, inside in self.blocks:
+            if inside in sizes:
+                sizes[inside] += sum(map(len, words))
+        takes = {OWN: True, SPARE: not self.has_article, FORM: not self.has_mark and sizes[FORM] > sizes[0], 0: not self.has_mark}
         for words, holders, inside in self.blocks:
-            if not self.has_article if inside == SPARE else inside or not self.has_mark:
+            if takes[inside]:
                 line = " ".join("".join(words).split())
                 if line:
                     found.append((line, [self.subtrees[h] for h in holders if h in self.subtrees]))

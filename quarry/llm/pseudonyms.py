@@ -36,6 +36,8 @@ PATTERN = re.compile(
 
 #: The usual ways to write a card number.
 CARD = re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5})(?!\d)")
+#: Numbers written in groups of thousands, and postal codes: not telephone numbers.
+PLAIN_NUMBER = re.compile(r"\d{1,3}(?:([ .])\d{3})(?:\1\d{3})*|\d{5}-\d{4}")
 #: Country code of a telephone number: followed by a separator, or told by its first digits.
 COUNTRY = re.compile(r"\+\d{1,3}(?=[ .(-])|\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
 
@@ -82,10 +84,10 @@ def account_valid(number: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
-def _new_digits(text: str, key: bytes, name: str, valid: Callable[[str], bool] = lambda _: True) -> str:
-    """``text`` with other digits; the same digits get the same ones whatever stands between them."""
-    digits = iter(_letters("".join(c for c in text if c.isdigit()), key, name, valid))
-    return "".join(next(digits) if c.isdigit() else c for c in text)
+def _spaced(text: str, key: bytes, name: str, valid: Callable[[str], bool] = lambda _: True) -> str:
+    """``text`` with other letters and digits; the same ones get the same ones whatever stands between them."""
+    new = iter(_letters("".join(c for c in text if c.isalnum()), key, name, valid))
+    return "".join(next(new) if c.isalnum() else c for c in text)
 
 
 def _new_date(text: str, key: bytes) -> str | None:
@@ -100,19 +102,30 @@ def _new_date(text: str, key: bytes) -> str | None:
         if 0 <= day < DAYS:
             new = date.fromordinal(FIRST_DAY + permuted(day, DAYS, key, "date"))
             values = dict(zip(order, (new.year, new.month, new.day), strict=True))
-            return parts[1].join(f"{values[i]:0{4 if i == order[0] else 2}d}" for i in range(3))
+            width = min(len(part) for part in parts[::2])  # 1 where days and months have no leading zero
+            return parts[1].join(f"{values[i]:0{4 if i == order[0] else width}d}" for i in range(3))
     return None
 
 
 @lru_cache(maxsize=100_000)
 def pseudonym(kind: str, text: str, key: bytes) -> str | None:
-    """The pseudonym of a value, or None if ``text`` isn't a valid one of its kind."""
+    """The pseudonym of a value, or None if ``text`` isn't a valid one of its kind.
+
+    It doesn't depend on blanks, hyphens, the case of an e-mail name or the script of the
+    digits, and takes these over.
+    """
+    if not text.isascii() and (digit := re.search(r"(?![0-9])\d", text)):
+        plain = re.sub(r"\d", lambda d: str(int(d[0])), text)
+        zero = ord(digit[0]) - int(digit[0])
+        new = pseudonym(kind, plain, key)
+        return new and new.translate({ord("0") + d: zero + d for d in range(10)})
     if kind == "email":
-        return _letters(text, key, kind)
+        small = "".join(c.lower() if c.isascii() else c for c in text)
+        return "".join(n.upper() if "A" <= c <= "Z" else n for c, n in zip(text, _letters(small, key, kind), strict=True))
     if kind == "account":
         if not account_valid(text):
             return None
-        return text[:2] + _letters(text[2:], key, kind + text[:2], lambda x: account_valid(text[:2] + x))
+        return text[:2] + _spaced(text[2:], key, kind + text[:2], lambda x: account_valid(text[:2] + x))
     if kind == "address":
         try:
             return str(IPv4Address(permuted(int(IPv4Address(text)), 1 << 32, key, kind)))
@@ -121,9 +134,11 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     if kind == "date":
         return _new_date(text, key)
     if kind == "card":
-        return _new_digits(text, key, kind, luhn_valid) if luhn_valid(text) else None
+        return _spaced(text, key, kind, luhn_valid) if luhn_valid(text) else None
+    if PLAIN_NUMBER.fullmatch(text):
+        return None
     prefix = COUNTRY.match(text)[0]
-    return prefix + _new_digits(text[len(prefix) :], key, kind) if 7 <= sum(c.isdigit() for c in text) <= 15 else None
+    return prefix + _spaced(text[len(prefix) :], key, kind) if 7 <= sum(c.isdigit() for c in text) <= 15 else None
 
 
 def personal_values(text: str, key: bytes) -> Iterator[tuple[str, int, int, str]]:
@@ -153,7 +168,7 @@ def personal_values(text: str, key: bytes) -> Iterator[tuple[str, int, int, str]
             yield found.lastgroup, found.start(), found.end(), new
             at = found.end()
         else:
-            if match.lastgroup == "account":
+            if match.lastgroup == "account" or PLAIN_NUMBER.fullmatch(match[0]):
                 closed = max(closed, match.end())
             gap = re.search("[ -]", match[0])
             at = start + gap.end() if gap else match.end()
@@ -162,10 +177,14 @@ def personal_values(text: str, key: bytes) -> Iterator[tuple[str, int, int, str]
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and ``pseudonyms``: kind, start and length in the new text.
 
-    The same ``key`` (1 to 64 bytes, kept secret) gives the same pseudonyms in every run. A
+    The same ``key`` (1 to 64 bytes, kept secret) gives the same pseudonyms in every run; an
+    empty one is refused, since anyone could undo its pseudonyms. A
     null text stays null and has none. A column named ``pseudonyms`` is replaced.
     """
 
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+
     @F.arrow_udf("struct<text: string, found: array<struct<kind: string, start: bigint, length: bigint>>>")
     def replaced(texts: pa.Array) -> pa.Array:
         rows = []

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm import jobs
+from quarry.llm import jobs, packing
 from quarry.llm.backoff import backoff_scores
 from quarry.llm.components import connected_components
 from quarry.llm.exact_dedup import exact_duplicates, without_duplicates
@@ -19,7 +19,7 @@ from quarry.llm.language import fit_languages, in_known_language, predict_langua
 from quarry.llm.mixing import mix_sources, repeated
 from quarry.llm.near_duplicates import near_duplicate_components, one_of_each
 from quarry.llm.neighbours import nearest_neighbours
-from quarry.llm.packing import combinations, nonnegative_least_squares, pack_documents, plan_windows
+from quarry.llm.packing import combinations, nonnegative_least_squares, pack_documents, plan_windows, token_ids
 from quarry.llm.page_text import _Page, page_texts
 from quarry.llm.pseudonyms import account_valid, luhn_valid, permuted, personal_values, pseudonym, pseudonymise
 from quarry.llm.url_rules import GlobAutomaton, judge_urls
@@ -149,6 +149,16 @@ def test_packing_round_trip(spark, docs, sf001, empty):
     assert pack_documents(empty, jobs.ranks_file()).count() == 0
 
 
+def test_ids_of_very_long_runs(monkeypatch):
+    ranks = jobs.ranks_file()
+    for blanks in (" " * 2_000_000, "\n" * 2_000_000):
+        assert len(token_ids(f"a{blanks}b", ranks)) > 2
+    texts = [f"{a}{run}{b}" for a in ("", "x", "it's") for run in (" " * 40, " \n" * 15, "\u3000" * 11 + "\t") for b in ("", "y", "'s", "\x1c.")]
+    plain = [token_ids(text, ranks) for text in texts]
+    monkeypatch.setattr(packing, "LONG_BLANKS", re.compile(packing.LONG_BLANKS.pattern.replace("100000", "10")))
+    assert [token_ids(text, ranks) for text in texts] == plain
+
+
 def test_packing_plan():
     a, x = np.array([[1.0, 2, 0], [0, 1, 1], [1, 0, 3]]), np.array([2.0, 0, 5])
     assert np.allclose(nonnegative_least_squares(a, a @ x), x)
@@ -309,7 +319,7 @@ def test_pseudonyms_keep_format_and_links(spark, empty):
     assert values[4] == f"{day}.{month}.{year}"
     assert (found[3].text, found[3].pseudonyms, found[4].text) == (None, [], "")
     assert pseudonym("card", PRIVATE[0], b"other") != values[0]
-    assert pseudonymise(empty, b"").count() == 0
+    assert pseudonymise(empty, b"key").count() == 0
     for size in (1, 2, 10, 97, 1000):
         assert sorted(permuted(x, size, b"key", "test") for x in range(size)) == list(range(size))
 
@@ -329,6 +339,7 @@ def test_pseudonyms_keep_format_and_links(spark, empty):
         ("call +14155550123 now", ["+14155550123"]),
         ("+49 30 12345678, +44 20 7946 0958", ["+49 30 12345678", "+44 20 7946 0958"]),
         ("555 010 0123 2024", ["555 010 0123"]),
+        ("67 413 000 people, 120 000 000 euros, 1.234.567 and ZIP 12345-6789 stay", []),
         ("4111 1111 1111 1112 and 4111 1111 1111 1112 12/27 stay", []),
         ("DE88 3704 0044 0532 0130 00 and 2031-02-30 and 10.200.300.400 stay", []),
     ],
@@ -337,6 +348,23 @@ def test_personal_values_next_to_other_words(text, values):
     assert [text[start:end] for _, start, end, _ in personal_values(text, b"key")] == values
 
 
+def test_pseudonyms_link_values_across_formats():
+    account = pseudonym("account", "DE89 3704 0044 0532 0130 00", b"key")
+    assert re.sub("[0-9]", "9", account) == "DE99 9999 9999 9999 9999 99" and account_valid(account)
+    assert account.replace(" ", "") == pseudonym("account", "DE89370400440532013000", b"key")
+    name = pseudonym("email", "Ann.Lee", b"key")
+    assert name.lower() == pseudonym("email", "ann.lee", b"key") and name.istitle()
+    assert re.fullmatch("[1-9][0-9]?/[1-9][0-9]?/[0-9]{4}", pseudonym("date", "2/8/2031", b"key"))
+    arabic = pseudonym("phone", "٠١٧ ٥٥٥ ٠١٠٠", b"key")
+    assert re.fullmatch("[٠-٩]{3} [٠-٩]{3} [٠-٩]{4}", arabic)
+    assert "".join(str(int(c)) if c.isdigit() else c for c in arabic) == pseudonym("phone", "017 555 0100", b"key")
+
+
+def test_pseudonyms_need_a_key(docs):
+    with pytest.raises(ValueError, match="key"):
+        pseudonymise(docs, b"")
+
+
 def test_telephone_numbers_match_across_formats():
     assert pseudonym("phone", "+1 415 555 0123", b"key").replace(" ", "") == pseudonym("phone", "+14155550123", b"key")
 
@@ -384,6 +412,9 @@ def test_passages_that_few_pages_or_near_copies_share_stay(spark):
         ("<main><div class=sidebar><article><p>One</p></article></div></main>", ["One"]),
         ("<main><article><p>One</p></article><div id=comments><article>no</article></div></main>", ["One"]),
         ("<div>One</div><aside>no</aside>", ["One"]),
+        ("<body><form><header>no</header><div><h1>One</h1><p>Two</p></div><footer>no</footer></form>", ["One", "Two"]),
+        ("<article><p>One <math><mi>x</mi></math></p></article>", ["One x"]),
+        ("<article><p>One</p><ul class=comment-list><li>no</ul><div class='related-posts'>no</div><div id=cookie_banner>no</div></article>", ["One"]),
     ],
 )
 def test_article_in_odd_layouts_stays(html, lines):
