@@ -1,17 +1,15 @@
 """Language-model scores of documents by stupid backoff, computed relationally.
 
-The model is the corpus itself: counts of all its words and word pairs. A word's score after
-the word before it is count(pair) / count(word before), or, where no other document has the
-pair, ``BACKOFF`` times the word's share of all words. A document's score is the mean
-logarithm over its words.
-
-Pairs are dealt to partitions by their hash. There they are counted and joined with the
-documents' own pairs, and each partition's share of a document's score is summed. What
-travels is packed into arrays, one row per block of documents and partition; a pair travels
-once per document, however often it occurs there.
-
-The most frequent words' counts are broadcast. Where that leaves out words seen more than
-once, each document gets the counts of its own ones by a join.
+The model is the corpus itself: counts of all its words and word pairs, each document's own
+ones left out. A word's score after the word before it is count(pair) / count(word before),
+or, where no other document has the pair, ``BACKOFF`` times the word's share of all words. A
+document's score is the mean logarithm over its words.
+
+Words and pairs travel to their counts, never texts. The most frequent words' counts are
+broadcast. Pairs of these words are dealt to partitions by their hash, packed into one row
+per block of documents and partition; there they are counted, and each partition's share of a
+document's score is summed. The other words, and pairs with one of them, are rows of a
+table that is joined with the counts. These groups are small, since such words are rare.
 """
 
 from __future__ import annotations
@@ -20,18 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import identified, stored
-from quarry.llm.words import hashed_ngrams, hashed_words, slices
+from quarry.llm.words import hashed_ngrams, hashed_words, mixed, slices
 
 BACKOFF = 0.4
 #: Documents per block: neighbours in their file.
 BLOCK = 1024
 #: Word pairs per partition on average.
 PART_WORDS = 1_000_000
+#: Bytes of a pair's hash within its partition, and of what knowing the pair adds to a score.
+PAIR_BYTES, GAIN_BYTES = 6, 3
+#: Steps of such an addition, which lies between -32 and 32.
+GAIN_STEPS = 1 << 18
 
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -47,22 +48,22 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 
 
 class Vocabulary:
-    """Words with their counts; all others count as seen once."""
+    """Words with their counts."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
 
-    def logs(self, words: np.ndarray) -> np.ndarray:
-        """Logarithm of each word's count."""
+    def __call__(self, words: np.ndarray) -> np.ndarray:
+        """Each word's count, 0 if it isn't listed."""
         if not len(self.words):
-            return np.zeros(len(words))
+            return np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.log(np.where(self.words[at] == words, self.counts[at], 1))
+        return np.where(self.words[at] == words, self.counts[at], 0)
 
 
-def _vocabulary(counts: DataFrame, most: int) -> tuple[Vocabulary, DataFrame | None]:
-    """The words seen more than once; if these are over ``most``, the most frequent ones and a table of the others."""
+def frequent_words(counts: DataFrame, most: int) -> tuple[Vocabulary, int]:
+    """At most ``most`` words seen more than once, the most frequent ones, and the least count that all lie above."""
     sizes = counts.groupBy(F.least("count", F.lit(1_000_000)).alias("count")).agg(F.count("*").alias("words")).orderBy(F.desc("count")).collect()
     least, words = 2, 0
     for row in sizes:
@@ -71,105 +72,145 @@ def _vocabulary(counts: DataFrame, most: int) -> tuple[Vocabulary, DataFrame | N
             least = max(least, row["count"] + 1)
             break
     known = counts.where(F.col("count") >= least).toArrow()
-    others = counts.where((F.col("count") > 1) & (F.col("count") < least)) if least > 2 else None
-    return Vocabulary(known["word"].to_numpy().view(np.uint64), known["count"].to_numpy()), others
+    return Vocabulary(known["word"].to_numpy().view(np.uint64), known["count"].to_numpy()), least
 
 
-def _own_counts(texts: DataFrame, shared: Broadcast[Vocabulary], others: DataFrame) -> DataFrame:
-    """The counts in ``others`` of each text's words: ``file, at, words, counts``, and ``more``, the sum of their logarithms over the text."""
+def _times(doc: np.ndarray, *words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every place the number of places with its document and words; one place of each such group, and their numbers."""
+    key = mixed(doc.astype(np.uint64) + np.uint64(1))
+    for word in words:
+        key = mixed(key + word)
+    _, first, group, times = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+    return times[group], first, times
+
+
+def _packed(values: np.ndarray, width: int) -> np.ndarray:
+    """The low ``width`` bytes of each value."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).reshape(-1)
+
+
+def _unpacked(chunks: list[bytes], width: int) -> np.ndarray:
+    data = np.frombuffer(b"".join(chunks), np.uint8).reshape(-1, width)
+    out = np.zeros((len(data), 8), np.uint8)
+    out[:, :width] = data
+    return out.view("<u8").reshape(-1)
 
-    def missed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for part in slices(batch["text"]):
-                found, starts = hashed_words(part)
-                row = np.repeat(np.arange(at, at + len(part)), np.diff(starts))
-                at += len(part)
-                lacking = shared.value.logs(found) == 0
-                found, row = found[lacking], row[lacking]
-                order = np.lexsort((found, row))
-                found, row = found[order], row[order]
-                first = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | (row[1:] != row[:-1])]) if len(found) else np.zeros(0, np.int64)
-                times, rows = np.diff(np.r_[first, len(found)]), pa.array(row[first])
-                yield pa.RecordBatch.from_arrays(
-                    [batch["file"].take(rows), batch["at"].take(rows), pa.array(found[first].view(np.int64)), pa.array(times)], ["file", "at", "word", "times"]
-                )
 
-    own = texts.mapInArrow(missed, "file bigint, at bigint, word bigint, times bigint").join(others, "word")
-    found = own.groupBy("file", "at").agg(F.collect_list(F.struct("word", "count")).alias("found"), F.sum(F.col("times") * F.log("count")).alias("more"))
-    return stored(found.select("file", "at", F.col("found.word").alias("words"), F.col("found.count").alias("counts"), "more"), "own-counts")
+def _rare_gains(rare: DataFrame, counts: DataFrame, least: int, low: float) -> DataFrame:
+    """``file, at, gain``: what the counts of words that aren't broadcast, and of their pairs, add to each document's score."""
+    repeated = counts.where("count > 1")
+    others = repeated.where(F.col("count") < least)
+    words = rare.where("before is null").join(others, "word").select("file", "at", (F.col("times") * F.log(F.greatest(F.col("count") - F.col("times"), F.lit(1)))).alias("gain"))
+    pairs = rare.where("before is not null")
+    shared = pairs.groupBy("before", "word").agg(F.sum("times").alias("all"), F.count("*").alias("docs")).where("docs > 1")
+    known = (
+        shared.join(repeated.select(F.col("word").alias("before"), F.col("count").alias("n_before")), "before")
+        .join(repeated.select("word", F.col("count").alias("n_word")), "word").drop("docs")
+    )
+    logs = F.log(F.col("all") - F.col("times")) - F.log(F.col("n_before") - F.col("own_before")) - F.log(F.greatest(F.col("n_word") - F.col("own_word"), F.lit(1)))
+    return words.unionByName(pairs.join(known, ["before", "word"]).select("file", "at", (F.col("times") * (logs - low)).alias("gain")))
 
 
 def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: int = 1_000_000) -> DataFrame:
     """``key, n_words, score`` for every row of ``docs``; other columns are left out.
 
     ``score`` is the mean natural logarithm per word, and null for a text that is null or
-    has no words. A document's own pairs don't count for itself. The counts of at most
-    ``vocabulary`` words are broadcast to the workers (16 bytes each); the others' are joined.
+    has no words. A document's own words and pairs don't count for itself; a word that no other
+    document has counts as seen once. The counts of at most ``vocabulary`` words are broadcast
+    to the workers (16 bytes each); the result doesn't depend on it.
     """
     source = identified(docs)
     counts = stored(word_counts(source, text), "words")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    words, others = _vocabulary(counts, vocabulary)
+    words, least = frequent_words(counts, vocabulary)
     parts = max(1, -(-total // PART_WORDS))
     shared = docs.sparkSession.sparkContext.broadcast(words)
-    low = np.log(BACKOFF / max(total, 1))
-    others_left = others is not None
+    low = float(np.log(BACKOFF / max(total, 1)))
+
+    def counted(part: pa.Array) -> tuple[np.ndarray, ...]:
+        """The words of some texts, where each text's begin, their texts, own counts, and counts in other texts (-1: not broadcast)."""
+        found, starts = hashed_words(part)
+        doc = np.repeat(np.arange(len(part)), np.diff(starts))
+        own, all_ = _times(doc, found)[0], shared.value(found)
+        return found, starts, doc, own, np.where(all_ > 0, all_ - own, -1)
 
     @F.arrow_udf("struct<n: bigint, base: double>")
     def alone(texts: pa.Array) -> pa.Array:
         """Each text's number of words and its score if every word backed off."""
-        sizes, sums = [], []
+        sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
         for part in slices(texts):
-            found, starts = hashed_words(part)
-            logs = np.r_[0, np.cumsum(shared.value.logs(found) + low)]
+            _, starts, _, _, others = counted(part)
+            logs = np.r_[0, np.cumsum(np.log(np.maximum(others, 1)) + low)]
             sizes.append(np.diff(starts))
             sums.append(logs[starts[1:]] - logs[starts[:-1]])
-        empty = [np.zeros(0)]
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes or empty).astype(np.int64)), pa.array(np.concatenate(sums or empty))], ["n", "base"])
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))], ["n", "base"])
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's words that aren't broadcast, and its pairs with one of them."""
+        for batch in batches:
+            at = 0
+            for part in slices(batch["text"]):
+                rows = batch.slice(at, len(part))
+                at += len(part)
+                found, _, doc, own, others = counted(part)
+                single = np.flatnonzero(others < 0)
+                _, first, times = _times(doc[single], found[single])
+                single = single[first]
+                # a pair that others have too consists of words that they have
+                pair = np.flatnonzero((doc[1:] == doc[:-1]) & (others[1:] != 0) & (others[:-1] != 0) & ((others[1:] < 0) | (others[:-1] < 0)))
+                _, first, pair_times = _times(doc[pair], found[pair], found[pair + 1])
+                pair = pair[first]
+                place, alone_too = np.r_[single, pair + 1], np.arange(len(single) + len(pair)) < len(single)
+                before = np.r_[single, pair]
+                row = pa.array(doc[place])
+                yield pa.RecordBatch.from_arrays(
+                    [rows["file"].take(row), rows["at"].take(row), pa.array(found[before].view(np.int64), mask=alone_too), pa.array(found[place].view(np.int64)),
+                     pa.array(np.r_[times, pair_times].astype(np.int64)), pa.array(own[before]), pa.array(own[place])],
+                    ["file", "at", "before", "word", "times", "own_before", "own_word"],
+                )
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         for batch in batches:
             files, places = batch["file"].to_numpy(), batch["at"].to_numpy()
             at = 0
             for part in slices(batch["text"]):
-                own = slice(at, at + len(part))
+                file, place = files[at : at + len(part)], places[at : at + len(part)]
                 at += len(part)
-                rare = [batch[name][own].flatten().to_numpy() for name in ("words", "counts")] if others_left else None
-                found, starts = hashed_words(part)
-                if len(found) < 2:
+                found, _, doc, _, others = counted(part)
+                use = np.flatnonzero((doc[1:] == doc[:-1]) & (others[1:] > 0) & (others[:-1] > 0))
+                if not len(use):
                     continue
-                logs = shared.value.logs(found)
-                if rare:
-                    _, once = np.unique(rare[0], return_index=True)
-                    logs += Vocabulary(rare[0][once].view(np.uint64), rare[1][once]).logs(found)
-                doc = np.repeat(np.arange(len(part)), np.diff(starts))
-                # a pair seen elsewhere has words seen more than once
-                use = np.flatnonzero((doc[1:] == doc[:-1]) & (logs[1:] > 0) & (logs[:-1] > 0))
                 pair, doc = hashed_ngrams(found, 2)[use], doc[use]
-                gain = (-logs[:-1] - logs[1:] - low)[use]
-                order = np.lexsort((pair, doc))
-                pair, doc, gain = pair[order], doc[order], gain[order]
-                first = np.flatnonzero(np.r_[True, (pair[1:] != pair[:-1]) | (doc[1:] != doc[:-1])]) if len(pair) else np.zeros(0, np.int64)
-                times = np.diff(np.r_[first, len(pair)])
+                gain = -np.log(others[use]) - np.log(others[use + 1]) - low
+                _, first, times = _times(doc, pair)
                 pair, doc, gain = pair[first], doc[first], gain[first]
-                block = places[own][doc] // BLOCK
-                target = (pair % np.uint64(parts)).astype(np.int64)
-                order = np.lexsort((target, block, files[own][doc]))
-                pair, doc, gain, times, block, target = (x[order] for x in (pair, doc, gain, times, block, target))
-                file, place = files[own][doc], places[own][doc] % BLOCK
-                cut = np.flatnonzero(np.r_[True, (target[1:] != target[:-1]) | (block[1:] != block[:-1]) | (file[1:] != file[:-1])]) if len(pair) else np.zeros(0, np.int64)
-                ends = pa.array(np.r_[cut, len(pair)].astype(np.int32))
-                lists = [pair.view(np.int64), place.astype(np.int16), times.astype(np.int32), gain.astype(np.float32)]
+                target, block = (pair % np.uint64(parts)).astype(np.int64), place[doc] // BLOCK
+                order = np.lexsort((doc, target, block, file[doc]))
+                pair, doc, gain, times, block, target = (x[order] for x in (pair // np.uint64(parts), doc, gain, times, block, target))
+                cut = np.flatnonzero(np.r_[True, (target[1:] != target[:-1]) | (block[1:] != block[:-1]) | (file[doc[1:]] != file[doc[:-1]])])
+                ends = np.r_[cut, len(pair)].tolist()
+                steps = np.round((gain + 32) * GAIN_STEPS).astype(np.int64)
+                lists = [
+                    [codec.compress(np.ascontiguousarray(values[a * width : b * width]).tobytes(), asbytes=True) if small else values[a * width : b * width].tobytes() for a, b in zip(ends, ends[1:])]
+                    for values, width, small in (
+                        (_packed(pair, PAIR_BYTES), PAIR_BYTES, False), (_packed(steps, GAIN_BYTES), GAIN_BYTES, False),
+                        ((place[doc] % BLOCK).astype("<i2"), 1, True), (times.astype("<i4"), 1, True),
+                    )
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(target[cut]), pa.array(file[cut]), pa.array(block[cut]), *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in lists)],
-                    ["part", "file", "block", "pairs", "docs", "times", "gains"],
+                    [pa.array(target[cut]), pa.array(file[doc[cut]]), pa.array(block[cut]), pa.array(np.diff(ends)), *(pa.array(x, pa.binary()) for x in lists)],
+                    ["part", "file", "block", "size", "pairs", "gains", "docs", "times"],
                 )
 
     def summed(rows: pa.Table) -> pa.Table:
         """What pairs known from other documents add to each document's score."""
-        pair, doc, times, gain = (np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks]) for name in ("pairs", "docs", "times", "gains"))
-        sizes = np.concatenate([c.value_lengths().to_numpy() for c in rows["pairs"].chunks])
+        codec, sizes = pa.Codec("zstd"), rows["size"].to_numpy()
+        pair, gain = _unpacked(rows["pairs"].to_pylist(), PAIR_BYTES), _unpacked(rows["gains"].to_pylist(), GAIN_BYTES) / GAIN_STEPS - 32
+        doc, times = (
+            np.concatenate([np.frombuffer(codec.decompress(x, int(n) * np.dtype(kind).itemsize, asbytes=True), kind) for x, n in zip(rows[name].to_pylist(), sizes, strict=True)])
+            for name, kind in (("docs", "<i2"), ("times", "<i4"))
+        )
         _, group = np.unique(pair, return_inverse=True)
         others = np.bincount(group, weights=times)[group] - times
         add = np.where(others > 0, times * (np.log(np.maximum(others, 1)) + gain), 0.0)
@@ -189,16 +230,11 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
         return pa.table([pa.array([file] * len(places), pa.int64()), pa.array(places.astype(np.int64) + block * BLOCK), pa.array(sums)], ["file", "at", "gain"])
 
     texts = source.select("_row.file", "_row.at", F.col(text).alias("text"))
-    if others_left:
-        own_counts = _own_counts(texts, shared, others)
-        texts = texts.join(own_counts.drop("more"), ["file", "at"], "left")
-    packed = texts.mapInArrow(
-        pairs, "part bigint, file bigint, block bigint, pairs array<bigint>, docs array<smallint>, times array<int>, gains array<float>"
-    )
+    rare = stored(texts.mapInArrow(rare_words, "file bigint, at bigint, before bigint, word bigint, times bigint, own_before bigint, own_word bigint"), "rare-words")
+    packed = texts.mapInArrow(pairs, "part bigint, file bigint, block bigint, size bigint, pairs binary, gains binary, docs binary, times binary")
     shares = packed.groupBy("part").applyInArrow(summed, "file bigint, block bigint, docs array<smallint>, adds array<float>")
-    gains = shares.groupBy("file", "block").applyInArrow(joined, "file bigint, at bigint, gain double")
-    base = source.select("_row.file", "_row.at", F.col(key), alone(text).alias("s"), F.lit(0.0).alias("more"))
-    if others_left:
-        base = base.drop("more").join(own_counts.select("file", "at", "more"), ["file", "at"], "left")
-    score = F.when(F.col("s.n") > 0, (F.col("s.base") + F.coalesce("more", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))) / F.col("s.n"))
+    added = shares.groupBy("file", "block").applyInArrow(joined, "file bigint, at bigint, gain double")
+    gains = added.unionByName(_rare_gains(rare, counts, least, low)).groupBy("file", "at").agg(F.sum("gain").alias("gain"))
+    base = source.select("_row.file", "_row.at", F.col(key), alone(text).alias("s"))
+    score = F.when(F.col("s.n") > 0, (F.col("s.base") + F.coalesce("gain", F.lit(0.0))) / F.col("s.n"))
     return base.join(gains, ["file", "at"], "left").select(key, F.col("s.n").alias("n_words"), score.alias("score"))

@@ -270,12 +270,12 @@ def test_backoff_scores_match_counts(docs, empty):
     single, pairs = Counter(w for _, t in rows for w in t), Counter(p for _, t in rows for p in zip(t, t[1:]))
     total, expected = sum(single.values()), []
     for key, words in rows:
-        own = Counter(zip(words, words[1:]))
+        own, own_words = Counter(zip(words, words[1:])), Counter(words)
         logs = []
         for k, word in enumerate(words):
             pair = (words[k - 1], word) if k else None
             others = pairs[pair] - own[pair] if pair else 0
-            logs.append(np.log(others / single[words[k - 1]]) if others else np.log(0.4 * single[word] / total))
+            logs.append(np.log(others / (single[words[k - 1]] - own_words[words[k - 1]])) if others else np.log(0.4 * max(single[word] - own_words[word], 1) / total))
         expected.append((key, len(words), np.mean(logs) if logs else None))
     order = lambda r: (r[0] is None, r[0] or 0, r[1])
     found = sorted(map(tuple, backoff_scores(docs).collect()), key=order)
@@ -295,10 +295,15 @@ def test_backoff_scores_do_not_depend_on_the_broadcast_words(spark, docs):
 def test_backoff_scores_count_all_repeats_of_a_pair(spark):
     rows = [(1, "a b " * 40_000), (2, "a b")]
     found = {r.doc_id: r.score for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    total, single = 80_002, 40_001
-    first, other = np.log(0.4 * single / total), np.log(1 / single)
-    assert found[1] == pytest.approx((40_000 * first + 40_000 * other) / 80_000, rel=1e-5)
-    assert found[2] == pytest.approx((first + np.log(40_000 / single)) / 2, rel=1e-5)
+    alone = lambda others: np.log(0.4 * others / 80_002)
+    assert found[1] == pytest.approx(alone(1) / 2, rel=1e-5)  # every "b" is certain after "a"
+    assert found[2] == pytest.approx(alone(40_000) / 2, rel=1e-5)
+
+
+def test_a_repeated_junk_word_scores_below_ordinary_text(spark, sf001):
+    texts = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").where("length(text) > 200")
+    found = {r.doc_id: r.score for r in backoff_scores(texts.unionByName(spark.createDataFrame([(-1, "xqzzv " * 5000)], "doc_id long, text string"))).collect()}
+    assert found[-1] <= min(found.values())
 
 
 # Invented personal data, in formats that the operator knows.
