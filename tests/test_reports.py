@@ -1,6 +1,7 @@
 """Hand-worked answers of the recommendation, reference, request and set-up reports. All rows are made up."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,24 @@ def test_similar_movies(rated):
     assert rows(recommendations.similar_movies(rated, k=1), "movie_id")[0] == (1, 1, 2, 2, 2 / 3)
 
 
+def test_similar_movies_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BLOCK_RATINGS", 100)
+    monkeypatch.setattr(recommendations, "RUN_RATINGS", 20)
+    monkeypatch.setattr(recommendations, "PAIRS", 50)
+    draw = random.Random(4)
+    # user 0 rated every movie, movie 0 was rated by half of the users
+    data = {(0, m) for m in range(80)} | {(u, 0) for u in range(0, 60, 2)} | {(draw.randrange(60), draw.randrange(80)) for _ in range(500)}
+    raters = {m: {u for u, other in data if other == m} for m in range(80)}
+    expected = []
+    for a in range(80):
+        best = sorted((-len(raters[a] & raters[b]) / len(raters[a] | raters[b]), b) for b in range(80) if b != a)[:10]
+        expected += [(a, place, b, len(raters[a] & raters[b]), -j) for place, (j, b) in enumerate(best, 1)]
+    ratings = spark.createDataFrame(sorted(data), "user_id BIGINT, movie_id BIGINT")
+    found = recommendations.similar_movies(ratings)
+    assert rows(found, "movie_id", "place") == expected
+    assert "Join [user_id" not in found._jdf.queryExecution().toString()  # no row per pair
+
+
 def test_recommendations(spark, rated):
     titles = spark.createDataFrame([(3, "Third")], "movie_id BIGINT, title STRING")
     got = rows(recommendations.recommendations(rated.distinct(), recommendations.similar_movies(rated), titles), "user_id", "place")
