@@ -29,8 +29,9 @@ BACKOFF = 0.4
 BLOCK = 1024
 #: Word pairs per partition on average.
 PART_WORDS = 1_000_000
-#: Bytes of a pair's hash within its partition, and of what knowing the pair adds to a score.
-PAIR_BYTES, GAIN_BYTES = 6, 3
+#: Bytes of a pair's hash within its partition, and low bytes of what knowing the pair adds to a
+#: score. The highest byte of such an addition takes few values, so it is kept apart and compressed.
+PAIR_BYTES, GAIN_BYTES = 6, 2
 #: Steps of such an addition, which lies between -32 and 32.
 GAIN_STEPS = 1 << 18
 
@@ -194,23 +195,24 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
                 lists = [
                     [codec.compress(np.ascontiguousarray(values[a * width : b * width]).tobytes(), asbytes=True) if small else values[a * width : b * width].tobytes() for a, b in zip(ends, ends[1:])]
                     for values, width, small in (
-                        (_packed(pair, PAIR_BYTES), PAIR_BYTES, False), (_packed(steps, GAIN_BYTES), GAIN_BYTES, False),
+                        (_packed(pair, PAIR_BYTES), PAIR_BYTES, False), (_packed(steps, GAIN_BYTES), GAIN_BYTES, False), ((steps >> 8 * GAIN_BYTES).astype(np.uint8), 1, True),
                         ((place[doc] % BLOCK).astype("<i2"), 1, True), (times.astype("<i4"), 1, True),
                     )
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(target[cut]), pa.array(file[doc[cut]]), pa.array(block[cut]), pa.array(np.diff(ends)), *(pa.array(x, pa.binary()) for x in lists)],
-                    ["part", "file", "block", "size", "pairs", "gains", "docs", "times"],
+                    ["part", "file", "block", "size", "pairs", "gains", "high_gains", "docs", "times"],
                 )
 
     def summed(rows: pa.Table) -> pa.Table:
         """What pairs known from other documents add to each document's score."""
         codec, sizes = pa.Codec("zstd"), rows["size"].to_numpy()
-        pair, gain = _unpacked(rows["pairs"].to_pylist(), PAIR_BYTES), _unpacked(rows["gains"].to_pylist(), GAIN_BYTES) / GAIN_STEPS - 32
-        doc, times = (
+        pair, low_gain = _unpacked(rows["pairs"].to_pylist(), PAIR_BYTES), _unpacked(rows["gains"].to_pylist(), GAIN_BYTES)
+        high_gain, doc, times = (
             np.concatenate([np.frombuffer(codec.decompress(x, int(n) * np.dtype(kind).itemsize, asbytes=True), kind) for x, n in zip(rows[name].to_pylist(), sizes, strict=True)])
-            for name, kind in (("docs", "<i2"), ("times", "<i4"))
+            for name, kind in (("high_gains", "u1"), ("docs", "<i2"), ("times", "<i4"))
         )
+        gain = (low_gain + (high_gain.astype(np.uint64) << np.uint64(8 * GAIN_BYTES))) / GAIN_STEPS - 32
         _, group = np.unique(pair, return_inverse=True)
         others = np.bincount(group, weights=times)[group] - times
         add = np.where(others > 0, times * (np.log(np.maximum(others, 1)) + gain), 0.0)
@@ -231,7 +233,7 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
 
     texts = source.select("_row.file", "_row.at", F.col(text).alias("text"))
     rare = stored(texts.mapInArrow(rare_words, "file bigint, at bigint, before bigint, word bigint, times bigint, own_before bigint, own_word bigint"), "rare-words")
-    packed = texts.mapInArrow(pairs, "part bigint, file bigint, block bigint, size bigint, pairs binary, gains binary, docs binary, times binary")
+    packed = texts.mapInArrow(pairs, "part bigint, file bigint, block bigint, size bigint, pairs binary, gains binary, high_gains binary, docs binary, times binary")
     shares = packed.groupBy("part").applyInArrow(summed, "file bigint, block bigint, docs array<smallint>, adds array<float>")
     added = shares.groupBy("file", "block").applyInArrow(joined, "file bigint, at bigint, gain double")
     gains = added.unionByName(_rare_gains(rare, counts, least, low)).groupBy("file", "at").agg(F.sum("gain").alias("gain"))
