@@ -54,6 +54,12 @@ def test_recommendations(spark, rated):
     assert got == [(1, 1, 3, "Third", 5), (2, 1, 3, "Third", 4), (3, 1, 2, None, 3), (4, 1, 1, None, 1)]
 
 
+def test_recommendations_make_no_row_per_pair_of_ratings(spark, sf001):
+    found = ratings_jobs.movie_recommendations(spark, sf001)
+    assert "Join [user_id" not in found._jdf.queryExecution().toString()
+    assert found.groupBy("user_id").agg(F.max("place").alias("most")).agg(F.max("most")).first()[0] == 10
+
+
 def test_audience_and_missing_references(spark, rated):
     movies = spark.createDataFrame([(1, "One", "Drama|War"), (2, "Two", "Drama"), (2, "Two", "Drama")], "movie_id BIGINT, title STRING, genres STRING")
     profiles = spark.createDataFrame([(1, "F", "25"), (2, "F", "25")], "user_id BIGINT, gender STRING, age STRING")
