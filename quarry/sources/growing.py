@@ -78,6 +78,15 @@ def lines_ending_in(file: pa.NativeFile, start: int, end: int) -> Iterator[str]:
         parts.append(data[at:])
 
 
+def _dealt(pieces: DataFrame) -> DataFrame:
+    """``pieces`` dealt evenly to about three tasks a core.
+
+    A piece is much work for a short row. Without a given number of partitions, Spark would
+    merge them for their few bytes and leave all pieces to one task.
+    """
+    return pieces.repartition(3 * pieces.sparkSession.sparkContext.defaultParallelism)
+
+
 def new_pieces(spark: SparkSession, folder: str, known: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """What the files in ``folder`` and the folders inside it have beyond the ``known`` pieces, as further pieces."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
@@ -95,8 +104,7 @@ def new_pieces(spark: SparkSession, folder: str, known: DataFrame, piece_bytes:
                 counts.append(count_line_ends(file, start, end))
         return pa.array(counts, pa.int64())
 
-    # dealt out singly, since a piece is much work for one row
-    counts = grown.repartition("file_name", "start").withColumn("lines", counted("file_name", "start", "end"))
+    counts = _dealt(grown).withColumn("lines", counted("file_name", "start", "end"))
     earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     return counts.select("file_name", "start", "end", (F.col("lines_done") + F.coalesce(F.sum("lines").over(earlier), F.lit(0))).alias("lines_before"), "lines")
 
@@ -128,7 +136,7 @@ def piece_lines(pieces: DataFrame) -> DataFrame:
                             number, values, size = number + len(values), [], 0
                     yield _numbered(piece["file_name"], number, values)
 
-    return pieces.repartition("file_name", "start").mapInArrow(read, "file_name STRING, line_no BIGINT, value STRING")
+    return _dealt(pieces).mapInArrow(read, "file_name STRING, line_no BIGINT, value STRING")
 
 
 def _numbered(file_name: str, before: int, values: list[str]) -> pa.RecordBatch:

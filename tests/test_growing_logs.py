@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import log_jobs
 from quarry.sources import crawl, growing
@@ -58,3 +59,10 @@ def test_one_large_growth_is_read_in_pieces(spark, tmp_path):
     assert pieces.count() > 40
     got = {r.line_no: r.value for r in growing.piece_lines(pieces).collect()}
     assert got == {r.line_no: r.value for r in crawl.read_log_files(spark, str(tmp_path)).collect()}
+
+
+def test_pieces_are_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "x.log").write_bytes(b"".join(b"line %d\n" % i for i in range(5000)))
+    pieces = growing.new_pieces(spark, str(tmp_path), spark.createDataFrame([], growing.PIECE_SCHEMA), piece_bytes=1000)
+    tasks = growing.piece_lines(pieces).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks >= min(spark.sparkContext.defaultParallelism, 10)
