@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,14 @@ def test_similar_movies_compared_in_blocks(spark, monkeypatch):
     assert "Join [user_id" not in found._jdf.queryExecution().toString()  # no row per pair
 
 
+def test_pairs_of_movies_are_counted_without_sorting_them(monkeypatch):
+    values = np.random.default_rng(2).integers(0, 500, 2000)
+    expected = [x.tolist() for x in np.unique(values, return_counts=True)]
+    assert [x.tolist() for x in recommendations._counted(values, 10**12)] == expected  # sparse: sorted
+    monkeypatch.setattr(np, "unique", None)
+    assert [x.tolist() for x in recommendations._counted(values, 500)] == expected
+
+
 def test_recommendations(spark, rated):
     titles = spark.createDataFrame([(3, "Third")], "movie_id BIGINT, title STRING")
     got = rows(recommendations.recommendations(rated.distinct(), recommendations.similar_movies(rated), titles), "user_id", "place")
