@@ -7,11 +7,13 @@ fragment by fragment and summed.
 Only pairs that can link are counted, and groups of copies are never expanded into pairs:
 
 1. Equal texts become one text.
-2. Texts that agree on a band of fragment minima form a list. Each list's members are
-   compared with its first member only, and linked texts become components.
+2. Texts that agree on a band of fragment minima form a list. Each text is compared with
+   the first member of a list, the one it shares most lists with, and linked texts become
+   components.
 3. Pairs of different components remain. They share a list's neighbourhood, so they are
    found by the exact prefix rule there: with rare shingles first, texts that link share a
-   shingle among the first quarter of each, at places that leave enough to share.
+   shingle among the first quarter of each, at places that leave enough to share. For any two
+   components few pairs are compared first, and all others only if those don't join them.
 
 A pair is missed in step 2 with a probability under 0.00001, which is that of 32 bands
 failing at a similarity of exactly 0.75; all counts are exact.
@@ -36,6 +38,8 @@ LARGE = 512
 FRAGMENTS = 8
 #: Fine fragments for the bound on a pair's overlap.
 BINS = 64
+#: Pairs that are compared for any two components, round by round, before all others are.
+FEW = (1, 8)
 _ORDERS = mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -126,11 +130,13 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose summed overlaps reach the similarity."""
+    # few pairs are broadcast, so that only their own segments are shuffled
+    pairs = broadcast_if_small(stored(pairs.select("a", "b"), "compared"))
     left = segments.select(F.col("id").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("hashes").alias("in_a"))
     right = segments.select(F.col("id").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("hashes").alias("in_b"))
     return (
-        pairs.join(left, "a")
-        .join(right, ["b", "fragment"])
+        left.join(pairs, "a")
+        .join(right.join(pairs, "b"), ["a", "b", "fragment"])
         .select("a", "b", "n_a", "n_b", _common("in_a", "in_b").alias("common"))
         .groupBy("a", "b")
         .agg(F.sum("common").alias("common"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
@@ -139,8 +145,22 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _most_promising(pairs: DataFrame, groups: list[str], most: int) -> DataFrame:
+    """Of each group of ``pairs`` (``a``, ``b``, ``agree``) the ``most`` that agree most often."""
+    order = Window.partitionBy(*groups).orderBy(F.desc("agree"), "a", "b")
+    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
+
+
+def _between(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose texts are in different components, with these: ``low`` and ``high``."""
+    for side in ("a", "b"):
+        own = components.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
+        pairs = pairs.join(own, side, "left").withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
+    return pairs.where("in_a <> in_b").select("a", "b", "agree", F.least("in_a", "in_b").alias("low"), F.greatest("in_a", "in_b").alias("high"))
+
+
 def _across(texts: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ``texts`` (``id``, ``component``) of different components that may link.
+    """Pairs of ``texts`` (``id``, ``component``) of different components that may link: ``a, b, agree``.
 
     Found by the prefix rule, then held against a bound on their overlap: in each of ``BINS``
     fine fragments they share at most the smaller of their numbers of shingles that other
@@ -166,7 +186,7 @@ def _across(texts: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     needed = f"{percent} * (x.n + y.n)"
     most = "aggregate(zip_with(x.shared, y.shared, (p, q) -> least(p, q)), 0L, (total, k) -> total + k)"
     enough = f"x.component <> y.component and {100 + percent} * least(x.left_over, y.left_over) >= {needed} and {100 + percent} * {most} >= {needed}"
-    return x.join(y, F.expr(f"x.shingle = y.shingle and {enough}")).select(F.expr("least(x.id, y.id) as a"), F.expr("greatest(x.id, y.id) as b")).distinct()
+    return x.join(y, F.expr(f"x.shingle = y.shingle and {enough}")).groupBy(F.expr("least(x.id, y.id) as a"), F.expr("greatest(x.id, y.id) as b")).agg(F.count("*").alias("agree"))
 
 
 def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -197,14 +217,19 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 75, ke
     segments = stored(cut, "segments")
 
     near = f"100 * least(n, first.n) >= {percent} * greatest(n, first.n)"
-    stars = listed.where(f"id <> first.id and {near}").select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_linked(stars, segments, percent), "pairs")
+    stars = listed.where(f"id <> first.id and {near}").groupBy(F.col("first.id").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("agree"))
+    links = stored(_linked(_most_promising(stars, ["b"], 1), segments, percent), "pairs")
     found = connected_components(links)
     placed = listed.join(found.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     divided = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
     open_texts = stored(placed.join(divided, "band", "left_semi").select("id", "component").distinct(), "open")
-    more = _linked(_across(open_texts, segments, percent), segments, percent)
-    groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "id")
+    across = stored(_across(open_texts, segments, percent), "across")
+    for most in FEW:
+        few = _most_promising(_between(across, found), ["low", "high"], most)
+        links = links.unionByName(stored(_linked(few, segments, percent), "pairs"))
+        found = connected_components(links)
+    links = links.unionByName(_linked(_between(across, found), segments, percent))
+    groups = connected_components(links).withColumnRenamed("node", "id")
 
     named = texts.select("name", "id").join(groups, "id", "left").select("name", F.coalesce("component", "id").alias("group"))
     members = signed.where("n > 0").select("key", "name").join(named, "name").groupBy("group").agg(F.min("key").alias("component_id"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm import jobs, packing
+from quarry.llm import jobs, near_duplicates, packing
 from quarry.llm.backoff import backoff_scores
 from quarry.llm.components import connected_components
 from quarry.llm.exact_dedup import exact_duplicates, without_duplicates
@@ -78,6 +78,26 @@ def test_near_duplicates_match_brute_force(spark, docs, sf001):
         assert Counter(map(tuple, found)) == brute_components(rows)
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    draw, words = np.random.default_rng(3), base_text(150, 1).split()
+    rows = []
+    for key in range(400):  # made-up copies with two words changed in each, so not all of them link directly
+        copy = list(words)
+        for place in draw.choice(len(copy), 2, replace=False):
+            copy[place] = f"changed{key}"
+        rows.append((key, " ".join(copy)))
+    compared, linked = [], near_duplicates._linked
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return linked(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_components(rows)
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_one_row_of_each_near_duplicate_group_stays(docs, empty):
     kept = one_of_each(docs)
     assert kept.columns == docs.columns
