@@ -10,6 +10,7 @@ broadcast. Pairs of these words are dealt to partitions by their hash, packed in
 per block of documents and partition; there they are counted, and each partition's share of a
 document's score is summed. The other words, and pairs with one of them, are rows of a
 table that is joined with the counts. These groups are small, since such words are rare.
+Words seen only once add nothing to any score, so a broadcast bitmap keeps nearly all of them out.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ PART_WORDS = 1_000_000
 PAIR_BYTES, GAIN_BYTES = 6, 2
 #: Steps of such an addition, which lies between -32 and 32.
 GAIN_STEPS = 1 << 18
+#: Bits of the map of words seen more than once (16 MB), a power of two.
+MAP_BITS = 1 << 27
 
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -76,6 +79,24 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[Vocabulary, int]:
     return Vocabulary(known["word"].to_numpy().view(np.uint64), known["count"].to_numpy()), least
 
 
+class WordMap:
+    """Tells which words aren't among those of a table; a few others pass for them."""
+
+    def __init__(self, words: DataFrame):
+        bit = F.pmod("word", F.lit(MAP_BITS)) + 1
+        parts = words.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+        self.bits = np.zeros(MAP_BITS // 8 if parts else 0, np.uint8)
+        for part in parts:
+            own = np.frombuffer(part["bits"], np.uint8)
+            self.bits[(part["part"] - 1) * len(own) : part["part"] * len(own)] = own
+
+    def __call__(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.bits):
+            return np.zeros(len(words), bool)
+        bit = (words & np.uint64(MAP_BITS - 1)).astype(np.int64)
+        return (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
 def _times(doc: np.ndarray, *words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every place the number of places with its document and words; one place of each such group, and their numbers."""
     key = mixed(doc.astype(np.uint64) + np.uint64(1))
@@ -126,6 +147,7 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
     words, least = frequent_words(counts, vocabulary)
     parts = max(1, -(-total // PART_WORDS))
     shared = docs.sparkSession.sparkContext.broadcast(words)
+    repeated = docs.sparkSession.sparkContext.broadcast(WordMap(counts.where((F.col("count") > 1) & (F.col("count") < least))))
     low = float(np.log(BACKOFF / max(total, 1)))
 
     def counted(part: pa.Array) -> tuple[np.ndarray, ...]:
@@ -154,6 +176,7 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
                 rows = batch.slice(at, len(part))
                 at += len(part)
                 found, _, doc, own, others = counted(part)
+                others[(others < 0) & ~repeated.value(found)] = 0
                 single = np.flatnonzero(others < 0)
                 _, first, times = _times(doc[single], found[single])
                 single = single[first]

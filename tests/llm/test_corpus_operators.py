@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm import jobs, near_duplicates, packing
+from quarry.llm import backoff, jobs, near_duplicates, packing
 from quarry.llm.backoff import backoff_scores
 from quarry.llm.components import connected_components
 from quarry.llm.exact_dedup import exact_duplicates, without_duplicates
@@ -312,6 +312,21 @@ def test_backoff_scores_do_not_depend_on_the_broadcast_words(spark, docs):
     assert few == pytest.approx(full, rel=1e-5) and none == pytest.approx(full, rel=1e-5)
 
 
+def test_words_seen_once_are_not_stored_for_scores(spark, monkeypatch):
+    tables, stored = {}, backoff.stored
+
+    def kept(df, name):
+        tables[name] = stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(backoff, "stored", kept)
+    rows = [(i, f"common rare{i // 2} once{i} common") for i in range(40)]
+    found = backoff_scores(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary=1)
+    assert found.count() == 40
+    # the word that two texts share, and its pair with the common one
+    assert tables["rare-words"].count() == 80
+
+
 def test_backoff_scores_count_all_repeats_of_a_pair(spark):
     rows = [(1, "a b " * 40_000), (2, "a b")]
     found = {r.doc_id: r.score for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
