@@ -7,9 +7,10 @@ fragment by fragment and summed.
 Only pairs that can link are counted, and groups of copies are never expanded into pairs:
 
 1. Equal texts become one text.
-2. Texts that agree on a band of fragment minima form a list. Each text is compared with
-   the first member of a list, the one it shares most lists with, and linked texts become
-   components.
+2. Texts that agree on a band of fragment minima form a list. Its head is the member that
+   meets most texts in all of its lists: among changed copies of one text, the one closest to
+   what they have in common, so nearly all that link with any link with it. Each text is compared
+   with one head, the one it shares most lists with, and linked texts become components.
 3. Pairs of different components remain. They share a list's neighbourhood, so they are
    found by the exact prefix rule there: with rare shingles first, texts that link share a
    shingle among the first quarter of each, at places that leave enough to share. For any two
@@ -210,14 +211,16 @@ def near_duplicate_components(docs: DataFrame, n: int = 5, percent: int = 75, ke
         "texts",
     )
     keys = texts.select("id", "n", F.explode("bands").alias("band"))
-    lists = keys.groupBy("band").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("first")).where("size > 1")
-    listed = stored(keys.join(lists, "band").select("band", "id", "n", "first"), "lists")
+    sizes = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    listed = stored(keys.join(sizes, "band").select("band", "id", "n", "size"), "lists")
+    company = listed.groupBy("id").agg(F.sum("size").alias("company"))
+    heads = listed.join(company, "id").groupBy("band").agg(F.max_by(F.struct("id", "n"), F.struct("company", "id")).alias("first"))
     chosen = stored(texts.join(listed.select("id").distinct(), "id", "left_semi").select("id", "n", "_row"), "chosen")
     cut = source.select("_row", text).join(broadcast_if_small(chosen), "_row").select("id", "n", F.posexplode(_segments(n)(text)).alias("fragment", "hashes"))
     segments = stored(cut, "segments")
 
     near = f"100 * least(n, first.n) >= {percent} * greatest(n, first.n)"
-    stars = listed.where(f"id <> first.id and {near}").groupBy(F.col("first.id").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("agree"))
+    stars = listed.join(heads, "band").where(f"id <> first.id and {near}").groupBy(F.col("first.id").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("agree"))
     links = stored(_linked(_most_promising(stars, ["b"], 1), segments, percent), "pairs")
     found = connected_components(links)
     placed = listed.join(found.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))

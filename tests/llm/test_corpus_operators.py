@@ -98,6 +98,27 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 2 * len(rows)
 
 
+def test_unequally_changed_copies_leave_few_pairs_to_the_prefix_rule(spark, monkeypatch):
+    draw, words = np.random.default_rng(4), base_text(150, 1).split()
+    rows = []
+    for key in range(400):  # made-up copies with one to eight words changed; those with many link with few others or none
+        copy = list(words)
+        for place in draw.choice(len(copy), 8 - key % 8, replace=False):
+            copy[place] = f"changed{key}"
+        rows.append((key, " ".join(copy)))
+    shared, across = [], near_duplicates._across
+
+    def counted(*args):
+        pairs = across(*args)
+        shared.append(pairs.agg(F.sum("agree")).first()[0] or 0)
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_across", counted)
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_components(rows)
+    assert sum(shared) < 10 * len(rows)
+
+
 def test_one_row_of_each_near_duplicate_group_stays(docs, empty):
     kept = one_of_each(docs)
     assert kept.columns == docs.columns
