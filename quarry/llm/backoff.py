@@ -5,12 +5,12 @@ ones left out. A word's score after the word before it is count(pair) / count(wo
 or, where no other document has the pair, ``BACKOFF`` times the word's share of all words. A
 document's score is the mean logarithm over its words.
 
-Words and pairs travel to their counts, never texts. The most frequent words' counts are
-broadcast. Pairs of these words are dealt to partitions by their hash, packed into one row
-per block of documents and partition; there they are counted, and each partition's share of a
-document's score is summed. The other words, and pairs with one of them, are rows of a
-table that is joined with the counts. These groups are small, since such words are rare.
-Words seen only once add nothing to any score, so a broadcast bitmap keeps nearly all of them out.
+The most frequent words' counts are broadcast. Word pairs and all other words are counted per
+block of neighbouring documents first. A block's distinct ones are dealt to partitions by
+their hash, as one packed row per block and partition, where their counts over all blocks are
+summed. The sums return to the block in the same order, without the hashes, and meet its
+compressed texts there. So every word and pair is sent once per block, however rare or common it
+is, and what is shuffled grows in proportion to the texts.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +27,14 @@ from quarry.llm.tables import identified, stored
 from quarry.llm.words import hashed_ngrams, hashed_words, mixed, slices
 
 BACKOFF = 0.4
-#: Documents per block: neighbours in their file.
-BLOCK = 1024
-#: Word pairs per partition on average.
-PART_WORDS = 1_000_000
-#: Bytes of a pair's hash within its partition, and low bytes of what knowing the pair adds to a
-#: score. The highest byte of such an addition takes few values, so it is kept apart and compressed.
-PAIR_BYTES, GAIN_BYTES = 6, 2
-#: Steps of such an addition, which lies between -32 and 32.
-GAIN_STEPS = 1 << 18
-#: Bits of the map of words seen more than once (16 MB), a power of two.
-MAP_BITS = 1 << 27
+#: Words per block and per partition of the counts, on average.
+BLOCK_WORDS, PART_WORDS = 1_000_000, 2_000_000
+#: Most rows and bytes of text per block; a text that could exceed this share of a block is one of its own.
+BLOCK_ROWS, BLOCK_BYTES = 1 << 14, 1 << 28
+#: Bytes of text after which a block's words are counted, which bounds the memory for long texts.
+RUN_BYTES = 16_000_000
+#: Bits that tell the hashes within a partition apart.
+HASH_BITS = 48
 
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -66,71 +64,57 @@ class Vocabulary:
         return np.where(self.words[at] == words, self.counts[at], 0)
 
 
-def frequent_words(counts: DataFrame, most: int) -> tuple[Vocabulary, int]:
-    """At most ``most`` words seen more than once, the most frequent ones, and the least count that all lie above."""
+def frequent_words(counts: DataFrame, most: int) -> Vocabulary:
+    """At most ``most`` of the words, the most frequent ones."""
     sizes = counts.groupBy(F.least("count", F.lit(1_000_000)).alias("count")).agg(F.count("*").alias("words")).orderBy(F.desc("count")).collect()
-    least, words = 2, 0
+    least, words = 0, 0
     for row in sizes:
         words += row["words"]
         if words > most:
-            least = max(least, row["count"] + 1)
+            least = row["count"] + 1
             break
     known = counts.where(F.col("count") >= least).toArrow()
-    return Vocabulary(known["word"].to_numpy().view(np.uint64), known["count"].to_numpy()), least
+    return Vocabulary(known["word"].to_numpy().view(np.uint64), known["count"].to_numpy())
 
 
-class WordMap:
-    """Tells which words aren't among those of a table; a few others pass for them."""
-
-    def __init__(self, words: DataFrame):
-        bit = F.pmod("word", F.lit(MAP_BITS)) + 1
-        parts = words.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-        self.bits = np.zeros(MAP_BITS // 8 if parts else 0, np.uint8)
-        for part in parts:
-            own = np.frombuffer(part["bits"], np.uint8)
-            self.bits[(part["part"] - 1) * len(own) : part["part"] * len(own)] = own
-
-    def __call__(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.bits):
-            return np.zeros(len(words), bool)
-        bit = (words & np.uint64(MAP_BITS - 1)).astype(np.int64)
-        return (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-
-
-def _times(doc: np.ndarray, *words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every place the number of places with its document and words; one place of each such group, and their numbers."""
+def _times(doc: np.ndarray, *words: np.ndarray) -> np.ndarray:
+    """For every place the number of places with its document and words."""
     key = mixed(doc.astype(np.uint64) + np.uint64(1))
     for word in words:
         key = mixed(key + word)
-    _, first, group, times = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-    return times[group], first, times
+    _, group, times = np.unique(key, return_inverse=True, return_counts=True)
+    return times[group]
 
 
-def _packed(values: np.ndarray, width: int) -> np.ndarray:
-    """The low ``width`` bytes of each value."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).reshape(-1)
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed: all lowest bytes first, then all second ones, and so on."""
+    planes = np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return pa.Codec("zstd").compress(planes.tobytes(), asbytes=True)
 
 
-def _unpacked(chunks: list[bytes], width: int) -> np.ndarray:
-    data = np.frombuffer(b"".join(chunks), np.uint8).reshape(-1, width)
-    out = np.zeros((len(data), 8), np.uint8)
-    out[:, :width] = data
-    return out.view("<u8").reshape(-1)
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data, 8 * size, asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8").reshape(-1)
 
 
-def _rare_gains(rare: DataFrame, counts: DataFrame, least: int, low: float) -> DataFrame:
-    """``file, at, gain``: what the counts of words that aren't broadcast, and of their pairs, add to each document's score."""
-    repeated = counts.where("count > 1")
-    others = repeated.where(F.col("count") < least)
-    words = rare.where("before is null").join(others, "word").select("file", "at", (F.col("times") * F.log(F.greatest(F.col("count") - F.col("times"), F.lit(1)))).alias("gain"))
-    pairs = rare.where("before is not null")
-    shared = pairs.groupBy("before", "word").agg(F.sum("times").alias("all"), F.count("*").alias("docs")).where("docs > 1")
-    known = (
-        shared.join(repeated.select(F.col("word").alias("before"), F.col("count").alias("n_before")), "before")
-        .join(repeated.select("word", F.col("count").alias("n_word")), "word").drop("docs")
-    )
-    logs = F.log(F.col("all") - F.col("times")) - F.log(F.col("n_before") - F.col("own_before")) - F.log(F.greatest(F.col("n_word") - F.col("own_word"), F.lit(1)))
-    return words.unionByName(pairs.join(known, ["before", "word"]).select("file", "at", (F.col("times") * (logs - low)).alias("gain")))
+def _runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[int, int, pa.Table]]:
+    """File, block and rows of neighbouring texts of one block, cut after about ``most`` bytes."""
+    held, size, last = [], 0, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        files, blocks = batch["file"].to_numpy(), batch["block"].to_numpy()
+        cuts = (np.flatnonzero((files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])) + 1).tolist()
+        for a, b in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+            own = int(files[a]), int(blocks[a])
+            if held and (own != last or size > most):
+                yield *last, pa.Table.from_batches(held)
+                held, size = [], 0
+            last = own
+            held.append(batch.slice(a, b - a))
+            size += held[-1].nbytes
+    if held:
+        yield *last, pa.Table.from_batches(held)
 
 
 def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: int = 1_000_000) -> DataFrame:
@@ -142,124 +126,86 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
     to the workers (16 bytes each); the result doesn't depend on it.
     """
     source = identified(docs)
-    counts = stored(word_counts(source, text), "words")
+    # words seen only once share the row without a word
+    counts = stored(word_counts(source, text).groupBy(F.when(F.col("count") > 1, F.col("word")).alias("word")).agg(F.sum("count").alias("count")), "words")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    words, least = frequent_words(counts, vocabulary)
-    parts = max(1, -(-total // PART_WORDS))
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-    repeated = docs.sparkSession.sparkContext.broadcast(WordMap(counts.where((F.col("count") > 1) & (F.col("count") < least))))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(counts.where("word is not null"), vocabulary))
+    rows = min(BLOCK_ROWS, max(1, BLOCK_WORDS * source.count() // max(total, 1)))
+    parts, run_bytes = max(1, -(-total // PART_WORDS)), RUN_BYTES
+    spare = np.uint64(max(0, 64 - HASH_BITS - (parts - 1).bit_length()))
     low = float(np.log(BACKOFF / max(total, 1)))
 
-    def counted(part: pa.Array) -> tuple[np.ndarray, ...]:
-        """The words of some texts, where each text's begin, their texts, own counts, and counts in other texts (-1: not broadcast)."""
-        found, starts = hashed_words(part)
-        doc = np.repeat(np.arange(len(part)), np.diff(starts))
-        own, all_ = _times(doc, found)[0], shared.value(found)
-        return found, starts, doc, own, np.where(all_ > 0, all_ - own, -1)
-
-    @F.arrow_udf("struct<n: bigint, base: double>")
-    def alone(texts: pa.Array) -> pa.Array:
-        """Each text's number of words and its score if every word backed off."""
-        sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for part in slices(texts):
-            _, starts, _, _, others = counted(part)
-            logs = np.r_[0, np.cumsum(np.log(np.maximum(others, 1)) + low)]
-            sizes.append(np.diff(starts))
-            sums.append(logs[starts[1:]] - logs[starts[:-1]])
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))], ["n", "base"])
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's words that aren't broadcast, and its pairs with one of them."""
-        for batch in batches:
-            at = 0
-            for part in slices(batch["text"]):
-                rows = batch.slice(at, len(part))
-                at += len(part)
-                found, _, doc, own, others = counted(part)
-                others[(others < 0) & ~repeated.value(found)] = 0
-                single = np.flatnonzero(others < 0)
-                _, first, times = _times(doc[single], found[single])
-                single = single[first]
-                # a pair that others have too consists of words that they have
-                pair = np.flatnonzero((doc[1:] == doc[:-1]) & (others[1:] != 0) & (others[:-1] != 0) & ((others[1:] < 0) | (others[:-1] < 0)))
-                _, first, pair_times = _times(doc[pair], found[pair], found[pair + 1])
-                pair = pair[first]
-                place, alone_too = np.r_[single, pair + 1], np.arange(len(single) + len(pair)) < len(single)
-                before = np.r_[single, pair]
-                row = pa.array(doc[place])
-                yield pa.RecordBatch.from_arrays(
-                    [rows["file"].take(row), rows["at"].take(row), pa.array(found[before].view(np.int64), mask=alone_too), pa.array(found[place].view(np.int64)),
-                     pa.array(np.r_[times, pair_times].astype(np.int64)), pa.array(own[before]), pa.array(own[place])],
-                    ["file", "at", "before", "word", "times", "own_before", "own_word"],
-                )
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
-        for batch in batches:
-            files, places = batch["file"].to_numpy(), batch["at"].to_numpy()
-            at = 0
-            for part in slices(batch["text"]):
-                file, place = files[at : at + len(part)], places[at : at + len(part)]
-                at += len(part)
-                found, _, doc, _, others = counted(part)
-                use = np.flatnonzero((doc[1:] == doc[:-1]) & (others[1:] > 0) & (others[:-1] > 0))
-                if not len(use):
-                    continue
-                pair, doc = hashed_ngrams(found, 2)[use], doc[use]
-                gain = -np.log(others[use]) - np.log(others[use + 1]) - low
-                _, first, times = _times(doc, pair)
-                pair, doc, gain = pair[first], doc[first], gain[first]
-                target, block = (pair % np.uint64(parts)).astype(np.int64), place[doc] // BLOCK
-                order = np.lexsort((doc, target, block, file[doc]))
-                pair, doc, gain, times, block, target = (x[order] for x in (pair // np.uint64(parts), doc, gain, times, block, target))
-                cut = np.flatnonzero(np.r_[True, (target[1:] != target[:-1]) | (block[1:] != block[:-1]) | (file[doc[1:]] != file[doc[:-1]])])
-                ends = np.r_[cut, len(pair)].tolist()
-                steps = np.round((gain + 32) * GAIN_STEPS).astype(np.int64)
-                lists = [
-                    [codec.compress(np.ascontiguousarray(values[a * width : b * width]).tobytes(), asbytes=True) if small else values[a * width : b * width].tobytes() for a, b in zip(ends, ends[1:])]
-                    for values, width, small in (
-                        (_packed(pair, PAIR_BYTES), PAIR_BYTES, False), (_packed(steps, GAIN_BYTES), GAIN_BYTES, False), ((steps >> 8 * GAIN_BYTES).astype(np.uint8), 1, True),
-                        ((place[doc] % BLOCK).astype("<i2"), 1, True), (times.astype("<i4"), 1, True),
-                    )
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(target[cut]), pa.array(file[doc[cut]]), pa.array(block[cut]), pa.array(np.diff(ends)), *(pa.array(x, pa.binary()) for x in lists)],
-                    ["part", "file", "block", "size", "pairs", "gains", "high_gains", "docs", "times"],
-                )
-
-    def summed(rows: pa.Table) -> pa.Table:
-        """What pairs known from other documents add to each document's score."""
-        codec, sizes = pa.Codec("zstd"), rows["size"].to_numpy()
-        pair, low_gain = _unpacked(rows["pairs"].to_pylist(), PAIR_BYTES), _unpacked(rows["gains"].to_pylist(), GAIN_BYTES)
-        high_gain, doc, times = (
-            np.concatenate([np.frombuffer(codec.decompress(x, int(n) * np.dtype(kind).itemsize, asbytes=True), kind) for x, n in zip(rows[name].to_pylist(), sizes, strict=True)])
-            for name, kind in (("high_gains", "u1"), ("docs", "<i2"), ("times", "<i4"))
-        )
-        gain = (low_gain + (high_gain.astype(np.uint64) << np.uint64(8 * GAIN_BYTES))) / GAIN_STEPS - 32
-        _, group = np.unique(pair, return_inverse=True)
-        others = np.bincount(group, weights=times)[group] - times
-        add = np.where(others > 0, times * (np.log(np.maximum(others, 1)) + gain), 0.0)
-        row = np.repeat(np.arange(len(rows)), sizes)
-        place, where = np.unique(row * BLOCK + doc, return_inverse=True)
-        add = np.bincount(where, weights=add)
-        ends = pa.array(np.searchsorted(place, np.arange(len(rows) + 1) * BLOCK).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in ((place % BLOCK).astype(np.int16), add.astype(np.float32))]
-        return pa.table([rows["file"], rows["block"], *lists], ["file", "block", "docs", "adds"])
-
-    def joined(file_block: tuple, rows: pa.Table) -> pa.Table:
-        """Sum a block's shares over all partitions."""
-        doc, add = (np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks]) for name in ("docs", "adds"))
-        places = np.unique(doc)
-        sums = np.bincount(doc, weights=add, minlength=BLOCK)[places]
-        file, block = (x.as_py() for x in file_block)
-        return pa.table([pa.array([file] * len(places), pa.int64()), pa.array(places.astype(np.int64) + block * BLOCK), pa.array(sums)], ["file", "at", "gain"])
-
-    texts = source.select("_row.file", "_row.at", F.col(text).alias("text"))
-    rare = stored(texts.mapInArrow(rare_words, "file bigint, at bigint, before bigint, word bigint, times bigint, own_before bigint, own_word bigint"), "rare-words")
-    packed = texts.mapInArrow(pairs, "part bigint, file bigint, block bigint, size bigint, pairs binary, gains binary, high_gains binary, docs binary, times binary")
-    shares = packed.groupBy("part").applyInArrow(summed, "file bigint, block bigint, docs array<smallint>, adds array<float>")
-    added = shares.groupBy("file", "block").applyInArrow(joined, "file bigint, at bigint, gain double")
-    gains = added.unionByName(_rare_gains(rare, counts, least, low)).groupBy("file", "at").agg(F.sum("gain").alias("gain"))
-    base = source.select("_row.file", "_row.at", F.col(key), alone(text).alias("s"))
-    score = F.when(F.col("s.n") > 0, (F.col("s.base") + F.coalesce("gain", F.lit(0.0))) / F.col("s.n"))
-    return base.join(gains, ["file", "at"], "left").select(key, F.col("s.n").alias("n_words"), score.alias("score"))
+    def terms(texts: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+        """All words, where each text's begin, their texts, their counts if broadcast, the places of pairs, and hashes of all that is to be counted."""
+        found = [hashed_words(part) for chunk in texts.chunks for part in slices(chunk)]
+        words, sizes = np.concatenate([w for w, _ in found]), np.concatenate([np.diff(s) for _, s in found])
+        doc, known = np.repeat(np.arange(len(sizes)), sizes), shared.value(words)
+        pair = np.flatnonzero(doc[1:] == doc[:-1])
+        return words, np.r_[0, np.cumsum(sizes)], doc, known, pair, np.r_[hashed_ngrams(words, 2)[pair], words[known == 0]] >> spare
+
+    def block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, block, run in _runs(batches, run_bytes):
+            term, times = np.unique(terms(run["text"])[-1], return_counts=True)
+            if not len(term):
+                continue
+            part = ((term << spare >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
+            steps = np.diff(term, prepend=term[:1])
+            first, last = run["at"][0].as_py(), run["at"][-1].as_py()
+            packs = []
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                steps[a] = 0
+                own = steps[a:b]
+                packs.append((int(part[a]), file, block, first, last, b - a, int(term[a].view(np.int64)), own.astype("<u4").tobytes(), _packed(own >> np.uint64(32)), _packed(times[a:b])))
+            names = ["part", "file", "block", "first", "last", "size", "least", "steps", "high_steps", "times"]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*packs, strict=True)], names)
+
+    def summed(packs: pa.Table) -> pa.Table:
+        """The same packs with the counts over all blocks."""
+        term, times = [], []
+        for pack in packs.select(["size", "least", "steps", "high_steps", "times"]).to_pylist():
+            steps = np.frombuffer(pack["steps"], "<u4") + (_unpacked(pack["high_steps"], pack["size"]) << 32)
+            term.append(np.cumsum(steps) + pack["least"])
+            times.append(_unpacked(pack["times"], pack["size"]))
+        _, group = np.unique(np.concatenate(term), return_inverse=True)
+        sums = np.bincount(group, weights=np.concatenate(times)).astype(np.int64)[group]
+        ends = np.cumsum([len(x) for x in term])[:-1]
+        return packs.select(["part", "file", "block", "first", "last", "size"]).append_column("counts", pa.array([_packed(x) for x in np.split(sums, ends)], pa.binary()))
+
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, block, run in _runs(batches, run_bytes):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, run.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(run.combine_chunks())
+            yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([block]), pa.array([sink.getvalue().to_pybytes()])], ["file", "block", "texts"])
+
+    def scored(texts: pa.Table, packs: pa.Table) -> pa.Table:
+        """Number of words and score of each text of a block."""
+        out = [pa.table({name: pa.array([], kind) for name, kind in (("file", pa.int64()), ("at", pa.int64()), ("n", pa.int64()), ("score", pa.float64()))})]
+        block = pa.concat_tables(pa.ipc.open_stream(x).read_all() for x in texts["texts"].to_pylist()).sort_by("at")
+        packs, places = packs.sort_by([("first", "ascending"), ("part", "ascending")]), block["at"].to_numpy()
+        for first, last in sorted(set(zip(packs["first"].to_pylist(), packs["last"].to_pylist(), strict=True))):
+            start = int(np.searchsorted(places, first))
+            run = block.slice(start, int(np.searchsorted(places, last, side="right")) - start)
+            own = packs.filter(pc.equal(packs["first"], first))
+            sums = np.concatenate([_unpacked(x, n) for x, n in zip(own["counts"].to_pylist(), own["size"].to_pylist(), strict=True)])
+            words, starts, doc, count, pair, term = terms(run["text"])
+            found = sums[np.unique(term, return_inverse=True)[1]]
+            count[count == 0] = found[len(pair) :]
+            others = np.log(np.maximum(count - _times(doc, words), 1))
+            logs, pairs = others + low, found[: len(pair)] - _times(doc[pair], words[pair], words[pair + 1])
+            pair, pairs = pair[pairs > 0], pairs[pairs > 0]
+            logs[pair + 1] = np.log(pairs) - others[pair]
+            n, some = np.diff(starts), np.flatnonzero(np.diff(starts))
+            means = np.add.reduceat(logs, starts[some]) / n[some]
+            out.append(pa.table([run["file"].take(some), run["at"].take(some), pa.array(n[some]), pa.array(means)], ["file", "at", "n", "score"]))
+        return pa.concat_tables(out)
+
+    block = F.when(F.octet_length(text) > BLOCK_BYTES // rows, -1 - F.col("_row.at")).otherwise(F.floor(F.col("_row.at") / rows))
+    texts = source.select("_row.file", block.alias("block"), "_row.at", F.col(text).alias("text"))
+    packs = texts.mapInArrow(block_counts, "part bigint, file bigint, block bigint, first bigint, last bigint, size bigint, least bigint, steps binary, high_steps binary, times binary")
+    sums = packs.groupBy("part").applyInArrow(summed, "part bigint, file bigint, block bigint, first bigint, last bigint, size bigint, counts binary")
+    blocks = texts.mapInArrow(compressed, "file bigint, block bigint, texts binary")
+    scores = blocks.groupBy("file", "block").cogroup(sums.groupBy("file", "block")).applyInArrow(scored, "file bigint, at bigint, n bigint, score double")
+    keys = source.select("_row.file", "_row.at", key)
+    return keys.join(scores, ["file", "at"], "left").select(key, F.coalesce("n", F.lit(0)).cast("bigint").alias("n_words"), "score")

@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -321,7 +322,7 @@ def test_backoff_scores_match_counts(docs, empty):
     order = lambda r: (r[0] is None, r[0] or 0, r[1])
     found = sorted(map(tuple, backoff_scores(docs).collect()), key=order)
     for got, want in zip(found, sorted(expected, key=order), strict=True):
-        assert got[:2] == want[:2] and (got[2] == want[2] or got[2] == pytest.approx(want[2], rel=1e-4))
+        assert got[:2] == want[:2] and (got[2] == want[2] or got[2] == pytest.approx(want[2], rel=1e-9))
     assert backoff_scores(empty).count() == 0
 
 
@@ -344,8 +345,37 @@ def test_words_seen_once_are_not_stored_for_scores(spark, monkeypatch):
     rows = [(i, f"common rare{i // 2} once{i} common") for i in range(40)]
     found = backoff_scores(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary=1)
     assert found.count() == 40
-    # the word that two texts share, and its pair with the common one
-    assert tables["rare-words"].count() == 80
+    # the common word, the 20 words that two texts share, and one row for all words seen once; none per text
+    assert {name: table.count() for name, table in tables.items()} == {"words": 22}
+    assert [r["count"] for r in tables["words"].where("word is null").collect()] == [40]
+
+
+def test_backoff_scores_do_not_depend_on_blocks_and_partitions(spark, monkeypatch):
+    draws = np.random.default_rng(6).zipf(1.3, (60, 80)) % 300
+    rows = [(i, " ".join(f"w{x}" for x in row[: 5 + i]) if i % 7 else None) for i, row in enumerate(draws)]
+    rows += [(100, "w1 w2 " * 1000)]
+    source = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    found = lambda: {r.doc_id: 1.0 if r.score is None else r.score for r in backoff_scores(source, vocabulary=20).collect()}
+    whole = found()
+    # many blocks in several runs, many partitions, and the long text in a block of its own
+    for name, value in {"BLOCK_WORDS": 400, "PART_WORDS": 100, "RUN_BYTES": 100, "BLOCK_BYTES": 10_000}.items():
+        monkeypatch.setattr(backoff, name, value)
+    assert len(whole) == 61 and found() == pytest.approx(whole, rel=1e-9)
+
+
+def test_backoff_scores_shuffle_little_where_most_words_are_rare(spark, sf001):
+    path, setting = f"{sf001}/documents.parquet", "spark.sql.autoBroadcastJoinThreshold"
+    folders = (os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")).split(",")
+    shuffled = lambda: {p: p.stat().st_size for folder in folders for p in Path(folder).glob("blockmgr-*/*/shuffle_*.data")}
+    before, usual = shuffled(), spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # joins as on large tables
+    try:
+        scores = backoff_scores(spark.read.parquet(path), vocabulary=100).collect()
+    finally:
+        spark.conf.set(setting, usual)
+    assert len(scores) == spark.read.parquet(path).count()
+    size = sum(p.stat().st_size for p in [Path(path), *Path(path).rglob("*.parquet")] if p.is_file())
+    assert 0 < sum(n for p, n in shuffled().items() if p not in before) < 4 * size
 
 
 def test_backoff_scores_count_all_repeats_of_a_pair(spark):
